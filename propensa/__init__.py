@@ -1,3 +1,10 @@
 """Monthly propensity modelling on Spark: cohorts, features, models, scores and validation."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run inside tasks travel with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,0 +1,164 @@
+"""Random forests whose trees are too deep to be held in one place.
+
+A tree without a depth limit has nearly as many nodes as rows, and MLlib keeps all nodes of all
+trees in one process. Here feature space is first halved into cells of bounded size, which act as
+the top levels that all trees share (compare Gieseke and Igel 2018). Spark shuffles the rows to
+their cells, each task grows a *grove* of trees below one cell, and the forest is a table.
+
+Rows that fit in one cell need no shared levels, and get the classical forest.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from propensa.ml.bundle import PROBABILITY
+from propensa.ml.stage import TableModel, param
+from propensa.ml.tree import Tree, TreeGrower
+from propensa.operators.cells import CELL, FEATURES, Cells, list_column, matrix, visit_cells
+from propensa.operators.joins import join_lookup
+from propensa.sources.scratch import materialize
+
+CELL_ROWS = 250_000
+GROVE_TREES = 100
+
+# A tree's vote is a whole number of these units, so that sums do not depend on their order.
+FULL_VOTE = 2**30
+
+TREES = (
+    f"{CELL} long, grove long, feature array<short>, threshold array<double>, low array<int>, "
+    "weight array<float>, positive array<float>"
+)
+STORED_AS = Tree(np.int16, np.float64, np.int32, np.float32, np.float32)
+
+
+class Plantation:
+    """Training rows divided into cells, ready for trees to be grown on them.
+
+    ``rows`` has an array of ``features``, a 0/1 ``label``, and any further columns that the tasks
+    need. With ``n_sets`` above 1, it holds that many separate training sets, numbered in ``fold``.
+    Equal rows are merged and counted, so no number of copies can overfill a cell.
+    """
+
+    def __init__(self, rows: DataFrame, n_sets: int = 1, cell_rows: int = CELL_ROWS):
+        self.n_sets = n_sets
+        self.rows = materialize(rows.groupBy(*rows.columns).count())
+        self.cells = Cells.of_frame(self.rows, rows.columns, self.rows.count(), cell_rows * n_sets)
+
+    def n_groves(self, n_trees: int) -> int:
+        """How many tasks share the trees of one cell: enough to keep the cluster busy."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return min(n_trees, math.ceil(cores / self.cells.n_cells))
+
+    def per_grove(
+        self, n_groves: int, work: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Run ``work`` on the rows of each set and cell, once per ``grove``, in a task of its own."""
+        training_set = F.col("fold") if self.n_sets > 1 else F.lit(0)
+        task = (F.col(CELL) * self.n_sets + training_set) * n_groves + F.col("grove")
+        return (
+            self.rows.withColumn(CELL, self.cells.column())
+            .withColumn("grove", F.explode(F.sequence(F.lit(0), F.lit(n_groves - 1))))
+            .withColumn("task", task.cast("int"))
+            .repartitionById(len(self.cells.low) * self.n_sets * n_groves, "task")
+            .groupBy("task")
+            .applyInArrow(work, schema)
+        )
+
+
+class Grove:
+    """The trees that one task grows: every ``n_groves``-th of the forest, below one cell."""
+
+    def __init__(self, rows: pa.Table, n_groves: int, seed: int):
+        self.cell, self.number = rows[CELL][0].as_py(), rows["grove"][0].as_py()
+        self.n_groves, self.seed = n_groves, seed
+        points, labels = matrix(rows[FEATURES]), rows["label"].to_numpy()
+        # Rows arrive in any order, but a retried task must draw the same bootstrap samples.
+        order = np.lexsort((labels, *points.T))
+        self.grower = TreeGrower(points[order], labels[order], rows["count"].to_numpy()[order])
+
+    def trees(self, n_trees: int, min_leaf: int, max_depth: int | None) -> Iterator[tuple[int, Tree]]:
+        """This grove's trees, each with its number in the forest, which alone seeds it."""
+        for number in range(self.number, n_trees, self.n_groves):
+            random = np.random.default_rng([self.seed, self.cell, number])
+            yield number, self.grower.grow(random, min_leaf, max_depth)
+
+
+class CellForestModel(TableModel):
+    """Adds the ``probability`` vector, by sending rows to the trees of their cell."""
+
+    cells = param("cells", "the arrays of the k-d tree above the trees")
+    n_trees = param("n_trees", "the trees below each cell")
+    n_groves = param("n_groves", "the groups that they are stored in")
+    min_split = param("min_split", "the least weight of a node that is split")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        cells, min_split = Cells(*map(np.array, self.get("cells"))), self.get("min_split")
+        rows = materialize(dataset.withColumn("_point", vector_to_array(F.col(FEATURES))))
+        points = rows.select(F.col("_point").alias(FEATURES)).distinct()
+        visitors = materialize(points.withColumn(CELL, cells.column())).withColumn(
+            "grove", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.get("n_groves") - 1)))
+        )
+        ballots = visit_cells(
+            visitors,
+            self.table,
+            [CELL, "grove"],
+            lambda party, trees: _vote(party, trees, min_split),
+            "_point array<double>, votes long",
+            CELL_ROWS,
+        )
+        share = F.sum("votes") / (FULL_VOTE * self.get("n_trees"))
+        shares = ballots.groupBy("_point").agg(share.alias("_share"))
+        both = array_to_vector(F.array(1 - F.col("_share"), F.col("_share")))
+        return join_lookup(rows, shares, ["_point"]).select(*dataset.columns, both.alias(PROBABILITY))
+
+
+def fit_cell_forest(
+    plantation: Plantation,
+    n_trees: int,
+    max_depth: int | None,
+    min_leaf: int,
+    min_split: int,
+    seed: int,
+) -> CellForestModel:
+    """Grow a bootstrap Gini forest and store it as a table."""
+    n_groves = max(plantation.n_groves(n_trees), math.ceil(n_trees / GROVE_TREES))
+
+    def grow(rows: pa.Table) -> pa.Table:
+        grove = Grove(rows, n_groves, seed)
+        trees = [tree for _, tree in grove.trees(n_trees, min_leaf, max_depth)]
+        nodes = {
+            name: [values.astype(kind) for values in per_tree]
+            for name, kind, per_tree in zip(Tree._fields, STORED_AS, zip(*trees))
+        }
+        place = {CELL: [grove.cell] * len(trees), "grove": [grove.number] * len(trees)}
+        return pa.table({**place, **nodes})
+
+    return CellForestModel(
+        materialize(plantation.per_grove(n_groves, grow, TREES)),
+        cells=[part.tolist() for part in plantation.cells],
+        n_trees=n_trees,
+        n_groves=n_groves,
+        min_split=min_split,
+    )
+
+
+def as_votes(shares: np.ndarray) -> np.ndarray:
+    """A tree's shares of positives, in vote units."""
+    return np.rint(shares.astype(float) * FULL_VOTE).astype(np.int64)
+
+
+def _vote(party: pa.Table, trees: pa.Table, min_split: int) -> pa.Table:
+    points = matrix(party[FEATURES])
+    votes = np.zeros(len(points), np.int64)
+    for stored in zip(*(trees[name] for name in Tree._fields)):
+        tree = Tree(*(nodes.values.to_numpy() for nodes in stored))
+        votes += as_votes(tree.predict(points, min_split=min_split))
+    return pa.table({"_point": list_column(points), "votes": votes})

@@ -1,0 +1,139 @@
+"""Growing one Gini tree on the bounded rows of one task, a whole level at a time."""
+
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+
+from propensa.operators.cells import midway
+
+# As in MLlib, a feature is split only between quantile bins.
+MAX_BINS = 32
+
+
+class Tree(NamedTuple):
+    """Nodes in level order, with the bootstrap ``weight`` of each and its ``positive`` part.
+
+    An inner node sends rows with ``feature`` at most ``threshold`` to node ``low``, and the others
+    to node ``low + 1``. A leaf has ``low`` 0.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    low: np.ndarray
+    weight: np.ndarray
+    positive: np.ndarray
+
+    def predict(
+        self, points: np.ndarray, max_depth: int | None = None, min_split: int = 2
+    ) -> np.ndarray:
+        """Each point's share of positives, as if growth had stopped at these limits."""
+        goes_on = (self.low > 0) & (self.weight >= min_split)
+        node = np.zeros(len(points), np.int64)
+        moving, depth = np.flatnonzero(goes_on[node]), 0
+        while len(moving) and depth != max_depth:
+            at = node[moving]
+            node[moving] = self.low[at] + (points[moving, self.feature[at]] > self.threshold[at])
+            moving, depth = moving[goes_on[node[moving]]], depth + 1
+        return self.positive[node] / self.weight[node]
+
+
+class TreeGrower:
+    """Grows bootstrap trees on rows that each stand for ``counts`` equal ones."""
+
+    def __init__(self, points: np.ndarray, labels: np.ndarray, counts: np.ndarray):
+        self.labels, self.counts = labels.astype(np.int64), counts
+        self.n_rows, self.n_features = points.shape
+        self.edges = np.array([_bin_edges(values) for values in points.T])
+        bins = np.array([at.searchsorted(values) for at, values in zip(self.edges, points.T)])
+        self.bin_and_label = (2 * bins + self.labels).astype(np.uint8).ravel()
+
+    def grow(self, random: np.random.Generator, min_leaf: int, max_depth: int | None) -> Tree:
+        """Grow until every leaf is pure, cannot be split, or lies at ``max_depth``."""
+        drawn = random.multinomial(self.counts.sum(), self.counts / self.counts.sum()).astype(float)
+        row = np.flatnonzero(drawn)
+        node = np.zeros(len(row), np.int64)
+        sums = np.array([[drawn.sum(), (drawn * self.labels).sum()]])
+        levels, n_nodes = [], 0
+        while len(sums):
+            weight, positive = sums.T
+            is_open = (0 < positive) & (positive < weight) & (len(levels) != max_depth)
+            is_open &= weight >= 2 * min_leaf
+            feature, cut, left = self._splits(is_open, row, node, drawn, random, min_leaf)
+            is_split = left[:, 0] > 0
+            child = 2 * (is_split.cumsum() - 1)
+            n_nodes += len(sums)
+            low = np.where(is_split, n_nodes + child, 0)
+            levels.append(Tree(feature, self.edges[feature, cut], low, weight, positive))
+
+            kept = np.flatnonzero(is_split[node])
+            row, node = row[kept], node[kept]
+            node = child[node] + (self._codes(feature, row, node) > (2 * cut + 1)[node])
+            sums = np.hstack([left, sums - left])[is_split].reshape(-1, 2)
+        return Tree(*map(np.concatenate, zip(*levels)))
+
+    def _splits(
+        self,
+        is_open: np.ndarray,
+        row: np.ndarray,
+        node: np.ndarray,
+        drawn: np.ndarray,
+        random: np.random.Generator,
+        min_leaf: int,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per node: the feature and bin to split at, and the left side's sums; 0 for no split.
+
+        A node takes the best split among a random square root of the features. If none of them
+        can split it, it takes the next feature that can.
+        """
+        feature, cut = np.zeros((2, len(is_open)), np.int64)
+        left = np.zeros((len(is_open), 2))
+        order = random.random((self.n_features, len(is_open))).argsort(axis=0)
+        for is_fallback, tried in enumerate(np.split(order, [math.isqrt(self.n_features)])):
+            waiting = is_open & (left[:, 0] == 0)
+            if not waiting.any() or not len(tried):
+                break
+            kept = np.flatnonzero(waiting[node])
+            row, node, tried = row[kept], node[kept], tried[:, waiting]
+            slot, weight, width = (waiting.cumsum() - 1)[node], drawn[row], tried.shape[1]
+            histograms = [
+                np.bincount(self._codes(f, row, slot) + slot * (2 * MAX_BINS), weight, width * 2 * MAX_BINS)
+                for f in tried
+            ]
+            purity, cuts, lefts = _best_cuts(np.reshape(histograms, (*tried.shape, -1, 2)), min_leaf)
+            best = (purity > 0 if is_fallback else purity).argmax(axis=0), np.arange(width)
+            feature[waiting], cut[waiting], left[waiting] = tried[best], cuts[best], lefts[best]
+        return feature, cut, left
+
+    def _codes(self, feature: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
+        return self.bin_and_label[(feature * self.n_rows)[node] + row]
+
+
+def _best_cuts(histograms: np.ndarray, min_leaf: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From weights by bin and class: the best cut's purity, its bin, and the left side's sums.
+
+    With two classes, the lowest Gini impurity is the highest purity: the sum, over both sides, of
+    squared positive weight divided by weight. Purity and sums are 0 where no cut is allowed.
+    """
+    left_positive = histograms[..., 1].cumsum(axis=-1)
+    left = histograms[..., 0].cumsum(axis=-1) + left_positive
+    right, right_positive = left[..., -1:] - left, left_positive[..., -1:] - left_positive
+    purity = left_positive**2 / np.maximum(left, 1) + right_positive**2 / np.maximum(right, 1)
+    purity *= np.minimum(left, right) >= min_leaf
+    cut = purity.argmax(axis=-1)
+    at = (*np.indices(cut.shape, sparse=True), cut)
+    sums = np.stack([left[at], left_positive[at]], axis=-1)
+    return purity[at], cut, sums * (purity[at] > 0)[..., None]
+
+
+def _bin_edges(values: np.ndarray) -> np.ndarray:
+    """The upper edges of about equally full bins, padded with infinity."""
+    distinct, counts = np.unique(values, return_counts=True)
+    last = np.arange(len(distinct) - 1)
+    if len(distinct) > MAX_BINS:
+        filled = counts.cumsum() * MAX_BINS // len(values)
+        last = last[np.diff(filled, prepend=0)[:-1] > 0]
+    edges = midway(distinct[last], distinct[last + 1])
+    return np.pad(edges, (0, MAX_BINS - len(edges)), constant_values=np.inf)

@@ -36,18 +36,34 @@ def account_activity(transactions: DataFrame, purchase: Column | None = None) ->
     )
 
 
+def while_open(activity: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Keep the activity of accounts that any record shows as not closed before its month."""
+    open_until = accounts.groupBy(*ACCOUNT).agg(
+        F.max(F.coalesce("acct_term_dt", F.lit(date.max))).alias("open_until")
+    )
+    joined = activity.join(open_until, list(ACCOUNT))
+    return joined.where(F.col("open_until") >= F.col("rpt_mth")).drop("open_until")
+
+
+def same_day_label() -> Column:
+    """Over activity: 1 if the *latest* purchase fell on the day of the latest upgrade, else null.
+
+    This is what models learn from. A later purchase in the month undoes it.
+    """
+    return F.when(F.col("purchase_dt") == F.col("upgrade_dt"), 1)
+
+
 def label_activity(activity: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Keep the upgrading accounts that were still open in the month, and label them twice.
+    """Keep the open accounts that upgraded, and label them twice.
 
-    ``acc_flag``, which models learn from, is 1 if the month's *latest* purchase fell on the day
-    of the latest upgrade, and null otherwise; so a later purchase undoes it. ``any_day_flag``,
-    which validation uses, is 1 for any purchase in the month.
+    ``acc_flag`` is the same-day label. ``any_day_flag``, which validation uses, is 1 for any
+    purchase in the month.
     """
     return _upgraders(activity, accounts).select(
         *ACCOUNT,
         F.col("upgrade_dt").alias("pymnt_dt"),
         "rpt_mth",
-        F.when(F.col("purchase_dt") == F.col("upgrade_dt"), 1).alias(LABEL),
+        same_day_label().alias(LABEL),
         F.col("purchase_dt").isNotNull().cast("int").alias("any_day_flag"),
     )
 
@@ -93,7 +109,7 @@ def label_rates(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_cohort"),
             F.count("purchase_dt").alias("any_day"),
-            F.count_if(F.col("purchase_dt") == F.col("upgrade_dt")).alias("same_day"),
+            F.count(same_day_label()).alias("same_day"),
             F.count_if(bought_with_upgrade & bought_later).alias("undone"),
         )
         .withColumn("same_day_rate", F.col("same_day") / F.col("n_cohort"))
@@ -122,12 +138,4 @@ def _eligible(run_date: date) -> Column:
 
 
 def _upgraders(activity: DataFrame, accounts: DataFrame) -> DataFrame:
-    """An account is open as long as any of its records says so."""
-    open_until = accounts.groupBy(*ACCOUNT).agg(
-        F.max(F.coalesce("acct_term_dt", F.lit(date.max))).alias("open_until")
-    )
-    return (
-        activity.where(F.col("upgrade_dt").isNotNull())
-        .join(open_until, list(ACCOUNT))
-        .where(F.col("open_until") >= F.col("rpt_mth"))
-    )
+    return while_open(activity.where(F.col("upgrade_dt").isNotNull()), accounts)

@@ -45,3 +45,10 @@ def per_table(
         for name in tables
     )
     return reduce(DataFrame.unionByName, summaries)
+
+
+def earlier_and_later_visits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The visits before the run date, to learn from, and those from then on, to apply it to."""
+    visits = read_named(spark, data_dir, "visits")
+    is_earlier = F.col("visit_ts") < RUN_DATE
+    return visits.where(is_earlier), visits.where(~is_earlier)

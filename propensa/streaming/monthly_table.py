@@ -1,0 +1,59 @@
+"""A Parquet table that a stream can update exactly once, a month at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from propensa.sources import files
+from propensa.sources.scratch import materialize
+
+MONTH = "rpt_mth"
+
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """Each batch writes the months it changed, in full, to ``<folder>/batch=<id>``.
+
+    A month is read from the newest complete batch that has it. Nothing is changed in place, so a
+    stop never damages the table, and a batch that Spark delivers again is recognised by its folder.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all months or of those named."""
+        newest = {}
+        for batch in sorted(map(int, files.complete_partitions(self.spark, self.folder, "batch"))):
+            for month in files.partition_values(self.spark, self._batch(batch), MONTH):
+                if months is None or month in months:
+                    newest[month] = f"{self._batch(batch)}/{MONTH}={month}"
+        if not newest:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        return reader.parquet(*newest.values()).select(*self.schema.names)
+
+    def replace_months(self, batch: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole contents of the months that occur in them."""
+        if not files.is_complete(self.spark, self._batch(batch)):
+            writer = files.compacted(rows, [MONTH]).write.mode("overwrite").partitionBy(MONTH)
+            writer.parquet(self._batch(batch))
+            files.mark_complete(self.spark, self._batch(batch))
+
+    def merge(
+        self, batch: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Upsert: ``combine`` reduces the changes and the stored rows of their months to one per key."""
+        if not files.is_complete(self.spark, self._batch(batch)):
+            changes = materialize(changes)
+            months = {str(month) for (month,) in changes.select(MONTH).distinct().collect()}
+            stored = self.read(months).select(*changes.columns)
+            self.replace_months(batch, combine(stored.unionByName(changes)))
+
+    def _batch(self, batch: int) -> str:
+        return f"{self.folder}/batch={batch}"
