@@ -22,6 +22,7 @@ from propensa.operators import categories
 from propensa.operators.categories import FEATURE_CATEGORY
 from propensa.operators.cells import FEATURES
 from propensa.operators.ranking import exact_median
+from propensa.sources.conform import lower_case_names
 from propensa.sources.scratch import materialize
 
 MISSING_CATEGORY = "missing"
@@ -40,7 +41,7 @@ class ApplyRoles(Stage, Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         spec = FeatureSpec(**self.get("spec"))
-        frame = dataset.toDF(*(name.lower() for name in dataset.columns))
+        frame = lower_case_names(dataset)
         kinds = dict(frame.dtypes)
         absent = [c for c in (*spec.categorical, *spec.binned, *spec.numeric) if c not in kinds]
         if absent:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from typing import Any
 
 from pyspark.ml import Model
@@ -14,7 +15,7 @@ from pyspark.ml.util import (
 )
 from pyspark.sql import DataFrame
 
-from propensa.sources.files import read_parquet, write_parquet
+from propensa.sources.files import read_parquet, write_parquet, write_text
 from propensa.sources.scratch import materialize
 
 
@@ -34,6 +35,9 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         """The value of a parameter."""
         return self.getOrDefault(name)
 
+    def write(self) -> DefaultParamsWriter:
+        return _ParamsWriter(self)
+
 
 class TableModel(Stage, Model):
     """A fitted stage that grows with the data, and so keeps what it learned in a table."""
@@ -50,7 +54,22 @@ class TableModel(Stage, Model):
         return _TableReader(cls)
 
 
-class _TableWriter(DefaultParamsWriter):
+class _ParamsWriter(DefaultParamsWriter):
+    """Writes MLlib's usual line of metadata, without its cost of a Spark job per stage."""
+
+    def saveImpl(self, path: str) -> None:
+        stage, spark = self.instance, self.sparkSession
+        metadata = {
+            "class": f"{stage.__module__}.{type(stage).__name__}",
+            "sparkVersion": spark.version,
+            "uid": stage.uid,
+            "paramMap": self.extractJsonParams(stage, skipParams=[]),
+            "defaultParamMap": {},
+        }
+        write_text(spark, f"{path}/metadata/part-00000", json.dumps(metadata))
+
+
+class _TableWriter(_ParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
         write_parquet(self.instance.table, f"{path}/data")

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from propensa.functions.draws import uniform
@@ -130,8 +130,10 @@ def visit_cells(
     party_of_visitor = F.pmod(F.xxhash64(*visitors.columns), F.col("_parties"))
     every_party = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parties") - 1))
 
-    def grouped(frame: DataFrame, party: Column):
-        placed = join_lookup(frame, parties, on, "inner").withColumn("_party", party)
+    def grouped(frame: DataFrame, party: Column) -> GroupedData:
+        # Fresh aliases let both sides stem from the same frame.
+        columns = (F.col(name).alias(name) for name in frame.columns)
+        placed = join_lookup(frame, parties, on, "inner").select(*columns, party.alias("_party"))
         # An explicit count keeps Spark from merging groups that are small in bytes but not in work.
         spread = placed.repartition(shuffle_width(frame.sparkSession), *on, "_party")
         return spread.groupBy(*on, "_party")

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propensa.functions.numbers import double_array, nan_to_null
+from propensa.functions.numbers import double_array
 from propensa.operators.joins import join_lookup
 from propensa.session import shuffle_width
 from propensa.sources.scratch import materialize
@@ -93,15 +93,21 @@ def values_at_ranks(
     )
 
 
-def exact_median(frame: DataFrame, column: str) -> float | None:
-    """The interpolated median, skipping null and NaN; None if there is no value."""
-    values = frame.select(nan_to_null(F.col(column).cast("double")).alias("value")).dropna()
+def exact_medians(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """The interpolated ``median`` of each ``by`` group that has a value, skipping null and NaN."""
+    values = frame.select(*by, F.col(column).cast("double").alias("_value")).dropna(subset="_value")
     middle = values_at_ranks(
-        with_value_ranges(values, "value"),
-        ["value"],
+        with_value_ranges(values, "_value"),
+        ["_value"],
         lambda n: F.array(F.floor((n + 1) / 2), F.floor(n / 2) + 1),
+        by,
     )
-    return middle.agg(F.min("value") / 2 + F.max("value") / 2).first()[0]
+    return middle.groupBy(*by).agg((F.min("_value") / 2 + F.max("_value") / 2).alias("median"))
+
+
+def exact_median(frame: DataFrame, column: str) -> float | None:
+    """The median of a whole column; None if it has no value."""
+    return exact_medians(frame, column).first()["median"]
 
 
 def number_rows(

@@ -54,17 +54,21 @@ def with_copies(
     counts = counts or class_counts(frame, label)
     if not counts.positives:
         raise ValueError(f"There is nothing to oversample: no row has {label} = 1.")
-    lowest, cumulative = _poisson_table(counts.negatives / counts.positives)
-    drawn = frame.withColumn("_draw", uniform(keys, seed, "oversample"))
-    drawn = with_cuts_passed(drawn, COPIES, "_draw", double_array(cumulative), len(cumulative))
-    copies = F.when(F.col(label) == 1, F.col(COPIES).cast("long") + lowest).otherwise(1)
-    return drawn.withColumn(COPIES, copies).drop("_draw")
+    drawn = _with_poisson_copies(frame, keys, counts.negatives / counts.positives, seed)
+    return drawn.withColumn(COPIES, F.when(F.col(label) == 1, F.col(COPIES)).otherwise(1))
+
+
+def sample_with_replacement(
+    frame: DataFrame, keys: Sequence[str], fraction: float, seed: int = 42
+) -> DataFrame:
+    """A sample of about ``fraction`` times the rows; the fraction may exceed 1."""
+    return repeat_rows(_with_poisson_copies(frame, keys, fraction, seed))
 
 
 def repeat_rows(frame: DataFrame) -> DataFrame:
     """Repeat every row ``copies`` times, and drop that column."""
-    copy = F.explode(F.sequence(F.lit(1), F.col(COPIES)))
-    return frame.where(F.col(COPIES) > 0).withColumn(COPIES, copy).drop(COPIES)
+    copy = F.explode(F.array_repeat(F.lit(True), F.col(COPIES).cast("int")))
+    return frame.withColumn(COPIES, copy).drop(COPIES)
 
 
 def oversample(frame: DataFrame, keys: Sequence[str], label: str, seed: int = 42) -> DataFrame:
@@ -126,6 +130,13 @@ def _deal(
     return drawn.withColumn(name, pile).drop("_draw", "_stratum")
 
 
+def _with_poisson_copies(frame: DataFrame, keys: Sequence[str], mean: float, seed: int) -> DataFrame:
+    lowest, cumulative = _poisson_table(mean)
+    drawn = frame.withColumn("_draw", uniform(keys, seed, "oversample"))
+    drawn = with_cuts_passed(drawn, COPIES, "_draw", double_array(cumulative), len(cumulative))
+    return drawn.withColumn(COPIES, F.col(COPIES).cast("long") + lowest).drop("_draw")
+
+
 def _poisson_table(mean: float) -> tuple[int, list[float]]:
     """The lowest count that can be drawn, and the cumulative probabilities from there on."""
     if mean == 0:

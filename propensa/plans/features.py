@@ -227,17 +227,19 @@ def scoring_features(warehouse: Warehouse, run_date: date, model_id: str) -> Dat
     return stamp_for_scoring(account_features(population, warehouse, run_date), run_date, model_id)
 
 
-def stamp_for_scoring(features: DataFrame, run_date: date, model_id: str) -> DataFrame:
-    """Keep one row per account, and add the model, the score type and the month's last day."""
-    return one_per_key(features, ACCOUNT, prefer=["sor_id", "area_cd"]).select(
-        *ACCOUNT,
-        *FEATURES,
+def run_stamp(run_date: date, model_id: str) -> list[Column]:
+    """The columns that tie a row to a scoring run: model, score type and the month's last day."""
+    return [
         F.lit(model_id).alias("score_model_id"),
         F.lit(rules.PROPENSITY_SCORE).alias("score_type"),
         F.lit(month_end(run_date)).alias("rpt_mth"),
-        "sor_id",
-        "area_cd",
-    )
+    ]
+
+
+def stamp_for_scoring(features: DataFrame, run_date: date, model_id: str) -> DataFrame:
+    """Keep one row per account, and stamp it for the run."""
+    unique = one_per_key(features, ACCOUNT, prefer=["sor_id", "area_cd"])
+    return unique.select(*ACCOUNT, *FEATURES, *run_stamp(run_date, model_id), "sor_id", "area_cd")
 
 
 def _covered(run_date: date, months: int) -> Column:

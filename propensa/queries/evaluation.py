@@ -167,7 +167,7 @@ def _band(k: int) -> str:
     return f"{cuts} AS cuts_{k}"
 
 
-_BANDED_HOLDOUT = f"""(
+BANDED_HOLDOUT = f"""(
     SELECT * EXCLUDE (cuts_10, cuts_100),
            (1 + len([c FOR c IN cuts_10 IF c <= p]))::INT AS score_decile,
            (1 + len([c FOR c IN cuts_100 IF c <= p]))::INT AS score_centile
@@ -180,7 +180,7 @@ _BANDED_HOLDOUT = f"""(
 SCORE_BANDS_SQL = f"""
 SELECT score_model_id, cust_id, acct_num, p AS orig_score_value, score_decile, score_centile,
        if(score_centile > 75, 'Y', 'N') AS high_score_ind
-FROM {_BANDED_HOLDOUT}
+FROM {BANDED_HOLDOUT}
 """
 
 
@@ -197,6 +197,6 @@ SELECT *, sum(n_rows) OVER from_top / sum(n_rows) OVER model AS row_share,
        buyer_share / row_share AS cumulative_lift
 FROM (
     SELECT score_model_id, score_centile, count(*) AS n_rows, sum(y)::BIGINT AS buyers
-    FROM {_BANDED_HOLDOUT} GROUP BY ALL
+    FROM {BANDED_HOLDOUT} GROUP BY ALL
 ) WINDOW model AS (PARTITION BY score_model_id), from_top AS (model ORDER BY score_centile DESC)
 """

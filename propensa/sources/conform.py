@@ -43,6 +43,11 @@ def conform(frame: DataFrame, schema: StructType, source: str) -> DataFrame:
     )
 
 
+def lower_case_names(frame: DataFrame) -> DataFrame:
+    """Rename every column to lower case."""
+    return frame.toDF(*(name.lower() for name in frame.columns))
+
+
 def _holds(declared: DataType, stored: DataType) -> bool:
     if isinstance(declared, DecimalType) and isinstance(stored, DecimalType):
         whole_digits = stored.precision - stored.scale <= declared.precision - declared.scale

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -45,8 +46,14 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Leave the success marker, unless the writer already did."""
     if not is_complete(spark, folder):
-        file_system, marker = _locate(spark, f"{folder}/{SUCCESS}")
-        file_system.create(marker, False).close()
+        write_text(spark, f"{folder}/{SUCCESS}", "")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must be new."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from propensa.sources.schemas import BY_TABLE
@@ -48,6 +51,35 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     assert_same_rows(rows(frame), expected)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def as_pandas(frame: DataFrame) -> pd.DataFrame:
+    """All rows, for checks that are easier on one machine."""
+    return frame.toArrow().to_pandas()
+
+
+def sql_as_pandas(data_dir: str, statement: str) -> pd.DataFrame:
+    """The rows of a statement over the tables."""
+    columns, found = run_sql(data_dir, statement)
+    return pd.DataFrame(found, columns=[name for name, _ in columns])
+
+
+def auc(labels: pd.Series, scores: pd.Series) -> float:
+    """The area under the ROC curve, from the mean rank of the positives."""
+    positive = labels == 1
+    return (scores.rank()[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
+
+
+def best_single_auc(table: pd.DataFrame, label: str, features) -> float:
+    """The AUC of the best of the features on its own, in either direction."""
+    return max(0.5 + abs(auc(table[label], table[name]) - 0.5) for name in features)
+
+
 def _sortable(value):
     if isinstance(value, (tuple, list)):
         return 1, [_sortable(part) for part in value]

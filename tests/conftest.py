@@ -6,6 +6,7 @@ import uuid
 import pytest
 
 from propensa.session import build_session
+from tests.odd_tables import write_odd_tables
 
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -39,6 +40,11 @@ def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     name = f"test_{uuid.uuid4().hex}"

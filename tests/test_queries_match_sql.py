@@ -27,3 +27,9 @@ every_stated_query = pytest.mark.parametrize(("query", "statement"), list(stated
 @every_stated_query
 def test_on_sample_tables(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), data_dir, statement)
+
+
+@every_stated_query
+@pytest.mark.usefixtures("no_broadcast")
+def test_on_odd_rows_with_nothing_broadcast(spark, odd_dir, query, statement):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
