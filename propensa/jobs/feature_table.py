@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.functions.months import require_month_start, run_dates
+from propensa.functions.months import month_end, require_month_start, run_dates
 from propensa.operators.dedupe import require_unique
 from propensa.operators.joins import join_feature_sets
 from propensa.plans import cohorts, features
 from propensa.plans.rules import ACCOUNT
 from propensa.reporting import JobResult, Reports
 from propensa.sources.catalog import ORC, Table, replace_partitions, replace_table
+from propensa.sources.scratch import materialize
 from propensa.sources.warehouse import Warehouse
 
 
@@ -51,8 +52,11 @@ def backfill_feature_table(
 
     The table has a partition per ``rpt_mth``; months outside the range are left as they are.
     """
-    base = cohorts.scoring_accounts_by_month(warehouse.accounts, run_dates(first, last))
-    rows = features.account_features_by_month(base, warehouse).select(
+    months = run_dates(first, last)
+    base = materialize(cohorts.scoring_accounts_by_month(warehouse.accounts, months))
+    populated = {month for (month,) in base.select("run_date").distinct().collect()}
+    emptied = [month_end(month) for month in months if month not in populated]
+    rows = features.account_features_by_month(base, warehouse, first, last).select(
         F.last_day("run_date").alias("rpt_mth"), *ACCOUNT, *features.FEATURES
     )
-    return JobResult(replace_partitions(rows, output, "rpt_mth", ORC))
+    return JobResult(replace_partitions(rows, output, "rpt_mth", ORC, emptied))

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.ml import Estimator, Model, Pipeline, Transformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from propensa.functions.classes import binary_label
 from propensa.functions.numbers import nan_to_null, parse_number
@@ -169,19 +170,14 @@ class AssembleFeatures(Stage, Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         columns = self.get("columns")
-        attributes: dict[str, list[dict]] = {}
-        for position, column in enumerate(columns):
-            described = {"type": "numeric", **dataset.schema[column].metadata.get("ml_attr", {})}
-            entry = {"idx": position, "name": column, **described}
-            attributes.setdefault(entry.pop("type"), []).append(entry)
-        values = (
-            F.coalesce(nan_to_null(F.col(c)), F.raise_error(f"The feature {c} has no value."))
-            for c in columns
-        )
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(columns)}}
-        return dataset.select(
-            "*", array_to_vector(F.array(*values)).alias(FEATURES, metadata=metadata)
-        )
+
+        def checked(field: StructField) -> Column:
+            complaint = F.raise_error(f"The feature {field.name} has no value.")
+            value = F.coalesce(nan_to_null(F.col(field.name)), complaint)
+            return value.alias(field.name, metadata=field.metadata)
+
+        frame = dataset.select(*(checked(f) if f.name in columns else f.name for f in dataset.schema))
+        return VectorAssembler(inputCols=columns, outputCol=FEATURES).transform(frame)
 
 
 def binned_preparation(spec: FeatureSpec) -> Pipeline:

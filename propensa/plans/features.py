@@ -177,26 +177,25 @@ def account_features(base: DataFrame, warehouse: Warehouse, run_date: date) -> D
     return lookback_features(filled, warehouse.transactions, run_date).drop("n_channels")
 
 
-def account_features_by_month(base: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Like ``account_features``, as of each row's own ``run_date``.
+def account_features_by_month(
+    base: DataFrame, warehouse: Warehouse, first: date, last: date
+) -> DataFrame:
+    """Like ``account_features``, as of each row's own ``run_date``, from ``first`` to ``last``.
 
-    However many months there are, each source is read once. An account's monthly totals are
-    matched with its run dates, and the calendar bounds both.
+    However many months there are, each source is read once; ``base`` is read several times. An
+    account's monthly totals are matched with its run dates, and the calendar bounds both.
     """
-    base = materialize(base)
-    first, last = base.agg(F.min("run_date"), F.max("run_date")).first()
-    first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
     keys = ["run_date", *ACCOUNT]
     run_date = F.col("run_date")
 
-    needed = (F.col("rpt_mth") >= F.add_months(first, -1)) & (F.col("rpt_mth") < last)
+    needed = F.col("rpt_mth").between(shift_month(first, -1), shift_month(last, -1))
     figures = snapshot_figures(warehouse.snapshots.where(needed))
     figures = figures.withColumn("run_date", F.add_months("rpt_mth", 1)).drop("rpt_mth")
     customer_month = ["run_date", "cust_id"]
     with_snapshot = join_lookup(base, one_per_key(figures, customer_month), customer_month)
 
-    needed = F.col("pymnt_dt") >= F.add_months(first, -LOOKBACK_MONTHS)
-    monthly = monthly_channel_totals(warehouse.transactions.where(needed & (F.col("rpt_mth") < last)))
+    needed = (F.col("pymnt_dt") >= shift_month(first, -LOOKBACK_MONTHS)) & (F.col("rpt_mth") < last)
+    monthly = monthly_channel_totals(warehouse.transactions.where(needed))
     covered = monthly.join(base.select(*keys), list(ACCOUNT)).where(
         (F.col("pay_mth") >= F.add_months(run_date, -LOOKBACK_MONTHS))
         & (F.col("pay_mth") < run_date)
@@ -217,8 +216,11 @@ def training_sets(warehouse: Warehouse, months: Column | None = None) -> DataFra
     """The training set of every ``run_date``, or of those whose ``rpt_mth`` meets ``months``."""
     wanted = warehouse.transactions if months is None else warehouse.transactions.where(months)
     cohort = cohorts.label_activity(cohorts.account_activity(wanted), warehouse.accounts)
-    base = cohort.select(F.col("rpt_mth").alias("run_date"), *ACCOUNT, LABEL)
-    return account_features_by_month(base, warehouse)
+    base = materialize(cohort.select(F.col("rpt_mth").alias("run_date"), *ACCOUNT, LABEL))
+    # Without any cohort there is no span, and any month gives the same empty result.
+    span = base.agg(F.min("run_date"), F.max("run_date")).first()
+    first, last = (month or date(2000, 1, 1) for month in span)
+    return account_features_by_month(base, warehouse, first, last)
 
 
 def scoring_features(warehouse: Warehouse, run_date: date, model_id: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -85,25 +87,32 @@ def replace_table(
 
 
 def replace_partitions(
-    frame: DataFrame, table: Table, partition_by: str, storage: Storage = PARQUET
+    frame: DataFrame,
+    table: Table,
+    partition_by: str,
+    storage: Storage = PARQUET,
+    emptied: Iterable[date] = (),
 ) -> DataFrame:
     """Replace the partitions that occur in ``frame``, keep the others, and return the table.
 
     New files are staged and moved in when the job commits, so repeating a call, also after a
-    stop, never adds rows.
+    stop, never adds rows. Name in ``emptied`` the partitions that no longer have any rows.
     """
     spark = frame.sparkSession
     if not spark.catalog.tableExists(str(table)):
         _create_partitioned(frame, table, partition_by, storage)
-    details = _details(spark, table)
-    partitions = [c.name for c in spark.catalog.listColumns(str(table)) if c.isPartition]
-    if partitions != [partition_by] or details["Provider"].lower() != storage.format:
+    details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+    layout = details["provider"].lower(), details.get("partition_columns")
+    if layout != (storage.format, [partition_by]):
         raise ValueError(f"{table} is not a {storage.format} table partitioned by {partition_by}.")
+
     rows = conform(frame, spark.table(str(table)).schema, f"New rows for {table}")
     writer = _writer(rows, storage, partition_by)
-    writer.option("partitionOverwriteMode", "dynamic").save(details["Location"])
+    writer.option("partitionOverwriteMode", "dynamic").save(details["location"])
+    for value in emptied:
+        nothing = _writer(rows.drop(partition_by).limit(0), storage, None)
+        nothing.save(f"{details['location']}/{partition_by}={value}")
     spark.catalog.recoverPartitions(str(table))
-    spark.catalog.refreshTable(str(table))
     return spark.table(str(table)).select(*frame.columns)
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
+import re
 
 import pytest
 
 from propensa import queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 
 
 def stated_queries():
@@ -26,7 +27,9 @@ every_stated_query = pytest.mark.parametrize(("query", "statement"), list(stated
 
 @every_stated_query
 def test_on_sample_tables(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+    result = query(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, data_dir, statement)
 
 
 @every_stated_query

@@ -1,0 +1,64 @@
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from propensa.ml.tree import TreeGrower
+
+
+def grown(points, labels, min_leaf=1, max_depth=None, counts=None):
+    counts = np.ones(len(labels), int) if counts is None else counts
+    return TreeGrower(points, labels, counts).grow(np.random.default_rng(1), min_leaf, max_depth)
+
+
+@pytest.fixture(scope="module")
+def noisy():
+    random = np.random.default_rng(0)
+    points = random.normal(size=(2000, 6))
+    return points, (points[:, 0] + random.normal(size=2000) > 0).astype(int)
+
+
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 1)), min_size=1, max_size=40))
+def test_the_root_takes_the_split_with_the_lowest_gini_impurity(sample):
+    values, labels = np.array(sample).T
+    tree = grown(values[:, None].astype(float), labels)
+    weights = np.random.default_rng(1).multinomial(len(labels), np.ones(len(labels)) / len(labels))
+
+    def impurity(threshold):
+        sides = [side for side in (values <= threshold, values > threshold) if weights[side].any()]
+        shares = [np.average(labels[side], weights=weights[side]) for side in sides]
+        return sum(weights[side].sum() * p * (1 - p) for side, p in zip(sides, shares))
+
+    chosen = tree.threshold[0] if tree.low[0] else np.inf
+    assert impurity(chosen) == pytest.approx(min(map(impurity, range(10))))
+
+
+@pytest.mark.parametrize("min_leaf", [1, 2, 25])
+def test_children_add_up_to_their_parent_and_respect_the_leaf_size(noisy, min_leaf):
+    tree = grown(*noisy, min_leaf)
+    inner = tree.low > 0
+    for sums in (tree.weight, tree.positive):
+        assert (sums[inner] == sums[tree.low[inner]] + sums[tree.low[inner] + 1]).all()
+    assert tree.weight[0] == 2000 and tree.weight.min() >= min_leaf
+
+
+@pytest.mark.parametrize("depth", [0, 5, 8])
+def test_the_top_of_a_full_tree_is_the_tree_grown_to_that_depth(noisy, depth):
+    points, _ = noisy
+    assert (grown(*noisy).predict(points, depth) == grown(*noisy, 1, depth).predict(points)).all()
+
+
+def test_constant_features_do_not_stop_the_growth():
+    points = np.zeros((16, 9))
+    points[:, 4] = np.arange(16)
+    labels = np.arange(16) % 2
+    assert (grown(points, labels, counts=np.full(16, 50)).predict(points) == labels).all()
+
+
+def test_a_row_that_stands_for_billions_keeps_its_weight():
+    counts = np.array([3 * 10**10, 10**10, 500])
+    tree = grown(np.array([[1.0], [1.0], [2.0]]), np.array([0, 1, 1]), counts=counts)
+    assert tree.predict(np.array([[1.0], [2.0]])) == pytest.approx([0.25, 1.0], abs=1e-4)
