@@ -88,7 +88,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def _salted_join(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    key = F.xxhash64(*(F.col(name).cast(kind) for name, kind in rows.select(*on).dtypes))
     hot = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
     salts = min(shuffle_width(rows.sparkSession), MAX_SALTS)
     spread = F.when(key.isin(hot), salts).otherwise(1)
