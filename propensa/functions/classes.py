@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +26,11 @@ def positive_probability(vector: str = "probability") -> Column:
     return vector_to_array(F.col(vector))[1]
 
 
+def probability_vector(positive: Column) -> Column:
+    """The MLlib probability vector of both classes, from the probability of class 1."""
+    return array_to_vector(F.array(1 - positive, positive))
+
+
 def likelier_class(probability: Column) -> Column:
     """A model's own choice: class 1 only *above* even odds."""
     return (probability > EVEN_ODDS).cast("int")

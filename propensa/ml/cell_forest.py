@@ -15,13 +15,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propensa.functions.classes import probability_vector
 from propensa.ml.bundle import PROBABILITY
 from propensa.ml.stage import TableModel, param
-from propensa.ml.tree import Tree, TreeGrower
+from propensa.ml.trees import TreeGrower, Trees
 from propensa.operators.cells import CELL, FEATURES, Cells, list_column, matrix, visit_cells
 from propensa.operators.joins import join_lookup
 from propensa.sources.scratch import materialize
@@ -29,14 +30,18 @@ from propensa.sources.scratch import materialize
 CELL_ROWS = 250_000
 GROVE_TREES = 100
 
+# Trees are grown several at a time, in clumps, as long as their rows together are this few.
+CLUMP_ROWS = 50_000
+CLUMP_TREES = 25
+
 # A tree's vote is a whole number of these units, so that sums do not depend on their order.
 FULL_VOTE = 2**30
 
-TREES = (
-    f"{CELL} long, grove long, feature array<short>, threshold array<double>, low array<int>, "
-    "weight array<float>, positive array<float>"
+CLUMPS = (
+    f"{CELL} long, grove long, n_trees long, feature array<short>, threshold array<double>, "
+    "low array<int>, weight array<float>, positive array<float>"
 )
-STORED_AS = Tree(np.int16, np.float64, np.int32, np.float32, np.float32)
+STORED_AS = Trees(np.int16, np.float64, np.int32, np.float32, np.float32)
 
 
 class Plantation:
@@ -74,7 +79,7 @@ class Plantation:
 
 
 class Grove:
-    """The trees that one task grows: every ``n_groves``-th of the forest, below one cell."""
+    """The trees that one task grows below one cell: every ``n_groves``-th clump of the forest."""
 
     def __init__(self, rows: pa.Table, n_groves: int, seed: int):
         self.cell, self.number = rows[CELL][0].as_py(), rows["grove"][0].as_py()
@@ -84,11 +89,19 @@ class Grove:
         order = np.lexsort((labels, *points.T))
         self.grower = TreeGrower(points[order], labels[order], rows["count"].to_numpy()[order])
 
-    def trees(self, n_trees: int, min_leaf: int, max_depth: int | None) -> Iterator[tuple[int, Tree]]:
-        """This grove's trees, each with its number in the forest, which alone seeds it."""
-        for number in range(self.number, n_trees, self.n_groves):
-            random = np.random.default_rng([self.seed, self.cell, number])
-            yield number, self.grower.grow(random, min_leaf, max_depth)
+    def clumps(
+        self, n_trees: int, min_leaf: int, max_depth: int | None
+    ) -> Iterator[tuple[range, Trees]]:
+        """This grove's clumps, each with the numbers that its trees have in the forest.
+
+        A clump is seeded by its place alone, so a tree is the same in a forest of any size and on
+        a cluster of any size.
+        """
+        size = min(max(CLUMP_ROWS // self.grower.n_rows, 1), CLUMP_TREES)
+        for first in range(self.number * size, n_trees, self.n_groves * size):
+            random = np.random.default_rng([self.seed, self.cell, first])
+            numbers = range(first, min(first + size, n_trees))
+            yield numbers, self.grower.grow(random, size, min_leaf, max_depth)
 
 
 class CellForestModel(TableModel):
@@ -110,14 +123,14 @@ class CellForestModel(TableModel):
             visitors,
             self.table,
             [CELL, "grove"],
-            lambda party, trees: _vote(party, trees, min_split),
+            lambda party, clumps: _vote(party, clumps, min_split),
             "_point array<double>, votes long",
             CELL_ROWS,
         )
         share = F.sum("votes") / (FULL_VOTE * self.get("n_trees"))
         shares = ballots.groupBy("_point").agg(share.alias("_share"))
-        both = array_to_vector(F.array(1 - F.col("_share"), F.col("_share")))
-        return join_lookup(rows, shares, ["_point"]).select(*dataset.columns, both.alias(PROBABILITY))
+        probability = probability_vector(F.col("_share")).alias(PROBABILITY)
+        return join_lookup(rows, shares, ["_point"]).select(*dataset.columns, probability)
 
 
 def fit_cell_forest(
@@ -133,16 +146,23 @@ def fit_cell_forest(
 
     def grow(rows: pa.Table) -> pa.Table:
         grove = Grove(rows, n_groves, seed)
-        trees = [tree for _, tree in grove.trees(n_trees, min_leaf, max_depth)]
+        clumps = list(grove.clumps(n_trees, min_leaf, max_depth))
+        place = {
+            CELL: np.full(len(clumps), grove.cell),
+            "grove": np.full(len(clumps), grove.number),
+            "n_trees": np.array([len(numbers) for numbers, _ in clumps], np.int64),
+        }
         nodes = {
-            name: [values.astype(kind) for values in per_tree]
-            for name, kind, per_tree in zip(Tree._fields, STORED_AS, zip(*trees))
+            name: pa.array(
+                [getattr(trees, name).astype(kind) for _, trees in clumps],
+                pa.list_(pa.from_numpy_dtype(kind)),
+            )
+            for name, kind in STORED_AS._asdict().items()
         }
-        place = {CELL: [grove.cell] * len(trees), "grove": [grove.number] * len(trees)}
         return pa.table({**place, **nodes})
 
     return CellForestModel(
-        materialize(plantation.per_grove(n_groves, grow, TREES)),
+        materialize(plantation.per_grove(n_groves, grow, CLUMPS)),
         cells=[part.tolist() for part in plantation.cells],
         n_trees=n_trees,
         n_groves=n_groves,
@@ -151,14 +171,15 @@ def fit_cell_forest(
 
 
 def as_votes(shares: np.ndarray) -> np.ndarray:
-    """A tree's shares of positives, in vote units."""
-    return np.rint(shares.astype(float) * FULL_VOTE).astype(np.int64)
+    """Shares of positives, in vote units."""
+    return np.rint(shares * FULL_VOTE).astype(np.int64)
 
 
-def _vote(party: pa.Table, trees: pa.Table, min_split: int) -> pa.Table:
+def _vote(party: pa.Table, clumps: pa.Table, min_split: int) -> pa.Table:
     points = matrix(party[FEATURES])
     votes = np.zeros(len(points), np.int64)
-    for stored in zip(*(trees[name] for name in Tree._fields)):
-        tree = Tree(*(nodes.values.to_numpy() for nodes in stored))
-        votes += as_votes(tree.predict(points, min_split=min_split))
+    for n_trees, *stored in zip(*(clumps[name] for name in ("n_trees", *Trees._fields))):
+        trees = Trees(*(nodes.values.to_numpy() for nodes in stored))
+        leaves = trees.leaves(points, n_trees.as_py())
+        votes += as_votes(trees.shares(min_split=min_split))[leaves].sum(axis=0)
     return pa.table({"_point": list_column(points), "votes": votes})

@@ -25,7 +25,7 @@ def param(name: str, doc: str) -> Param:
 
 
 class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
-    """A stage whose whole state is its parameters, passed as keywords."""
+    """A stage whose parameters are passed as keywords. Any other state goes through two hooks."""
 
     def __init__(self, **values: Any):
         super().__init__()
@@ -35,8 +35,18 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         """The value of a parameter."""
         return self.getOrDefault(name)
 
+    def save_state(self, spark: SparkSession, path: str) -> None:
+        """Save what the parameters do not hold."""
+
+    def load_state(self, spark: SparkSession, path: str) -> None:
+        """Load what ``save_state`` saved."""
+
     def write(self) -> DefaultParamsWriter:
-        return _ParamsWriter(self)
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _StageReader(cls)
 
 
 class TableModel(Stage, Model):
@@ -46,15 +56,15 @@ class TableModel(Stage, Model):
         super().__init__(**values)
         self.table = table
 
-    def write(self) -> DefaultParamsWriter:
-        return _TableWriter(self)
+    def save_state(self, spark: SparkSession, path: str) -> None:
+        write_parquet(self.table, path)
 
-    @classmethod
-    def read(cls) -> DefaultParamsReader:
-        return _TableReader(cls)
+    def load_state(self, spark: SparkSession, path: str) -> None:
+        # A copy keeps the loaded model working when a newer one is saved over it.
+        self.table = materialize(read_parquet(spark, path))
 
 
-class _ParamsWriter(DefaultParamsWriter):
+class _StageWriter(DefaultParamsWriter):
     """Writes MLlib's usual line of metadata, without its cost of a Spark job per stage."""
 
     def saveImpl(self, path: str) -> None:
@@ -67,17 +77,11 @@ class _ParamsWriter(DefaultParamsWriter):
             "defaultParamMap": {},
         }
         write_text(spark, f"{path}/metadata/part-00000", json.dumps(metadata))
+        stage.save_state(spark, f"{path}/data")
 
 
-class _TableWriter(_ParamsWriter):
-    def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        write_parquet(self.instance.table, f"{path}/data")
-
-
-class _TableReader(DefaultParamsReader):
-    def load(self, path: str) -> TableModel:
-        model = super().load(path)
-        # A copy keeps the loaded model working when a newer one is saved over it.
-        model.table = materialize(read_parquet(self.sparkSession, f"{path}/data"))
-        return model
+class _StageReader(DefaultParamsReader):
+    def load(self, path: str) -> Stage:
+        stage = super().load(path)
+        stage.load_state(self.sparkSession, f"{path}/data")
+        return stage

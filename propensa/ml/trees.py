@@ -1,0 +1,157 @@
+"""Growing Gini trees on the bounded rows of one task, a whole level of several trees at a time."""
+
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+
+from propensa.operators.cells import midway
+
+# As in MLlib, a feature is split only between this many quantile bins.
+MAX_BINS = 32
+
+
+class Trees(NamedTuple):
+    """Nodes in level order, roots first, with their bootstrap ``weight`` and its ``positive`` part.
+
+    An inner node sends rows with ``feature`` at most ``threshold`` to node ``low``, and the others
+    to node ``low + 1``. A leaf has ``low`` 0.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    low: np.ndarray
+    weight: np.ndarray
+    positive: np.ndarray
+
+    def leaves(self, points: np.ndarray, n_trees: int) -> np.ndarray:
+        """For each of the first ``n_trees`` trees, the leaf of each point."""
+        node, point = np.divmod(np.arange(n_trees * len(points)), len(points))
+        moving = np.flatnonzero(self.low[node] > 0)
+        while len(moving):
+            at = node[moving]
+            at = self.low[at] + (points[point[moving], self.feature[at]] > self.threshold[at])
+            node[moving], moving = at, moving[self.low[at] > 0]
+        return node.reshape(n_trees, len(points))
+
+    def shares(self, max_depth: int | None = None, min_split: int = 2) -> np.ndarray:
+        """Each node's share of positives, as if growth had stopped at these limits."""
+        share = self.positive.astype(float) / self.weight
+        level, depth = np.arange(len(share) - 2 * np.count_nonzero(self.low)), 0
+        while len(level := level[self.low[level] > 0]):
+            too_deep = max_depth is not None and depth >= max_depth
+            stopped = level if too_deep else level[self.weight[level] < min_split]
+            share[self.low[stopped]] = share[self.low[stopped] + 1] = share[stopped]
+            level, depth = np.concatenate([self.low[level], self.low[level] + 1]), depth + 1
+        return share
+
+
+class _Sample(NamedTuple):
+    """The bootstrap rows of one level: which row, how often it was drawn, and in which node."""
+
+    row: np.ndarray
+    drawn: np.ndarray
+    node: np.ndarray
+
+    def within(self, kept: np.ndarray) -> _Sample:
+        """The rows of the kept nodes, with those nodes numbered anew."""
+        node = np.where(kept, kept.cumsum() - 1, -1)[self.node]
+        inside = np.flatnonzero(node >= 0)
+        return _Sample(self.row[inside], self.drawn[inside], node[inside])
+
+
+class TreeGrower:
+    """Grows bootstrap trees on rows that each stand for ``counts`` equal ones."""
+
+    def __init__(self, points: np.ndarray, labels: np.ndarray, counts: np.ndarray):
+        self.labels, self.counts = labels.astype(np.int64), counts
+        self.n_rows, self.n_features = points.shape
+        self.edges = np.array([_bin_edges(values) for values in points.T])
+        bins = np.array([at.searchsorted(values) for at, values in zip(self.edges, points.T)])
+        self.bin_and_label = (2 * bins + self.labels).astype(np.uint8).ravel()
+
+    def grow(
+        self, random: np.random.Generator, n_trees: int, min_leaf: int, max_depth: int | None
+    ) -> Trees:
+        """Grow until every leaf is pure, cannot be split, or lies at ``max_depth``."""
+        drawn = random.multinomial(self.counts.sum(), self.counts / self.counts.sum(), n_trees)
+        root, row = np.nonzero(drawn)
+        sample = _Sample(row, drawn[root, row].astype(float), root)
+        sums = np.column_stack([drawn.sum(axis=1), drawn @ self.labels]).astype(float)
+        levels, n_nodes = [], 0
+        while len(sums):
+            weight, positive = sums.T
+            is_open = (0 < positive) & (positive < weight) & (weight >= 2 * min_leaf)
+            is_open &= len(levels) != max_depth
+            sample = sample.within(is_open)
+            splits = np.zeros((len(sums), 4))
+            splits[is_open] = self._splits(sample, is_open.sum(), random, min_leaf)
+            (feature, cut), left = splits[:, :2].T.astype(np.int64), splits[:, 2:]
+
+            is_split = left[:, 0] > 0
+            n_nodes += len(sums)
+            low = np.where(is_split, n_nodes + 2 * (is_split.cumsum() - 1), 0)
+            levels.append(Trees(feature, self.edges[feature, cut], low, weight, positive))
+
+            sample = sample.within(is_split[is_open])
+            above = self._codes(feature[is_split], sample) > (2 * cut[is_split] + 1)[sample.node]
+            sample = sample._replace(node=2 * sample.node + above)
+            sums = np.hstack([left, sums - left])[is_split].reshape(-1, 2)
+        return Trees(*map(np.concatenate, zip(*levels)))
+
+    def _splits(
+        self, sample: _Sample, n_nodes: int, random: np.random.Generator, min_leaf: int
+    ) -> np.ndarray:
+        """Per node: the feature, the bin, and the left side's two sums, which are 0 for no split.
+
+        A node takes the best split among a random square root of the features. If none of them
+        can split it, it takes the next feature that can.
+        """
+        order = random.random((n_nodes, self.n_features)).argsort(axis=1).T
+        usual, spare = np.split(order, [math.isqrt(self.n_features)])
+        purity, options = self._best_cuts(usual, sample, min_leaf)
+        splits = options[purity.argmax(axis=0), np.arange(n_nodes)]
+        stuck = splits[:, 2] == 0
+        if stuck.any() and len(spare):
+            purity, options = self._best_cuts(spare[:, stuck], sample.within(stuck), min_leaf)
+            splits[stuck] = options[(purity > 0).argmax(axis=0), np.arange(stuck.sum())]
+        return splits
+
+    def _best_cuts(
+        self, tried: np.ndarray, sample: _Sample, min_leaf: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each feature tried on each node, the purity of its best split, and that split.
+
+        With two classes, the lowest Gini impurity is the highest purity: the sum, over both
+        sides, of squared positive weight divided by weight. It is 0 where no cut is allowed.
+        """
+        start, size = sample.node * (2 * MAX_BINS), tried.shape[1] * 2 * MAX_BINS
+        counted = [np.bincount(start + self._codes(f, sample), sample.drawn, size) for f in tried]
+        by_bin = np.reshape(counted, (*tried.shape, MAX_BINS, 2))
+        left_positive = by_bin[..., 1].cumsum(axis=-1)
+        left = by_bin[..., 0].cumsum(axis=-1) + left_positive
+        right, right_positive = left[..., -1:] - left, left_positive[..., -1:] - left_positive
+        purity = left_positive**2 / np.maximum(left, 1) + right_positive**2 / np.maximum(right, 1)
+        purity *= np.minimum(left, right) >= min_leaf
+
+        cut = purity.argmax(axis=-1)
+        best = (*np.indices(cut.shape, sparse=True), cut)
+        splits = np.stack([tried, cut, left[best], left_positive[best]], axis=-1)
+        return purity[best], splits * (purity[best] > 0)[..., None]
+
+    def _codes(self, feature: np.ndarray, sample: _Sample) -> np.ndarray:
+        """Twice each row's bin in its node's feature, plus its label."""
+        return self.bin_and_label[(feature * self.n_rows)[sample.node] + sample.row]
+
+
+def _bin_edges(values: np.ndarray) -> np.ndarray:
+    """The upper edges of about equally full bins, padded with infinity."""
+    distinct, counts = np.unique(values, return_counts=True)
+    last = np.arange(len(distinct) - 1)
+    if len(distinct) > MAX_BINS:
+        filled = counts.cumsum() * MAX_BINS // len(values)
+        last = last[np.diff(filled, prepend=0)[:-1] > 0]
+    edges = midway(distinct[last], distinct[last + 1])
+    return np.pad(edges, (0, MAX_BINS - len(edges)), constant_values=np.inf)

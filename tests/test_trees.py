@@ -5,12 +5,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from propensa.ml.tree import TreeGrower
+from propensa.ml.trees import TreeGrower
+
+N_TREES = 3
 
 
 def grown(points, labels, min_leaf=1, max_depth=None, counts=None):
     counts = np.ones(len(labels), int) if counts is None else counts
-    return TreeGrower(points, labels, counts).grow(np.random.default_rng(1), min_leaf, max_depth)
+    grower = TreeGrower(points, labels, counts)
+    return grower.grow(np.random.default_rng(1), N_TREES, min_leaf, max_depth)
+
+
+def predicted(trees, points, **limits):
+    return trees.shares(**limits)[trees.leaves(points, N_TREES)]
 
 
 @pytest.fixture(scope="module")
@@ -42,23 +49,36 @@ def test_children_add_up_to_their_parent_and_respect_the_leaf_size(noisy, min_le
     inner = tree.low > 0
     for sums in (tree.weight, tree.positive):
         assert (sums[inner] == sums[tree.low[inner]] + sums[tree.low[inner] + 1]).all()
-    assert tree.weight[0] == 2000 and tree.weight.min() >= min_leaf
+    assert set(tree.weight[:N_TREES]) == {2000} and tree.weight.min() >= min_leaf
 
 
 @pytest.mark.parametrize("depth", [0, 5, 8])
 def test_the_top_of_a_full_tree_is_the_tree_grown_to_that_depth(noisy, depth):
     points, _ = noisy
-    assert (grown(*noisy).predict(points, depth) == grown(*noisy, 1, depth).predict(points)).all()
+    cut_off = predicted(grown(*noisy), points, max_depth=depth)
+    assert (cut_off == predicted(grown(*noisy, 1, depth), points)).all()
+
+
+def test_a_point_stops_at_the_first_node_that_is_too_small_to_split(noisy):
+    trees, points = grown(*noisy), noisy[0][:200]
+
+    def walk(node, point):
+        while trees.low[node] and trees.weight[node] >= 30:
+            node = trees.low[node] + (point[trees.feature[node]] > trees.threshold[node])
+        return trees.positive[node] / trees.weight[node]
+
+    expected = [[walk(root, point) for point in points] for root in range(N_TREES)]
+    assert predicted(trees, points, min_split=30).tolist() == expected
 
 
 def test_constant_features_do_not_stop_the_growth():
     points = np.zeros((16, 9))
     points[:, 4] = np.arange(16)
     labels = np.arange(16) % 2
-    assert (grown(points, labels, counts=np.full(16, 50)).predict(points) == labels).all()
+    assert (predicted(grown(points, labels, counts=np.full(16, 50)), points) == labels).all()
 
 
 def test_a_row_that_stands_for_billions_keeps_its_weight():
     counts = np.array([3 * 10**10, 10**10, 500])
     tree = grown(np.array([[1.0], [1.0], [2.0]]), np.array([0, 1, 1]), counts=counts)
-    assert tree.predict(np.array([[1.0], [2.0]])) == pytest.approx([0.25, 1.0], abs=1e-4)
+    assert predicted(tree, np.array([[1.0], [2.0]]))[0] == pytest.approx([0.25, 1.0], abs=1e-4)
