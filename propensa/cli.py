@@ -11,7 +11,14 @@ from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propensa.jobs import boosted_model, feature_table, forest_model, training_set, upkeep, validation
+from propensa.jobs import (
+    boosted_model,
+    feature_table,
+    forest_model,
+    training_set,
+    upkeep,
+    validation,
+)
 from propensa.jobs.monthly_cycle import MonthlyCycle
 from propensa.jobs.quality_reports import PREDICTION
 from propensa.ml.bundle import PROBABILITY
@@ -45,7 +52,7 @@ def backfill_training_sets(spark: SparkSession, source_database: str, output: st
 
 
 def rerun_cohort(spark: SparkSession, source_database: str, run_date: date, output: Table) -> None:
-    """Store a month's labelled cohort; if it is stored already, replace it and count the changes."""
+    """Store a month's labelled cohort, or replace the stored one and count the changes."""
     warehouse = Warehouse.in_database(spark, source_database)
     is_stored = spark.catalog.tableExists(str(output))
     job = training_set.rerun_cohort if is_stored else training_set.store_cohort
@@ -160,7 +167,8 @@ def stream_scores(
     spark: SparkSession, landing: str, model_path: str, output: str, every: str = ""
 ) -> None:
     """Score the account feature files that land in a folder."""
-    append_scores(arriving_files(spark, landing, schemas.SCORING_EXTRACT), model_path, output, every)
+    stream = arriving_files(spark, landing, schemas.SCORING_EXTRACT)
+    append_scores(stream, model_path, output, every)
 
 
 # Each command's options are the parameters of its function, after the session.

@@ -86,7 +86,9 @@ def evaluate_boosted_model(
     return JobResult(banded, reports)
 
 
-def publish_scores(spark: SparkSession, features: Table, output: Table, model_path: str) -> JobResult:
+def publish_scores(
+    spark: SparkSession, features: Table, output: Table, model_path: str
+) -> JobResult:
     """Score a feature table with a saved model, band the scores, and replace the score table."""
     rows = read_table(spark, features)
     # Finding exact bands takes several passes, and the trees should run only once.

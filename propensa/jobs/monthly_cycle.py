@@ -58,7 +58,7 @@ class MonthlyCycle:
         """Run from the first unfinished stage on.
 
         An output counts as finished only once it carries its mark, which is the last thing written.
-        While the month is still open the cycle ends with the scores; run it again later to validate.
+        While the month is open the cycle ends with the scores; run it again later to validate.
         """
         require_month_start(self.run_date)
         stages = self._stages(spark)

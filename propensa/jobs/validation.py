@@ -48,7 +48,9 @@ def validate_last_month(
     return JobResult(replace_table(rows, output))
 
 
-def update_validation_history(scores: DataFrame, transactions: DataFrame, history: Table) -> JobResult:
+def update_validation_history(
+    scores: DataFrame, transactions: DataFrame, history: Table
+) -> JobResult:
     """Validate the months that occur in ``scores`` and put them into the history table.
 
     A month already there is replaced as a whole, so pass the scores of all its models. Other

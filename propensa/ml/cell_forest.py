@@ -65,7 +65,7 @@ class Plantation:
     def per_grove(
         self, n_groves: int, work: Callable[[pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """Run ``work`` on the rows of each set and cell, once per ``grove``, in a task of its own."""
+        """Run ``work`` on the rows of each set and cell, with a task for every ``grove``."""
         training_set = F.col("fold") if self.n_sets > 1 else F.lit(0)
         task = (F.col(CELL) * self.n_sets + training_set) * n_groves + F.col("grove")
         return (

@@ -176,8 +176,9 @@ class AssembleFeatures(Stage, Transformer):
             value = F.coalesce(nan_to_null(F.col(field.name)), complaint)
             return value.alias(field.name, metadata=field.metadata)
 
-        frame = dataset.select(*(checked(f) if f.name in columns else f.name for f in dataset.schema))
-        return VectorAssembler(inputCols=columns, outputCol=FEATURES).transform(frame)
+        values = [checked(f) if f.name in columns else f.name for f in dataset.schema]
+        assembler = VectorAssembler(inputCols=columns, outputCol=FEATURES)
+        return assembler.transform(dataset.select(*values))
 
 
 def binned_preparation(spec: FeatureSpec) -> Pipeline:

@@ -54,7 +54,8 @@ def feature_sizes(codes: DataFrame) -> dict[str, int]:
 
 def join_codes(frame: DataFrame, column: str, codes: DataFrame, size_bytes: int) -> DataFrame:
     """Add the ``code`` of the column's value, or null if the table has none for it."""
-    entries = codes.where(F.col("feature") == column).select(F.col("category").alias(column), "code")
+    own = codes.where(F.col("feature") == column)
+    entries = own.select(F.col("category").alias(column), "code")
     return join_lookup(frame, Lookup(entries, size_bytes), [column])
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,11 @@ def join_feature_sets(
     return zero_filled(joined, [name for name in joined.columns if name not in base.columns])
 
 
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several frames with the same columns."""
+    return reduce(DataFrame.unionByName, frames)
+
+
 def zero_filled(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace null by 0 in the given columns, keeping their types."""
     return frame.fillna(0, list(columns))

@@ -130,7 +130,9 @@ def _deal(
     return drawn.withColumn(name, pile).drop("_draw", "_stratum")
 
 
-def _with_poisson_copies(frame: DataFrame, keys: Sequence[str], mean: float, seed: int) -> DataFrame:
+def _with_poisson_copies(
+    frame: DataFrame, keys: Sequence[str], mean: float, seed: int
+) -> DataFrame:
     lowest, cumulative = _poisson_table(mean)
     drawn = frame.withColumn("_draw", uniform(keys, seed, "oversample"))
     drawn = with_cuts_passed(drawn, COPIES, "_draw", double_array(cumulative), len(cumulative))

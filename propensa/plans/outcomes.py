@@ -44,7 +44,9 @@ def known_at_month_end(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col("load_ts") < closing)
 
 
-def validation_rows(scores: DataFrame, transactions: DataFrame, dated: str = "rpt_mth") -> DataFrame:
+def validation_rows(
+    scores: DataFrame, transactions: DataFrame, dated: str = "rpt_mth"
+) -> DataFrame:
     """The distinct scores, dated ``validation_dt``, each with the outcome of its own month."""
     distinct = scores.select(F.col(dated).alias("validation_dt"), *VALIDATED).distinct()
     return with_target_value(distinct, transactions, "validation_dt")

@@ -5,11 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensa.operators.joins import stacked
 from propensa.sources.catalog import Table
 from propensa.sources.files import qualified
 from propensa.sources.scratch import scratch_folder
@@ -40,11 +40,10 @@ def per_table(
     summarize: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The same summary of several tables, stacked under a leading ``table_name``."""
-    summaries = (
+    return stacked(
         summarize(read_named(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
         for name in tables
     )
-    return reduce(DataFrame.unionByName, summaries)
 
 
 def earlier_and_later_visits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

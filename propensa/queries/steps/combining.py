@@ -23,7 +23,7 @@ from propensa.sources.warehouse import read_named
 
 
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month's upgraders that are also scored; the others shape a model but never get a score."""
+    """The month's upgraders that are also scored; the others shape a model but get no score."""
     return training_cohort(spark, data_dir).join(scoring_population(spark, data_dir), list(ACCOUNT))
 
 

@@ -33,8 +33,8 @@ STREAM_MONTHLY_TARGET_SQL = f"SELECT * FROM {sql.BUYERS}"
 def stream_labelled_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's labelled cohort, with labels given and withdrawn as transactions arrive."""
     stream, output = _transaction_stream(spark, data_dir), scratch_folder(spark, "labels")
-    labels = transactions.maintain_labels(stream, read_named(spark, data_dir, "cust_account"), output)
-    return transactions.cohort_of(labels.read())
+    accounts = read_named(spark, data_dir, "cust_account")
+    return transactions.cohort_of(transactions.maintain_labels(stream, accounts, output).read())
 
 
 STREAM_LABELLED_COHORT_SQL = f"""

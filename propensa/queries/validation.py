@@ -140,7 +140,7 @@ FROM (
 
 
 def model_decile_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The base model's deciles against the trial model's, to see which is right when they differ."""
+    """Base deciles against trial deciles, to see which model is right where they differ."""
     scores, transactions = _scores_and_transactions(spark, data_dir)
     return monitoring.decile_agreement(scores, transactions, BASE_MODEL_ID, TRIAL_MODEL_ID)
 

@@ -99,7 +99,8 @@ def out_of_fold_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(*SPEC.keys, "fold", *SPEC.categorical, SPEC.label)
 
 
-_OTHER_FOLDS = "ORDER BY fold RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP"
+_OTHER_FOLDS = """
+    ORDER BY fold RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP"""
 
 _OUT_OF_FOLD_RATE = f"""coalesce(
     avg(flag) OVER (PARTITION BY {{c}} {_OTHER_FOLDS}), avg(flag) OVER ({_OTHER_FOLDS}))"""

@@ -48,7 +48,7 @@ class MonthlyTable:
     def merge(
         self, batch: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Upsert: ``combine`` reduces the changes and the stored rows of their months to one per key."""
+        """Upsert: ``combine`` reduces the changes and their months' stored rows to one per key."""
         if not files.is_complete(self.spark, self._batch(batch)):
             changes = materialize(changes)
             months = {str(month) for (month,) in changes.select(MONTH).distinct().collect()}

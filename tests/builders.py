@@ -63,7 +63,9 @@ def account(cust_id: int, **other) -> dict:
     }
 
 
-def snapshot(cust_id: int, lines: int | None, loans: int | None, tenure: int | None, **other) -> dict:
+def snapshot(
+    cust_id: int, lines: int | None, loans: int | None, tenure: int | None, **other
+) -> dict:
     """A valid April snapshot."""
     return {
         "cust_id": cust_id,

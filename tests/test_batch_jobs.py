@@ -83,7 +83,8 @@ def test_a_feature_backfill_replaces_only_its_own_months(spark, database):
     table = Table(database, "history")
 
     def stored_after(first, last, *records):
-        result = feature_table.backfill_feature_table(warehouse(spark, [], records), first, last, table)
+        sources = warehouse(spark, [], records)
+        result = feature_table.backfill_feature_table(sources, first, last, table)
         return rows(result.data.select(F.month("rpt_mth"), "cust_id"))
 
     assert stored_after(MARCH, MAY, account(1)) == [(3, 1), (4, 1), (5, 1)]
@@ -119,7 +120,8 @@ def test_doubtful_transactions_are_quarantined_whole(spark, tmp_path):
 
 
 def test_strict_price_screening_fails_but_still_shows_the_text(spark, tmp_path):
-    visits = frame(spark, [(1, " 2 "), (2, " $2"), (3, None)], "visit_id long, item_price_amt string")
+    prices = [(1, " 2 "), (2, " $2"), (3, None)]
+    visits = frame(spark, prices, "visit_id long, item_price_amt string")
     with pytest.raises(ValueError, match="1 visits"):
         upkeep.screen_prices(visits, str(tmp_path / "q"), strict=True)
     assert rows(spark.read.parquet(str(tmp_path / "q"))) == [(2, " $2", "bad")]

@@ -52,7 +52,8 @@ def held_out(spark, data_dir, saved):
 
 @pytest.fixture(scope="module")
 def this_month(spark, data_dir, saved):
-    return rows(score(saved, read_named(spark, data_dir, "score_input")).select(*KEYS, "probability"))
+    scored = score(saved, read_named(spark, data_dir, "score_input"))
+    return rows(scored.select(*KEYS, "probability"))
 
 
 def test_the_saved_model_has_fifty_trees_of_depth_four(saved):
@@ -64,7 +65,8 @@ def test_training_beats_every_single_feature_and_reports_a_balanced_set(trained,
     result, prepared = as_pandas(trained.data), sql_as_pandas(data_dir, PREPARE_BINNED_SQL)
     assert len(result.merge(prepared, on=[*KEYS, "acc_flag"], validate="1:1")) == len(prepared)
     assert (result.prediction == (result.probability > 0.5)).all()
-    assert auc(result.acc_flag, result.probability) > best_single_auc(prepared, "acc_flag", SINGLE_FEATURES)
+    best_feature = best_single_auc(prepared, "acc_flag", SINGLE_FEATURES)
+    assert auc(result.acc_flag, result.probability) > best_feature
 
     negatives, positives = trained.reports["rebalanced class mix"]
     assert negatives["cnt_per_group"] == (prepared.acc_flag == 0).sum()
@@ -189,7 +191,9 @@ def test_the_monthly_cycle_validates_every_account_it_scored(spark, data_dir):
     assert auc(joined.target_value, joined.orig_score_value) >= (0.5 + by_lines) / 2
 
 
-def test_the_monthly_cycle_resumes_at_its_first_unfinished_stage(spark, tiny_dir, database, tmp_path):
+def test_the_monthly_cycle_resumes_at_its_first_unfinished_stage(
+    spark, tiny_dir, database, tmp_path
+):
     source = scratch_database(spark, tiny_dir, *USUAL_NAMES)
     cycle = MonthlyCycle(MAY, "m1", source, database, str(tmp_path / "cycle"), FEW_TREES)
 

@@ -72,8 +72,10 @@ def test_features_use_last_months_valid_snapshot_and_nothing_from_the_run_date_o
         snapshot(2, 5, 5, 5, rpt_mth=MAY),
         snapshot(2, 5, 5, 5, base_mth=None),
     ]
-    tables = warehouse(spark, transactions, [account(1), account(1, acct_num=2), account(2)], snapshots)
-    described = features.account_features(cohorts.scoring_accounts(tables.accounts, MAY), tables, MAY)
+    records = [account(1), account(1, acct_num=2), account(2)]
+    tables = warehouse(spark, transactions, records, snapshots)
+    base = cohorts.scoring_accounts(tables.accounts, MAY)
+    described = features.account_features(base, tables, MAY)
     assert rows(described) == [(1, 1, 2, 0, 3, 6, 2), (1, 2, 2, 0, 3, 0, 0), (2, 1, 0, 0, 0, 0, 0)]
 
 

@@ -41,7 +41,8 @@ def test_a_large_lookup_spreads_the_hot_key_over_tasks(spark, skewed, lookup):
     spark.conf.set("spark.sql.shuffle.partitions", "32")
     try:
         joined = join_lookup(skewed, lookup, ["key"])
-        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("value")).collect()
+        tasks = joined.groupBy(F.spark_partition_id())
+        per_task = tasks.agg(F.count("*"), F.max("value")).collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
@@ -68,8 +69,8 @@ def test_missing_features_become_zero_but_the_base_keeps_its_nulls(spark):
 
 
 def test_the_kept_row_is_whole_and_null_is_lowest(spark):
-    table = frame(spark, [(1, 1, 9), (1, 2, 3), (1, None, 99), (2, None, None)], "k int, a int, b int")
-    once = one_per_key(table, ["k"])
+    records = [(1, 1, 9), (1, 2, 3), (1, None, 99), (2, None, None)]
+    once = one_per_key(frame(spark, records, "k int, a int, b int"), ["k"])
     assert rows(once) == [(1, 2, 3), (2, None, None)]
     assert rows(one_per_key(once, ["k"])) == rows(once)
 

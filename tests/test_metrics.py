@@ -70,8 +70,9 @@ def test_lift_table_has_nearly_exact_cuts_and_exact_counts(spark, request, table
     for model, scores in holdout.groupby("score_model_id"):
         deciles = result[result.score_model_id == model].sort_values("decile")
         n, cuts = len(scores), deciles.min_p[deciles.decile > 0]
+        ranks_held = [((scores.p < cut).sum() + 1, (scores.p <= cut).sum()) for cut in cuts]
         for wanted in np.arange(1, 10) * n / 10:
-            misses = [max((scores.p < c).sum() + 1 - wanted, wanted - (scores.p <= c).sum()) for c in cuts]
+            misses = [max(first - wanted, wanted - last) for first, last in ranks_held]
             assert min(misses) <= 0.0001 * n + 1
         expected = scores.groupby(np.searchsorted(cuts, scores.p, side="right")).y
         assert list(deciles.decile) == list(expected.groups)

@@ -88,7 +88,8 @@ def test_the_promised_recall_holds_whether_or_not_the_search_stops_early(
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize(
-    ("query", "recall"), [(queries.minority_neighbours, 1), (queries.minority_neighbours_approx, 0.9)]
+    ("query", "recall"),
+    [(queries.minority_neighbours, 1), (queries.minority_neighbours_approx, 0.9)],
 )
 def test_neighbours_of_minority_visits(spark, request, tables, query, recall):
     folder = request.getfixturevalue(tables)
@@ -98,7 +99,7 @@ def test_neighbours_of_minority_visits(spark, request, tables, query, recall):
     assert not found.duplicated(["visit_id", "neighbour_id"]).any()
 
     distances = distances_between(minority.to_numpy())
-    pairs = minority.index.get_indexer(found.visit_id), minority.index.get_indexer(found.neighbour_id)
+    pairs = tuple(map(minority.index.get_indexer, (found.visit_id, found.neighbour_id)))
     np.testing.assert_allclose(found.distance, distances[pairs], atol=1e-12)
     ranked = found.distance.to_numpy().reshape(-1, 5)
     assert (np.diff(ranked) >= 0).all()

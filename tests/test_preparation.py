@@ -29,12 +29,13 @@ def texts(spark, values):
 
 @pytest.fixture
 def training(spark):
-    return frame(spark, [(1, 1, "a", 0, 4.5), (2, None, "b", 5, NAN), (3, 0, "b", -1, None)], SCHEMA)
+    records = [(1, 1, "a", 0, 4.5), (2, None, "b", 5, NAN), (3, 0, "b", -1, None)]
+    return frame(spark, records, SCHEMA)
 
 
 def test_bins_are_closed_on_the_left_and_nan_has_its_own(spark):
-    values = [-1, 0, 0.5, 1, 2, 9, NAN, None]
-    binned = FixedBins(edges={"x": [0, 1, 2]}).transform(frame(spark, enumerate(values), "i int, x double"))
+    values = frame(spark, enumerate([-1, 0, 0.5, 1, 2, 9, NAN, None]), "i int, x double")
+    binned = FixedBins(edges={"x": [0, 1, 2]}).transform(values)
     assert [bucket for _, bucket in rows(binned)] == [0, 1, 1, 2, 3, 3, 4, None]
 
 
@@ -75,7 +76,9 @@ def test_trees_get_a_bin_per_category_until_there_are_too_many(spark, monkeypatc
     assert bins_needed(fitted.transform(table)) == 32
 
 
-def test_a_saved_preparation_replaces_the_last_and_works_on_unlabelled_rows(spark, training, tmp_path):
+def test_a_saved_preparation_replaces_the_last_and_works_on_unlabelled_rows(
+    spark, training, tmp_path
+):
     path = str(tmp_path / "model")
     save_model(spark, binned_features(SPEC).fit(training), path)
     loaded = load_model(spark, path)
@@ -83,8 +86,8 @@ def test_a_saved_preparation_replaces_the_last_and_works_on_unlabelled_rows(spar
 
     new = frame(spark, [(7, None, "z", 1, None), (8, None, "b", 0, 99.0)], SCHEMA).drop("Y")
     for model in (loaded, PipelineModel.load(path)):
-        vectors = [row.features.toArray().tolist() for row in model.transform(new).sort("id").collect()]
-        assert vectors == [[2, 2, 4.5], [0, 1, 99]]
+        prepared = model.transform(new).sort("id").collect()
+        assert [list(row.features) for row in prepared] == [[2, 2, 4.5], [0, 1, 99]]
         assert spec_of(model) == SPEC
 
 

@@ -72,7 +72,7 @@ def test_ties_merge_bands_so_that_nobody_is_flagged(spark):
 
 
 def test_bands_are_learned_per_group_and_null_is_a_group(spark):
-    scores = [(group, float(n) * scale) for group, scale in (("a", 1), (None, 9)) for n in range(20)]
+    scores = [(group, n * scale) for group, scale in (("a", 1), (None, 9)) for n in range(20)]
     banded = score_bands(frame(spark, [*scores, ("b", NAN)], "g string, p double"), "p", ["g"])
     sizes = [1, 2, 2, 2, 2, 2, 2, 2, 2, 3]
     expected = [(g, decile, n) for g in (None, "a") for decile, n in enumerate(sizes, 1)]

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from propensa.ml.boosting import Boosting, fit_boosted
 from propensa.ml.bundle import save_model
 from propensa.ml.spec import ACCOUNT_EXTRACT
+from propensa.plans.rules import ACCOUNT
 from propensa.sources import schemas
 from propensa.sources.warehouse import read_named
 from propensa.streaming import transactions
@@ -97,10 +98,11 @@ def test_an_account_that_buys_in_several_batches_is_one_buyer(spark, deliver, ou
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_restarted_scorer_appends_only_the_new_accounts(spark, odd_dir, tmp_path, output):
     model_path, landing = str(tmp_path / "model"), str(tmp_path / "landing")
-    training, accounts = (read_named(spark, odd_dir, name) for name in ("model_train", "score_input"))
+    training = read_named(spark, odd_dir, "model_train")
+    accounts = read_named(spark, odd_dir, "score_input")
     save_model(spark, fit_boosted(training, ACCOUNT_EXTRACT, Boosting(n_trees=2)), model_path)
     for delivery in ("acct_num = 1", "acct_num <> 1"):
         accounts.where(delivery).write.mode("append").parquet(landing)
         stream = arriving_files(spark, landing, schemas.SCORING_EXTRACT)
         scores = append_scores(stream, model_path, output)
-    assert rows(scores.select("cust_id", "acct_num")) == rows(accounts.select("cust_id", "acct_num"))
+    assert rows(scores.select(*ACCOUNT)) == rows(accounts.select(*ACCOUNT))
