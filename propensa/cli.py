@@ -198,6 +198,9 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "stream-scores": stream_scores,
 }
 
+# Without this, Spark prefers a partition per core, and so writes a small file per core.
+FULL_SIZED_FILES = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+
 OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-01"},
     Table: {"type": Table.parse, "metavar": "DATABASE.TABLE"},
@@ -232,7 +235,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = build_session(f"propensa {command}")
+    spark = build_session(f"propensa {command}", settings=FULL_SIZED_FILES)
     COMMANDS[command](spark, **options)
     for query in spark.streams.active:
         query.awaitTermination()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -21,8 +22,9 @@ from propensa.sources import files
 from propensa.sources.catalog import Table, get_property, set_property
 from propensa.sources.warehouse import Warehouse
 
-# The table property that says which cycle a table was finished by.
-CYCLE_PROPERTY = "propensa.cycle"
+# Where a finished output carries its mark: a property of a table, or a file in a folder.
+MARK_PROPERTY = "propensa.cycle"
+MARK_FILE = "_CYCLE"
 
 
 class _Stage(NamedTuple):
@@ -57,7 +59,8 @@ class MonthlyCycle:
     def run(self, spark: SparkSession, today: date | None = None) -> Reports:
         """Run from the first unfinished stage on.
 
-        An output counts as finished only once it carries its mark, which is the last thing written.
+        The last thing a stage does is to mark its output, by extending the mark of the stage
+        before. So an output that is half written, or was made from other inputs, is redone.
         While the month is open the cycle ends with the scores; run it again later to validate.
         """
         require_month_start(self.run_date)
@@ -65,21 +68,18 @@ class MonthlyCycle:
         if (today or date.today()) < shift_month(self.run_date, 1):
             stages.pop()
 
-        reports, resuming = Reports(), True
+        reports, earlier = Reports(), f"{self.model_id}/{self.run_date}"
         for stage in stages:
-            resuming = resuming and self._is_finished(spark, stage.output)
-            if not resuming:
+            mark = _read_mark(spark, stage.output) or ""
+            is_finished = mark.rpartition("/")[0] == earlier
+            if not is_finished:
                 reports.update(stage.run().reports)
-                if isinstance(stage.output, Table):
-                    set_property(spark, stage.output, CYCLE_PROPERTY, self.path(""))
-            reports.add("stages", stage=stage.name, action="kept" if resuming else "ran")
+                mark = f"{earlier}/{uuid.uuid4().hex}"
+                _write_mark(spark, stage.output, mark)
+            reports.add("stages", stage=stage.name, action="kept" if is_finished else "ran")
+            earlier = mark
         return reports
 
-    def _is_finished(self, spark: SparkSession, output: str | Table) -> bool:
-        if isinstance(output, Table):
-            return get_property(spark, output, CYCLE_PROPERTY) == self.path("")
-        return files.is_complete(spark, output)
-
     def _stages(self, spark: SparkSession) -> list[_Stage]:
         training_set, model = self.path("training_set"), self.path("model")
         features, scores, validation = map(self.table, ("features", "scores", "validation"))
@@ -111,3 +111,16 @@ class MonthlyCycle:
             _Stage("scores", scores, publish),
             _Stage("validation", validation, validate),
         ]
+
+
+def _read_mark(spark: SparkSession, output: str | Table) -> str | None:
+    if isinstance(output, Table):
+        return get_property(spark, output, MARK_PROPERTY)
+    return files.read_text(spark, f"{output}/{MARK_FILE}")
+
+
+def _write_mark(spark: SparkSession, output: str | Table, mark: str) -> None:
+    if isinstance(output, Table):
+        set_property(spark, output, MARK_PROPERTY, mark)
+    else:
+        files.write_text(spark, f"{output}/{MARK_FILE}", mark)

@@ -10,7 +10,7 @@ from propensa.ml.spec import FeatureSpec
 from propensa.sources import files
 
 PROBABILITY = "probability"
-SAVED_PARTS = {"metadata", "stages", files.SUCCESS}
+SAVED_PARTS = {"metadata", "stages"}
 
 
 def bundled(preparation: PipelineModel, classifier: Transformer) -> PipelineModel:
@@ -30,7 +30,7 @@ def score(model: Transformer, frame: DataFrame) -> DataFrame:
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save a model, over any earlier one. A folder that holds anything else is refused."""
-    foreign = set(files.entries(spark, path)) - SAVED_PARTS
+    foreign = {name for name in files.entries(spark, path) if name[0] != "_"} - SAVED_PARTS
     if foreign:
         raise FileExistsError(f"{path} is not a saved model: it holds {min(foreign)}.")
     model.write().session(spark).overwrite().save(path)

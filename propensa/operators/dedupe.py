@@ -27,13 +27,14 @@ def top_per_key(
 def one_per_key(frame: DataFrame, keys: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
     """One whole row per key: the greatest by ``prefer``, then by the other columns in order.
 
-    Null is lowest. Every column takes part, so the choice never depends on row order.
+    Null is lowest. Every column takes part, so the choice never depends on row order. As an
+    aggregation, it sends at most one row per key and input partition through the shuffle.
     """
-    rest = [name for name in frame.columns if name not in (*keys, *prefer)]
-    order = [F.desc_nulls_last(name) for name in (*prefer, *rest)]
+    order = [*prefer, *(name for name in frame.columns if name not in (*keys, *prefer))]
     if not order:
         return frame.distinct()
-    return top_per_key(frame, keys, order, 1, "_rank").drop("_rank")
+    greatest = frame.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_row"))
+    return greatest.select(*keys, "_row.*").select(*frame.columns)
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

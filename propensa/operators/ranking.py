@@ -19,12 +19,16 @@ from propensa.sources.scratch import materialize
 
 RANGE = "_range"
 RANGES_PER_TASK = 8
+MIN_RANGES = 1_024
 MAX_RANGES = 32_768
 
+# The share of the values that is sketched to place the bounds between ranges.
+SKETCHED_SHARE = 0.05
+
 
 def range_count(spark: SparkSession) -> int:
-    """Enough ranges to keep every task of a shuffle evenly loaded."""
-    return min(RANGES_PER_TASK * shuffle_width(spark), MAX_RANGES)
+    """Enough ranges to load every task evenly, and for most of them to hold no centile."""
+    return min(max(RANGES_PER_TASK * shuffle_width(spark), MIN_RANGES), MAX_RANGES)
 
 
 def with_cuts_passed(
@@ -52,7 +56,7 @@ def with_value_ranges(frame: DataFrame, value: str) -> DataFrame:
     n = range_count(frame.sparkSession)
     shares = double_array(step / n for step in range(1, n))
     sketch = F.percentile_approx(F.col(value).cast("double"), shares, 2 * n)
-    cuts = sorted(set(frame.agg(sketch).first()[0] or []))
+    cuts = sorted(set(frame.sample(SKETCHED_SHARE, seed=0).agg(sketch).first()[0] or []))
     return with_cuts_passed(frame, RANGE, value, double_array(cuts), len(cuts))
 
 
@@ -77,19 +81,20 @@ def values_at_ranks(
         .withColumns({"n": F.sum("count").over(group), "_before": through - F.col("count")})
     )
 
-    def ranks_among(before: Column) -> Column:
-        wanted = F.array_distinct(ranks(F.col("n")))
-        return F.filter(wanted, lambda rank: (rank > before) & (rank <= before + F.col("count")))
+    def holds(rank: Column) -> Column:
+        return (rank > F.col("_before")) & (rank <= F.col("_before") + F.col("count"))
 
-    needed = spans.where(F.size(ranks_among(F.col("_before"))) > 0).drop("count")
-    values = (
+    wanted = F.array_distinct(F.filter(ranks(F.col("n")), holds))
+    needed = spans.withColumn("_ranks", wanted).where(F.size("_ranks") > 0).drop("count")
+    through = F.sum("count").over(Window.partitionBy(*by, RANGE).orderBy(*order))
+    return (
         join_lookup(ranged.select(*by, RANGE, *order), needed, [*by, RANGE], "inner")
-        .groupBy(*by, RANGE, "n", "_before", *order)
+        .groupBy(*by, RANGE, "n", "_before", "_ranks", *order)
         .count()
-    )
-    through = F.sum("count").over(Window.partitionBy(*by, RANGE).orderBy(*order))
-    return values.withColumn("_before", F.col("_before") + through - F.col("count")).select(
-        *by, "n", F.explode(ranks_among(F.col("_before"))).alias("rank"), *order
+        .withColumn("_before", F.col("_before") + through - F.col("count"))
+        .withColumn("rank", F.explode("_ranks"))
+        .where(holds(F.col("rank")))
+        .select(*by, "n", "rank", *order)
     )
 
 

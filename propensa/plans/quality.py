@@ -6,13 +6,13 @@ import operator
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensa.functions.classes import likelier_class
 from propensa.functions.numbers import money_total, total
 from propensa.operators.bands import high_score_flag
-from propensa.operators.joins import join_lookup
+from propensa.operators.joins import join_lookup, stacked
 from propensa.plans import features, rules
 from propensa.plans.monitoring import RUN, SCORE
 from propensa.plans.rules import ACCOUNT, CHANNEL
@@ -23,8 +23,17 @@ SKETCH_BITS = 14
 
 
 def with_transaction_status(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``status``: the first problem that a transaction has, or 'ok'."""
-    known = accounts.select(*ACCOUNT, F.lit(True).alias("_known")).distinct()
+    """Add ``status``: the first problem that a transaction has, or 'ok'.
+
+    Unknown accounts are found from the keys alone. They are usually few enough to broadcast, and
+    the transactions themselves are then not shuffled.
+    """
+    keys = [
+        transactions.select(*ACCOUNT, F.lit(True).alias("_unknown")),
+        accounts.select(*ACCOUNT, F.lit(False).alias("_unknown")),
+    ]
+    verdicts = stacked(keys).groupBy(*ACCOUNT).agg(F.bool_and("_unknown").alias("_unknown"))
+    unknown = verdicts.where("_unknown")
     item_class = F.col("eqp_class_desc")
     misspelt = (F.lower(F.trim(item_class)) == rules.ACCESSORY_CLASS.lower()) & (
         item_class != rules.ACCESSORY_CLASS
@@ -32,33 +41,19 @@ def with_transaction_status(transactions: DataFrame, accounts: DataFrame) -> Dat
     status = (
         F.when(F.isnull("pymnt_dt"), "no_date")
         .when(~rules.booked_when_paid(), "other_month")
-        .when(F.isnull("_known"), "unknown_account")
+        .when(F.col("_unknown"), "unknown_account")
         .when(F.isnull("item_price_amt") | F.isnull("net_sales"), "no_amount")
         .when(item_class.isNull(), "no_class")
         .when(misspelt, "class_spelling")
         .otherwise("ok")
     )
-    return join_lookup(transactions, known, ACCOUNT).withColumn("status", status).drop("_known")
+    return join_lookup(transactions, unknown, ACCOUNT).withColumn("status", status).drop("_unknown")
 
 
-def status_summary(transactions: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows and revenue per booked month and status.
-
-    The 'ok' figures are the month's totals less its rejected rows, which spares a second join of
-    all transactions with the accounts.
-    """
-
-    def tally(rows: DataFrame, status: Column, sign: int) -> DataFrame:
-        revenue = (F.col("item_price_amt") * sign).alias("revenue")
-        return rows.select("rpt_mth", status.alias("status"), F.lit(sign).alias("n_rows"), revenue)
-
-    return (
-        tally(transactions, F.lit("ok"), 1)
-        .unionByName(tally(rejected, F.lit("ok"), -1))
-        .unionByName(tally(rejected, F.col("status"), 1))
-        .groupBy("rpt_mth", "status")
-        .agg(total("n_rows").alias("n_rows"), money_total("revenue").alias("revenue"))
-        .where(F.col("n_rows") > 0)
+def status_summary(checked: DataFrame) -> DataFrame:
+    """Rows and revenue per booked month and status."""
+    return checked.groupBy("rpt_mth", "status").agg(
+        F.count("*").alias("n_rows"), money_total("item_price_amt").alias("revenue")
     )
 
 

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat their stages for every fold and month, so compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -19,10 +19,11 @@ MIB = 1024 * 1024
 
 @dataclass(frozen=True)
 class Storage:
-    """A file format and its writer options."""
+    """A file format, its writer options, and whether to spend a shuffle on evenly sized files."""
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
+    compact: bool = False
 
 
 PARQUET = Storage("parquet")
@@ -37,6 +38,7 @@ ORC = Storage(
         "orc.create.index": "true",
         "orc.row.index.stride": "100000",
     },
+    compact=True,
 )
 
 
@@ -132,7 +134,9 @@ def get_property(spark: SparkSession, table: Table, name: str) -> str | None:
 
 def _writer(frame: DataFrame, storage: Storage, partition_by: str | None) -> DataFrameWriter:
     partitions = [partition_by] if partition_by else []
-    writer = compacted(frame, partitions).write.mode("overwrite").partitionBy(*partitions)
+    if storage.compact or partitions:
+        frame = compacted(frame, partitions)
+    writer = frame.write.mode("overwrite").partitionBy(*partitions)
     return writer.format(storage.format).options(**storage.options)
 
 
@@ -150,8 +154,3 @@ def _create_partitioned(
         f"PARTITIONED BY (`{partition_by}`) LOCATION :location",
         {"location": f"{home}/{table.name.lower()}"},
     )
-
-
-def _details(spark: SparkSession, table: Table) -> dict[str, str]:
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    return {row.col_name: row.data_type for row in described}

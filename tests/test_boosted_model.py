@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from propensa.jobs import boosted_model, experiments
+from propensa.jobs import boosted_model, experiments, monthly_cycle
 from propensa.jobs.monthly_cycle import MonthlyCycle
 from propensa.ml import boosting
 from propensa.ml.boosting import Boosting, MissingClassError
@@ -192,7 +193,7 @@ def test_the_monthly_cycle_validates_every_account_it_scored(spark, data_dir):
 
 
 def test_the_monthly_cycle_resumes_at_its_first_unfinished_stage(
-    spark, tiny_dir, database, tmp_path
+    spark, tiny_dir, database, tmp_path, monkeypatch
 ):
     source = scratch_database(spark, tiny_dir, *USUAL_NAMES)
     cycle = MonthlyCycle(MAY, "m1", source, database, str(tmp_path / "cycle"), FEW_TREES)
@@ -203,6 +204,11 @@ def test_the_monthly_cycle_resumes_at_its_first_unfinished_stage(
     assert actions(date(2021, 5, 31)) == ["ran"] * 4
     scores = rows(read_table(spark, cycle.table("scores")))
     assert actions(JUNE) == ["kept"] * 4 + ["ran"]
-    spark.sql(f"DROP TABLE {cycle.table('scores')}")
+
+    # The features are rebuilt but the run then stops, so the complete scores are out of date.
+    spark.sql(f"DROP TABLE {cycle.table('features')}")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(monthly_cycle, "publish_scores", Mock(side_effect=InterruptedError))
+        cycle.run(spark, JUNE)
     assert actions(JUNE) == ["kept"] * 3 + ["ran"] * 2
     assert rows(read_table(spark, cycle.table("scores"))) == scores

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from propensa.operators.dedupe import DuplicateKeyError, one_per_key, require_unique
+from propensa.operators.dedupe import DuplicateKeyError, one_per_key, require_unique, top_per_key
 from propensa.operators.joins import Lookup, broadcast_limit, join_feature_sets, join_lookup
 from tests.builders import frame
 from tests.compare import physical_plan, rows
@@ -76,8 +76,13 @@ def test_the_kept_row_is_whole_and_null_is_lowest(spark):
 
 
 def test_surplus_rows_of_a_key_are_dropped_before_the_shuffle(skewed):
-    plan = physical_plan(one_per_key(skewed.withColumn("other", F.col("key") % 7), ["key"]))
-    assert "WindowGroupLimit" in plan.partition("Exchange")[2]
+    table = skewed.withColumn("other", F.col("key") % 7)
+
+    def before_shuffle(result):
+        return physical_plan(result).partition("Exchange")[2]
+
+    assert "partial_max" in before_shuffle(one_per_key(table, ["key"]))
+    assert "WindowGroupLimit" in before_shuffle(top_per_key(table, ["key"], ["other"], 20))
 
 
 def test_repeated_keys_are_an_error(spark):

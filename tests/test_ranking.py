@@ -87,7 +87,7 @@ def test_no_scores_give_no_bands(spark, band):
 def test_ranges_stay_even_when_scores_crowd_together(spark):
     crowded = spark.range(64_000).select((0.5 + F.pow(F.rand(1), 8) * 1e-3).alias("p")).distinct()
     sizes = [n for _, n in with_value_ranges(crowded, "p").groupBy(RANGE).count().collect()]
-    assert max(sizes) < 3 * sum(sizes) / 64
+    assert max(sizes) < sum(sizes) / 100
 
 
 @pytest.mark.usefixtures("no_broadcast")
