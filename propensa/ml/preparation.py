@@ -20,9 +20,9 @@ from propensa.functions.numbers import nan_to_null, parse_number
 from propensa.ml.spec import FeatureSpec
 from propensa.ml.stage import Stage, TableModel, param
 from propensa.operators import categories
-from propensa.operators.categories import FEATURE_CATEGORY
+from propensa.operators.categories import FEATURE_CATEGORY, code_of
 from propensa.operators.cells import FEATURES
-from propensa.operators.ranking import exact_median
+from propensa.operators.ranking import exact_medians
 from propensa.sources.conform import lower_case_names
 from propensa.sources.scratch import materialize
 
@@ -103,20 +103,23 @@ class CategoryCodes(TableModel):
     unseen = param("unseen", "each column's code for values that training did not see")
     sizes = param("sizes", "the bytes that each column takes in the table")
 
-    def _coded(self, frame: DataFrame, column: str) -> tuple[DataFrame, Column]:
-        joined = categories.join_codes(frame, column, self.table, self.get("sizes").get(column, 0))
-        return joined, F.coalesce("code", F.lit(float(self.get("unseen")[column])))
+    def _with_codes(self, dataset: DataFrame) -> DataFrame:
+        columns = list(self.get("unseen"))
+        return categories.join_codes(dataset, columns, self.table, self.get("sizes"))
+
+    def _code(self, column: str) -> Column:
+        return F.coalesce(code_of(column), F.lit(float(self.get("unseen")[column])))
 
 
 class CategoryIndexes(CategoryCodes):
     """Adds ``<column>_index``. Null and unseen values share the index after the last one."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        for column, extra in self.get("unseen").items():
-            joined, code = self._coded(dataset, column)
-            index = _categorical(code, f"{column}_index", extra + 1)
-            dataset = joined.select(*dataset.columns, index)
-        return dataset
+        indexes = (
+            _categorical(self._code(column), f"{column}_index", extra + 1)
+            for column, extra in self.get("unseen").items()
+        )
+        return self._with_codes(dataset).select(*dataset.columns, *indexes)
 
 
 class CategoryIndexer(Stage, Estimator):
@@ -138,12 +141,10 @@ class CategoryRates(CategoryCodes):
     """Replaces categories by their training rate, and counts unseen values in ``n_unseen``."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        frame = dataset.withColumn("n_unseen", F.lit(0))
-        for column in self.get("unseen"):
-            joined, code = self._coded(frame, column)
-            n_unseen = F.col("n_unseen") + F.isnull("code").cast("int")
-            frame = joined.withColumns({column: code, "n_unseen": n_unseen}).drop("code")
-        return frame
+        columns = self.get("unseen")
+        values = (self._code(c).alias(c) if c in columns else c for c in dataset.columns)
+        n_unseen = sum(code_of(column).isNull().cast("int") for column in columns)
+        return self._with_codes(dataset).select(*values, n_unseen.alias("n_unseen"))
 
 
 class TargetEncoder(Stage, Estimator):
@@ -239,7 +240,8 @@ def bins_needed(frame: DataFrame, least: int = 32) -> int:
 
 
 def _column_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    return {column: exact_median(frame, column) for column in columns}
+    values = frame.unpivot([], list(columns), "column", "value")
+    return {**dict.fromkeys(columns), **dict(exact_medians(values, "value", ["column"]).collect())}
 
 
 def _categorical(code: Column, name: str, n_values: int) -> Column:

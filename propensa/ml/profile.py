@@ -12,6 +12,7 @@ from propensa.functions.numbers import double_array, nan_to_null, percentage
 from propensa.ml.preparation import bin_of, column_maxima
 from propensa.ml.spec import FeatureSpec
 from propensa.operators.categories import FEATURE_CATEGORY, category_rows, number_by_frequency
+from propensa.session import for_sketching
 
 QUANTILE_RANK_ERROR = 0.00001
 
@@ -55,7 +56,8 @@ def quantiles(
         )
 
     return (
-        frame.agg(F.array(*map(summary, columns)).alias("summaries"))
+        for_sketching(frame)
+        .agg(F.array(*map(summary, columns)).alias("summaries"))
         .select(F.inline("summaries"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct"))
         .select("feature", "pct", "n_values", F.get("found", "position").alias("quantile_value"))

@@ -6,7 +6,7 @@ about as many values as rows. Text is compared exactly and kept whole.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,11 +52,21 @@ def feature_sizes(codes: DataFrame) -> dict[str, int]:
     return dict(codes.groupBy("feature").agg(total(row_bytes(codes.drop("feature")))).collect())
 
 
-def join_codes(frame: DataFrame, column: str, codes: DataFrame, size_bytes: int) -> DataFrame:
-    """Add the ``code`` of the column's value, or null if the table has none for it."""
-    own = codes.where(F.col("feature") == column)
-    entries = own.select(F.col("category").alias(column), "code")
-    return join_lookup(frame, Lookup(entries, size_bytes), [column])
+def join_codes(
+    frame: DataFrame, columns: Sequence[str], codes: DataFrame, sizes: Mapping[str, int]
+) -> DataFrame:
+    """Look each column's value up in a stored table with a ``code``; read it with ``code_of``."""
+    joined = frame
+    for column in columns:
+        own = codes.where(F.col("feature") == column)
+        entries = own.select("category", "code").toDF(column, f"_{column}_code")
+        joined = join_lookup(joined, Lookup(entries, sizes.get(column, 0)), [column], like=frame)
+    return joined
+
+
+def code_of(column: str) -> Column:
+    """After ``join_codes``: the code of the column's value, or null if the table has none."""
+    return F.col(f"_{column}_code")
 
 
 def out_of_fold_rates(
@@ -79,9 +89,6 @@ def out_of_fold_rates(
     overall = counts.where(F.col("feature") == columns[0]).agg(rates).first()[0]
     fallback = F.lit(overall).cast("array<double>")[F.col(fold)]
     codes = materialize(counts.groupBy(*FEATURE_CATEGORY).agg(rates))
-    sizes = feature_sizes(codes)
-    for column in columns:
-        coded = join_codes(frame, column, codes, sizes.get(column, 0))
-        frame = coded.withColumn(column, F.coalesce(F.col("code")[F.col(fold)], fallback))
-        frame = frame.drop("code")
-    return frame
+    encoded = {name: F.coalesce(code_of(name)[F.col(fold)], fallback) for name in columns}
+    joined = join_codes(frame, columns, codes, feature_sizes(codes))
+    return joined.withColumns(encoded).select(*frame.columns)

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from propensa.functions.numbers import total
-from propensa.session import shuffle_width
+from propensa.session import for_sketching, shuffle_width
 from propensa.sources.scratch import materialize
 
 # A key is hot from this share of the rows on, so there are at most a thousand hot keys.
 HOT_SHARE = 0.001
 MAX_SALTS = 1024
+
+# A table measured to be this small is broadcast even where Spark's own guessing is switched off.
+ALWAYS_BROADCAST_BYTES = 1024 * 1024
 FIELD_BYTES = 8
 SIZE_UNITS = "bkmgtp"
 
@@ -48,13 +51,18 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "in
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame | Lookup, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame | Lookup,
+    on: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Attach a table with one entry per key to rows among which a key may be hot.
 
     The table is measured first. Within the session's broadcast threshold it is broadcast, and the
     rows are not shuffled at all. Beyond it, the rows of hot keys are spread over many tasks and
-    only those keys' entries are repeated. Null equals null.
+    only those keys' entries are repeated. Finding them takes a pass over the rows, or over ``like``
+    if a cheaper frame has the same keys. Null equals null.
     """
     if isinstance(lookup, DataFrame):
         lookup = Lookup.measure(lookup)
@@ -62,7 +70,7 @@ def join_lookup(
         return join_on(rows, F.broadcast(lookup.entries), on, how)
     if rows.isStreaming:
         return join_on(rows, lookup.entries, on, how)
-    return _salted_join(rows, lookup.entries, on, how)
+    return _salted_join(rows, lookup.entries, on, how, rows if like is None else like)
 
 
 def join_feature_sets(
@@ -86,18 +94,21 @@ def zero_filled(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is off."""
+    """The largest table to broadcast, in bytes, going by the session's threshold."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number = setting.rstrip(SIZE_UNITS)
     unit = setting[len(number) :][:1] or "b"
-    return int(number) * 1024 ** SIZE_UNITS.index(unit)
+    return max(int(number) * 1024 ** SIZE_UNITS.index(unit), ALWAYS_BROADCAST_BYTES)
 
 
-def _salted_join(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    key = F.xxhash64(*(F.col(name).cast(kind) for name, kind in rows.select(*on).dtypes))
-    hot = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    salts = min(shuffle_width(rows.sparkSession), MAX_SALTS)
-    spread = F.when(key.isin(hot), salts).otherwise(1)
+def _salted_join(
+    rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str, like: DataFrame
+) -> DataFrame:
+    parts = ", ".join(f"CAST(`{name}` AS {kind})" for name, kind in rows.select(*on).dtypes)
+    hashes = for_sketching(like.selectExpr(f"xxhash64({parts}) AS key"))
+    hot = hashes.freqItems(["key"], HOT_SHARE).first()[0]
+    is_hot = F.expr(f"xxhash64({parts}) IN ({', '.join(map(str, hot))})" if hot else "false")
+    spread = F.when(is_hot, min(shuffle_width(rows.sparkSession), MAX_SALTS)).otherwise(1)
     # The input partition separates even identical rows, and a retried task salts them alike.
     salted = rows.withColumn("_salt", F.spark_partition_id() % spread)
     repeated = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from propensa.functions.numbers import double_array
 from propensa.operators.joins import join_lookup
-from propensa.session import shuffle_width
+from propensa.session import for_sketching, shuffle_width
 from propensa.sources.scratch import materialize
 
 RANGE = "_range"
@@ -56,7 +56,8 @@ def with_value_ranges(frame: DataFrame, value: str) -> DataFrame:
     n = range_count(frame.sparkSession)
     shares = double_array(step / n for step in range(1, n))
     sketch = F.percentile_approx(F.col(value).cast("double"), shares, 2 * n)
-    cuts = sorted(set(frame.sample(SKETCHED_SHARE, seed=0).agg(sketch).first()[0] or []))
+    sample = for_sketching(frame.sample(SKETCHED_SHARE, seed=0))
+    cuts = sorted(set(sample.agg(sketch).first()[0] or []))
     return with_cuts_passed(frame, RANGE, value, double_array(cuts), len(cuts))
 
 
@@ -110,11 +111,6 @@ def exact_medians(frame: DataFrame, column: str, by: Sequence[str] = ()) -> Data
     return middle.groupBy(*by).agg((F.min("_value") / 2 + F.max("_value") / 2).alias("median"))
 
 
-def exact_median(frame: DataFrame, column: str) -> float | None:
-    """The median of a whole column; None if it has no value."""
-    return exact_medians(frame, column).first()["median"]
-
-
 def number_rows(
     frame: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -87,16 +87,14 @@ def count_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table(spark, data_dir, tables, quality.entity_counts)
 
 
-COUNT_ENTITIES_SQL = """
-SELECT table_name, count(*) AS n_rows, count(DISTINCT cust_id) AS n_customers,
-       count(DISTINCT [cust_id, acct_num]) AS n_accounts,
-       count(DISTINCT concat(cust_id, acct_num)) AS n_concatenated
-FROM (
-    SELECT 'equip_txn' AS table_name, cust_id, acct_num FROM equip_txn
-    UNION ALL SELECT 'cust_account', cust_id, acct_num FROM cust_account
-    UNION ALL SELECT 'score_history', cust_id, acct_num FROM score_history
-) GROUP BY ALL
-"""
+COUNT_ENTITIES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) AS n_rows, count(DISTINCT cust_id) AS n_customers,
+           count(DISTINCT [cust_id, acct_num]) AS n_accounts,
+           count(DISTINCT concat(cust_id, acct_num)) AS n_concatenated
+    FROM {table}"""
+    for table in ("equip_txn", "cust_account", "score_history")
+)
 
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -38,6 +38,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def for_sketching(frame: DataFrame) -> DataFrame:
+    """Read a frame in about one task per core.
+
+    Each task builds a sketch and a single task merges them all, so their number should follow the
+    cluster's size rather than the data's.
+    """
+    return frame.coalesce(shuffle_width(frame.sparkSession))
+
+
 def task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
     """Tasks for ``n_rows``: one per core, unless that makes them too small or too large."""
     worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // min_rows)

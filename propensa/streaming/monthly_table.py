@@ -28,11 +28,15 @@ class MonthlyTable:
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all months or of those named."""
-        newest = {}
-        for batch in sorted(map(int, files.complete_partitions(self.spark, self.folder, "batch"))):
-            for month in files.partition_values(self.spark, self._batch(batch), MONTH):
-                if months is None or month in months:
-                    newest[month] = f"{self._batch(batch)}/{MONTH}={month}"
+        newest: dict[str, str] = {}
+        batches = map(int, files.partition_values(self.spark, self.folder, "batch"))
+        for folder in map(self._batch, sorted(batches, reverse=True)):
+            if months is not None and len(newest) == len(months):
+                break
+            if files.is_complete(self.spark, folder):
+                for month in files.partition_values(self.spark, folder, MONTH):
+                    if months is None or month in months:
+                        newest.setdefault(month, f"{folder}/{MONTH}={month}")
         if not newest:
             return self.spark.createDataFrame([], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder)

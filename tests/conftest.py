@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 
+from propensa.operators import joins
 from propensa.session import build_session
 from tests.odd_tables import write_odd_tables
 
@@ -54,8 +55,9 @@ def database(spark, tmp_path):
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def no_broadcast(spark, monkeypatch):
     """Make every table count as too large to broadcast, as it would be on a cluster."""
+    monkeypatch.setattr(joins, "ALWAYS_BROADCAST_BYTES", -1)
     spark.conf.set(BROADCAST_THRESHOLD, "-1")
     yield
     spark.conf.unset(BROADCAST_THRESHOLD)

@@ -11,7 +11,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import functions as F
 
 from propensa.operators.bands import quantile_buckets, score_bands, with_deciles
-from propensa.operators.ranking import RANGE, exact_median, number_rows, with_value_ranges
+from propensa.operators.ranking import RANGE, exact_medians, number_rows, with_value_ranges
 from tests.builders import NAN, frame
 from tests.compare import rows
 
@@ -20,6 +20,10 @@ def values(spark, numbers):
     return frame(spark, [(n,) for n in numbers], "p double")
 
 
+def exact_median(table, column):
+    return exact_medians(table, column).first()["median"]
+
+
 def brute_force_band(scores, score, k):
     ascending = sorted(scores)
     cuts = {ascending[math.ceil((i / k) * len(scores)) - 1] for i in range(1, k)}
