@@ -36,15 +36,17 @@ def with_cuts_passed(
 ) -> DataFrame:
     """Add ``name``: how many of the ascending ``cuts`` are at or below ``value``.
 
-    This is a binary search written out step by step. Unlike ``filter`` over the array, it stays
-    inside generated code.
+    This is a binary search written out step by step. It stays inside generated code, and is
+    therefore many times faster than any higher-order function over the array.
     """
     frame = frame.withColumn(name, F.lit(0))
     for bit in reversed(range(max_cuts.bit_length())):
         further = F.col(name) + (1 << bit)
         passed = F.get(cuts, further - 1) <= F.col(value)
         frame = frame.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
-    return frame
+    # Pushing a filter on the result through these steps would triple it at each. Spark pushes
+    # nothing through the column of a generator, and this one leaves the rows as they are.
+    return frame.withColumn(name, F.explode(F.array(name)))
 
 
 def with_value_ranges(frame: DataFrame, value: str) -> DataFrame:

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.fallback": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
