@@ -5,11 +5,9 @@ import uuid
 
 import pytest
 
-from propensa.operators import joins
 from propensa.session import build_session
 from tests.odd_tables import write_odd_tables
-
-BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+from tests.running import nothing_broadcast
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +46,11 @@ def odd_dir(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     name = f"test_{uuid.uuid4().hex}"
@@ -56,9 +59,6 @@ def database(spark, tmp_path):
 
 
 @pytest.fixture
-def no_broadcast(spark, monkeypatch):
-    """Make every table count as too large to broadcast, as it would be on a cluster."""
-    monkeypatch.setattr(joins, "ALWAYS_BROADCAST_BYTES", -1)
-    spark.conf.set(BROADCAST_THRESHOLD, "-1")
-    yield
-    spark.conf.unset(BROADCAST_THRESHOLD)
+def no_broadcast(spark):
+    with nothing_broadcast(spark):
+        yield

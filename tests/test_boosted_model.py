@@ -24,12 +24,31 @@ from propensa.sources.catalog import read_table
 from propensa.sources.warehouse import USUAL_NAMES, read_named
 from tests.builders import APRIL, JUNE, MAY, account, upgrade, warehouse
 from tests.compare import as_pandas, assert_same_rows, auc, best_single_auc, rows, sql_as_pandas
+from tests.running import in_background
 
 KEYS = list(SPEC.keys)
 SINGLE_FEATURES = [*SPEC.numeric, *(f"{name}_bkt" for name in SPEC.binned)]
 FEW_TREES = Boosting(n_trees=3)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    """Gives the result of a query that trains its own models."""
+    slow = [
+        queries.model_bundle_roundtrip,
+        queries.batch_scoring_job,
+        stream_account_scoring,
+        queries.gbt_round_curve,
+        queries.gbt_cross_validation,
+        queries.gbt_evaluation_job,
+        queries.model_family_comparison,
+        queries.rolling_backtest,
+        queries.monthly_cycle_job,
+    ]
+    with in_background(lambda query: query(spark, data_dir), slow) as started:
+        yield lambda query: started[query].result()
+
+
 @pytest.fixture(scope="module")
 def model_path(tmp_path_factory):
     return str(tmp_path_factory.mktemp("boosted"))
@@ -89,16 +108,23 @@ def test_evaluation_holds_up_on_held_out_accounts(spark, data_dir, model_path, h
     assert reports["training shape"] == [{"rows": training.count(), "columns": 10}]
 
 
-def test_a_reloaded_model_scores_exactly_like_the_fitted_one(spark, data_dir, held_out):
-    result = as_pandas(queries.model_bundle_roundtrip(spark, data_dir))
+def test_evaluating_from_scratch_finds_the_same_model(result_of, held_out):
+    result = as_pandas(result_of(queries.gbt_evaluation_job))
+    joined = result.merge(held_out, on=[*KEYS, "acc_flag"], validate="1:1")
+    assert len(joined) == len(held_out) and set(result.decile) == set(range(10))
+    np.testing.assert_allclose(joined.probability_x, joined.probability_y)
+
+
+def test_a_reloaded_model_scores_exactly_like_the_fitted_one(result_of, held_out):
+    result = as_pandas(result_of(queries.model_bundle_roundtrip))
     assert (result.probability_fitted == result.probability_loaded).all()
     joined = result.merge(held_out, on=[*KEYS, *SPEC.numeric], validate="1:1")
     assert len(joined) == len(held_out)
     np.testing.assert_allclose(joined.probability_loaded, joined.probability)
 
 
-def test_published_scores_have_twelve_columns_and_exact_bands(spark, data_dir, this_month):
-    table = queries.batch_scoring_job(spark, data_dir)
+def test_published_scores_have_twelve_columns_and_exact_bands(result_of, this_month):
+    table = result_of(queries.batch_scoring_job)
     assert table.schema.simpleString() == schemas.SCORES.simpleString()
     assert_same_rows(rows(table.select(*KEYS, "orig_score_value")), this_month)
     result = as_pandas(table)
@@ -110,13 +136,13 @@ def test_published_scores_have_twelve_columns_and_exact_bands(spark, data_dir, t
     assert (result.score_value == (result.orig_score_value > 0.5)).all()
 
 
-def test_streamed_scores_equal_batch_scores(spark, data_dir, this_month):
-    streamed = stream_account_scoring(spark, data_dir)
+def test_streamed_scores_equal_batch_scores(result_of, this_month):
+    streamed = result_of(stream_account_scoring)
     assert_same_rows(rows(streamed.select(*KEYS, "orig_score_value")), this_month)
 
 
-def test_the_loss_curve_falls_and_ends_at_the_full_models_loss(spark, data_dir, held_out):
-    curve = as_pandas(queries.gbt_round_curve(spark, data_dir)).set_index("n_rounds").sort_index()
+def test_the_loss_curve_falls_and_ends_at_the_full_models_loss(result_of, held_out):
+    curve = as_pandas(result_of(queries.gbt_round_curve)).set_index("n_rounds").sort_index()
     given_to_truth = np.where(held_out.acc_flag, held_out.probability, 1 - held_out.probability)
     assert list(curve.index) == list(range(1, 51)) and set(curve.n_test) == {len(held_out)}
     assert curve.test_loss[50] == pytest.approx(-np.log(given_to_truth).mean())
@@ -124,8 +150,8 @@ def test_the_loss_curve_falls_and_ends_at_the_full_models_loss(spark, data_dir,
     assert list(curve.index[curve.is_best]) == [curve.test_loss.idxmin()]
 
 
-def test_cross_validated_scores_are_good_but_below_those_seen_in_training(spark, data_dir, trained):
-    result = as_pandas(queries.gbt_cross_validation(spark, data_dir))
+def test_cross_validated_scores_are_good_but_below_those_in_training(result_of, data_dir, trained):
+    result = as_pandas(result_of(queries.gbt_cross_validation))
     prepared, seen = sql_as_pandas(data_dir, PREPARE_BINNED_SQL), as_pandas(trained.data)
     assert len(result.merge(prepared, on=KEYS, validate="1:1")) == len(prepared)
     assert all(np.ptp(part.value_counts()) <= 1 for _, part in result.groupby("acc_flag").fold)
@@ -142,16 +168,16 @@ def test_cross_validation_finds_nothing_in_random_labels(spark, data_dir):
     assert [line["fold"] for line in validated.reports["fold auc"]] == [0, 1, 2]
 
 
-def test_both_model_families_hold_up_on_held_out_accounts(spark, data_dir, held_out):
-    result = as_pandas(queries.model_family_comparison(spark, data_dir))
+def test_both_model_families_hold_up_on_held_out_accounts(result_of, held_out):
+    result = as_pandas(result_of(queries.model_family_comparison))
     assert len(result) == len(held_out)
     floor = best_single_auc(held_out, "acc_flag", SINGLE_FEATURES) - 0.02
     assert auc(result.acc_flag, result.gbt_probability) >= floor
     assert auc(result.acc_flag, result.forest_probability) >= floor
 
 
-def test_the_backtest_scores_every_cohort_better_than_chance(spark, data_dir):
-    result = as_pandas(queries.rolling_backtest(spark, data_dir))
+def test_the_backtest_scores_every_cohort_better_than_chance(result_of, data_dir):
+    result = as_pandas(result_of(queries.rolling_backtest))
     sets = sql_as_pandas(data_dir, TRAINING_DATASET_BACKFILL_SQL)
     sets = sets[sets.run_date.between(date(2020, 12, 1), MAY)].fillna({"acc_flag": 0})
     joined = result.merge(sets, on=["run_date", *KEYS, "acc_flag"], validate="1:1")
@@ -182,8 +208,8 @@ def test_odd_rows_give_the_same_model_in_any_order_and_null_scores_like_unseen(s
     assert scores(training, None) == scores(training.sort(F.rand(1)).repartition(4), "never seen")
 
 
-def test_the_monthly_cycle_validates_every_account_it_scored(spark, data_dir):
-    result = as_pandas(queries.monthly_cycle_job(spark, data_dir))
+def test_the_monthly_cycle_validates_every_account_it_scored(result_of, data_dir):
+    result = as_pandas(result_of(queries.monthly_cycle_job))
     population = sql_as_pandas(data_dir, SCORING_FEATURES_SQL)
     joined = result.merge(population, on=[*KEYS, "sor_id", "score_model_id"], validate="1:1")
     assert len(joined) == len(population) == len(result)

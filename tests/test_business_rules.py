@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from decimal import Decimal
+
+from pyspark.sql import functions as F
 
 from propensa.plans import cohorts, features, outcomes, quality
 from propensa.queries import sql_parts
@@ -114,9 +117,16 @@ def test_validation_takes_one_model_and_the_month_before_the_run_date(spark):
     assert rows(table.select("validation_dt", "insert_dt").distinct()) == [(april, now)]
 
 
-def test_estimated_target_sizes_are_close_to_the_true_ones(spark, data_dir):
+def test_features_also_take_text_keys_and_round_inexact_money_to_cents(spark):
+    tables = warehouse(spark, [item(1, "2021-01-05", 0.1), item(1, "2021-01-06", 0.2)])
+    loose = {"cust_id": F.lit("c-1"), "item_price_amt": F.col("item_price_amt").cast("double")}
+    totals = features.channel_totals(tables.transactions.withColumns(loose), MAY)
+    assert rows(totals) == [("c-1", 1, "N", 2, Decimal("0.30"), 2)]
+
+
+def test_estimated_target_sizes_are_close_to_the_true_ones(spark, any_dir):
     _, exact = run_sql(
-        data_dir,
+        any_dir,
         f"""
         SELECT rpt_mth, eqp_class_desc, sls_dist_chnl_type_cd, count(*),
                count(DISTINCT [cust_id, acct_num])
@@ -125,7 +135,7 @@ def test_estimated_target_sizes_are_close_to_the_true_ones(spark, data_dir):
         GROUP BY ALL
         """,
     )
-    for found, true in zip(rows(target_counts_approx(spark, data_dir)), sorted(exact), strict=True):
+    for found, true in zip(rows(target_counts_approx(spark, any_dir)), sorted(exact), strict=True):
         assert found[:4] == true[:4] and abs(found[4] - true[4]) <= 0.03 * true[4]
 
 

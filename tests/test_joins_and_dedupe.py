@@ -7,7 +7,7 @@ from propensa.operators.dedupe import DuplicateKeyError, one_per_key, require_un
 from propensa.operators.joins import Lookup, broadcast_limit, join_feature_sets, join_lookup
 from tests.builders import frame
 from tests.compare import physical_plan, rows
-from tests.conftest import BROADCAST_THRESHOLD
+from tests.running import BROADCAST_THRESHOLD, setting
 
 
 @pytest.fixture
@@ -37,15 +37,13 @@ def test_a_small_lookup_is_broadcast_and_the_rows_stay_in_place(skewed, lookup):
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_large_lookup_spreads_the_hot_key_over_tasks(spark, skewed, lookup):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    spark.conf.set("spark.sql.shuffle.partitions", "32")
-    try:
+    with (
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.shuffle.partitions", "32"),
+    ):
         joined = join_lookup(skewed, lookup, ["key"])
         tasks = joined.groupBy(F.spark_partition_id())
         per_task = tasks.agg(F.count("*"), F.max("value")).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert "Broadcast" not in physical_plan(joined)
     assert max(n for _, n, _ in per_task) < 60_000 / 8
     assert (joined.count(), wrong_values(joined)) == (60_000, 0)

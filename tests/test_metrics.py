@@ -59,12 +59,10 @@ def test_lift_compares_counts_of_buyers_not_rates(spark):
     assert rows(lift) == [(0, 1, 1, 0.5, 10), (1, 3, 9, 1.5, 10)]
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-def test_lift_table_has_nearly_exact_cuts_and_exact_counts(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    result = as_pandas(lift_table(spark, folder))
-    holdout = sql_as_pandas(folder, f"SELECT * FROM {sql_parts.HOLDOUT}")
-    all_rows = sql_as_pandas(folder, "SELECT score_model_id FROM holdout_scores").score_model_id
+def test_lift_table_has_nearly_exact_cuts_and_exact_counts(spark, any_dir):
+    result = as_pandas(lift_table(spark, any_dir))
+    holdout = sql_as_pandas(any_dir, f"SELECT * FROM {sql_parts.HOLDOUT}")
+    all_rows = sql_as_pandas(any_dir, "SELECT score_model_id FROM holdout_scores").score_model_id
     assert set(result.score_model_id) == set(holdout.score_model_id)
 
     for model, scores in holdout.groupby("score_model_id"):

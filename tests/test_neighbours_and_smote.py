@@ -86,15 +86,13 @@ def test_the_promised_recall_holds_whether_or_not_the_search_stops_early(
     assert (recall < 1) == stops_early
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize(
     ("query", "recall"),
     [(queries.minority_neighbours, 1), (queries.minority_neighbours_approx, 0.9)],
 )
-def test_neighbours_of_minority_visits(spark, request, tables, query, recall):
-    folder = request.getfixturevalue(tables)
-    minority = encoded_visits(folder).query("flag == 1").drop(columns="flag").sort_index()
-    found = as_pandas(query(spark, folder)).sort_values(["visit_id", "neighbour_rank"])
+def test_neighbours_of_minority_visits(spark, any_dir, query, recall):
+    minority = encoded_visits(any_dir).query("flag == 1").drop(columns="flag").sort_index()
+    found = as_pandas(query(spark, any_dir)).sort_values(["visit_id", "neighbour_rank"])
     assert list(found.visit_id) == list(minority.index.repeat(5))
     assert not found.duplicated(["visit_id", "neighbour_id"]).any()
 
@@ -106,16 +104,16 @@ def test_neighbours_of_minority_visits(spark, request, tables, query, recall):
     assert (ranked <= np.sort(distances)[:, 4:5] + 1e-12).mean() >= recall
 
 
-def test_smote_balances_visits_with_rows_between_near_neighbours(spark, data_dir):
-    visits = encoded_visits(data_dir)
-    result = as_pandas(queries.smote_rebalance(spark, data_dir))
+def test_smote_balances_visits_with_rows_between_near_neighbours(spark, any_dir):
+    visits = encoded_visits(any_dir)
+    result = as_pandas(queries.smote_rebalance(spark, any_dir))
     originals, new = result[result.copy_no == 0], result[result.copy_no > 0]
     assert result.flag.mean() == 0.5 and set(new.flag) == {1}
     assert sorted(originals.visit_id) == sorted(visits.index)
     assert originals.neighbour_id.isna().all() and originals.gap.isna().all()
     assert all(sorted(n) == list(range(1, len(n) + 1)) for _, n in new.groupby("visit_id").copy_no)
     assert new.gap.between(0, 1, inclusive="left").all()
-    assert new.gap.mean() == pytest.approx(0.5, abs=0.02)
+    assert new.gap.mean() == pytest.approx(0.5, abs=1 / np.sqrt(len(new)))
 
     minority = visits.query("flag == 1").drop(columns="flag")
     base, other = (minority.index.get_indexer(ids) for ids in (new.visit_id, new.neighbour_id))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml import PipelineModel
@@ -16,8 +17,9 @@ from propensa.ml.preparation import (
     bins_needed,
 )
 from propensa.ml.spec import FeatureSpec
+from propensa.queries.account_extracts import recency_quantiles_approx
 from tests.builders import NAN, frame
-from tests.compare import rows
+from tests.compare import rows, sql_as_pandas
 
 SPEC = FeatureSpec(["id"], "y", ["kind"], {"n": [0, 1]}, ["days"])
 SCHEMA = "ID long, Y int, Kind string, N long, Days double"
@@ -51,6 +53,17 @@ def test_an_unseen_value_is_encoded_as_the_overall_rate(spark):
     assert rows(encoded) == [(0.0, 0), (0.5, 0), (0.6, 1), (1.0, 0)]
 
 
+def test_sketched_quantiles_are_values_that_stand_at_the_right_rank(spark, any_dir):
+    extract = sql_as_pandas(any_dir, "SELECT * FROM model_train")
+    found = rows(recency_quantiles_approx(spark, any_dir))
+    assert len(found) == 18
+    for feature, pct, n_values, quantile in found:
+        values = np.sort(extract[feature].dropna())
+        first, last = values.searchsorted(quantile) + 1, values.searchsorted(quantile, "right")
+        assert n_values == len(values) and first <= last
+        assert first - 1 <= n_values * pct / 100 <= last + (pct < 100)
+
+
 def test_a_column_without_any_value_is_named(spark):
     with pytest.raises(ValueError, match="no value to learn a fill from in: days"):
         binned_preparation(SPEC).fit(frame(spark, [(1, 1, "a", 0, NAN)], SCHEMA))

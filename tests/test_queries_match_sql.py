@@ -10,7 +10,8 @@ import re
 import pytest
 
 from propensa import queries
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import assert_same_rows, physical_plan, rows, run_sql
+from tests.running import in_background, nothing_broadcast
 
 
 def stated_queries():
@@ -22,17 +23,37 @@ def stated_queries():
                 yield pytest.param(query, statement, id=name)
 
 
-every_stated_query = pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-
-
-@every_stated_query
-def test_on_sample_tables(spark, data_dir, query, statement):
-    result = query(spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    assert_matches_sql(result, data_dir, statement)
-
-
-@every_stated_query
-@pytest.mark.usefixtures("no_broadcast")
-def test_on_odd_rows_with_nothing_broadcast(spark, odd_dir, query, statement):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
+@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
+class MatchesSql:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, tables):
+        def run(query):
+            result = query(spark, tables)
+            return result, rows(result)
+
+        selected = [item for item in request.session.items if item.cls is request.cls]
+        with in_background(run, [item.callspec.params["query"] for item in selected]) as started:
+            yield started
+
+    def test_query(self, results, tables, query, statement):
+        result, found = results[query].result()
+        columns, expected = run_sql(tables, statement)
+        assert result.dtypes == columns
+        assert_same_rows(found, expected)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+
+
+class TestOnSampleTables(MatchesSql):
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def tables(data_dir):
+        return data_dir
+
+
+class TestOnOddRowsWithNothingBroadcast(MatchesSql):
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def tables(spark, odd_dir):
+        with nothing_broadcast(spark):
+            yield odd_dir

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from propensa.operators.sampling import oversample, with_copies, with_folds, with_split
 from propensa.queries import sampling as queries
+from propensa.queries.steps import combining
 from tests.compare import as_pandas, physical_plan, rows, sql_as_pandas
 
 
@@ -46,6 +47,26 @@ def test_the_rebalanced_set_repeats_each_row_as_drawn(spark):
     assert rows(oversample(table, ["id"], "y").groupBy("id", "y").count()) == rows(drawn)
 
 
+def test_the_rebalanced_extract_keeps_all_columns_and_the_drawn_copies(spark, odd_dir):
+    drawn = queries.oversample_positives(spark, odd_dir).where("copies > 0").drop("acc_flag")
+    rebalanced = combining.oversample(spark, odd_dir)
+    assert len(rebalanced.columns) == 10
+    assert rows(rebalanced.groupBy("cust_id", "acct_num").count()) == rows(drawn)
+
+
+def test_a_bootstrap_sample_has_about_all_rows_but_two_thirds_of_the_accounts(spark, data_dir):
+    sample = as_pandas(combining.sample_with_replacement(spark, data_dir))
+    n = len(sql_as_pandas(data_dir, "SELECT cust_id FROM model_test"))
+    assert abs(len(sample) - n) <= 4 * math.sqrt(n)
+    accounts = len(sample.drop_duplicates(["cust_id", "acct_num"]))
+    assert accounts / n == pytest.approx(1 - 1 / math.e, abs=0.05)
+
+
+def test_plain_folds_differ_in_size_by_one_at_most(spark, odd_dir):
+    sizes = as_pandas(combining.assign_folds(spark, odd_dir)).fold.value_counts()
+    assert len(sizes) == 5 and sizes.max() - sizes.min() <= 1
+
+
 def test_oversampling_without_positives_is_an_error(spark):
     with pytest.raises(ValueError, match="no row has y = 1"):
         with_copies(labelled(spark, 5, 0), ["id"], "y")
