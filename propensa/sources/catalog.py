@@ -134,7 +134,7 @@ def get_property(spark: SparkSession, table: Table, name: str) -> str | None:
 
 def _writer(frame: DataFrame, storage: Storage, partition_by: str | None) -> DataFrameWriter:
     partitions = [partition_by] if partition_by else []
-    if storage.compact or partitions:
+    if storage.compact:
         frame = compacted(frame, partitions)
     writer = frame.write.mode("overwrite").partitionBy(*partitions)
     return writer.format(storage.format).options(**storage.options)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from propensa.sources.conform import conform
@@ -13,6 +14,9 @@ from propensa.sources.conform import conform
 # Spark's writers leave this file in a folder once everything in it has been committed.
 SUCCESS = "_SUCCESS"
 
+# Adaptive execution merges these where a partition is small, and splits them where it is large.
+WRITERS_PER_PARTITION = 16
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder, checked against ``schema`` if one is declared."""
@@ -21,8 +25,14 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def compacted(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Have Spark merge small partitions and split large ones, so files come out evenly sized."""
-    return frame.hint("rebalance", *partition_by)
+    """Have Spark merge small partitions and split large ones, so files come out evenly sized.
+
+    Rows of one ``partition_by`` value are brought together, but never all in a single task.
+    """
+    if not partition_by:
+        return frame.hint("rebalance")
+    spread = frame.withColumn("_writer", F.pmod(F.xxhash64(*frame.columns), WRITERS_PER_PARTITION))
+    return spread.hint("rebalance", *partition_by, "_writer").drop("_writer")
 
 
 def write_parquet(frame: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
