@@ -72,9 +72,7 @@ def read_table(spark: SparkSession, table: Table, schema: StructType | None = No
     return frame if schema is None else conform(frame, schema, str(table))
 
 
-def replace_table(
-    frame: DataFrame, table: Table, storage: Storage = PARQUET, partition_by: str | None = None
-) -> DataFrame:
+def replace_table(frame: DataFrame, table: Table, storage: Storage = PARQUET) -> DataFrame:
     """Create the table or replace it, and return its contents.
 
     The table is absent from the catalog until its files are complete, so it is never seen half
@@ -82,10 +80,8 @@ def replace_table(
     write where a stopped run left files behind.
     """
     spark = frame.sparkSession
-    home = spark.catalog.getDatabase(table.database).locationUri
-    writer = _writer(frame, storage, partition_by)
-    writer.option("path", f"{home}/{table.name.lower()}").saveAsTable(str(table))
-    return spark.table(str(table)).select(*frame.columns)
+    _writer(frame, storage).option("path", _usual_folder(spark, table)).saveAsTable(str(table))
+    return spark.table(str(table))
 
 
 def replace_partitions(
@@ -112,7 +108,7 @@ def replace_partitions(
     writer = _writer(rows, storage, partition_by)
     writer.option("partitionOverwriteMode", "dynamic").save(details["location"])
     for value in emptied:
-        nothing = _writer(rows.drop(partition_by).limit(0), storage, None)
+        nothing = _writer(rows.drop(partition_by).limit(0), storage)
         nothing.save(f"{details['location']}/{partition_by}={value}")
     spark.catalog.recoverPartitions(str(table))
     return spark.table(str(table)).select(*frame.columns)
@@ -132,8 +128,11 @@ def get_property(spark: SparkSession, table: Table, name: str) -> str | None:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(name)
 
 
-def _writer(frame: DataFrame, storage: Storage, partition_by: str | None) -> DataFrameWriter:
-    partitions = [partition_by] if partition_by else []
+def _usual_folder(spark: SparkSession, table: Table) -> str:
+    return f"{spark.catalog.getDatabase(table.database).locationUri}/{table.name.lower()}"
+
+
+def _writer(frame: DataFrame, storage: Storage, *partitions: str) -> DataFrameWriter:
     if storage.compact:
         frame = compacted(frame, partitions)
     writer = frame.write.mode("overwrite").partitionBy(*partitions)
@@ -145,12 +144,11 @@ def _create_partitioned(
 ) -> None:
     """Declare the table without touching its folder, so months already stored there survive."""
     spark = frame.sparkSession
-    home = spark.catalog.getDatabase(table.database).locationUri
     columns = ", ".join(f"`{name}` {kind}" for name, kind in frame.dtypes)
     options = ", ".join(f"'{name}' = '{value}'" for name, value in storage.options.items())
     spark.sql(
         f"CREATE TABLE {table} ({columns}) USING {storage.format} "
         f"{f'OPTIONS ({options})' if options else ''} "
         f"PARTITIONED BY (`{partition_by}`) LOCATION :location",
-        {"location": f"{home}/{table.name.lower()}"},
+        {"location": _usual_folder(spark, table)},
     )
