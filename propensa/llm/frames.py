@@ -43,6 +43,11 @@ def row_key(id_col: str, *content: Column) -> Column:
     return F.struct(named(id_col).alias("id"), F.xxhash64(*content).alias("content"))
 
 
+def place(key: Column, *within: Column) -> Column:
+    """Where something stands in the corpus. Places sort by id, with null ids last."""
+    return F.struct(key["id"].isNull().alias("unnamed"), key.alias("key"), *within)
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into a table in the shared folder, and read it from there.
 
@@ -99,6 +104,14 @@ def without_rows(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame
     return docs.withColumn(key_name, key).join(keys, key_name, "left_anti").drop(key_name)
 
 
+def one_row_each(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """One document for each ``key`` in ``wanted``. Repeats are thinned before the one shuffle."""
+    key_name = _unused_name()
+    once = docs.withColumn(key_name, key).dropDuplicates([key_name])
+    keys = wanted.select(F.col("key").alias(key_name))
+    return once.join(keys, key_name, "left_semi").drop(key_name)
+
+
 def without_positions(parts: Column, positions: Column) -> Column:
     """An array without the elements at the given positions, counted from 0, in linear time."""
 

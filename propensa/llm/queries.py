@@ -5,13 +5,23 @@ Where SQL can state a result, the statement stands beside the query, in DuckDB's
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.llm.boilerplate import remove_boilerplate
 from propensa.llm.decontamination import find_contamination
+from propensa.llm.html_text import extract_text
+from propensa.llm.licenses import scan_licenses
+from propensa.llm.near_duplicates import find_near_duplicates, near_copies
 from propensa.llm.quality_rules import judge_quality
+from propensa.llm.repeated_passages import remove_repeated_passages
 from propensa.llm.secret_ledger import BASE_RULES, scan_secrets
+from propensa.llm.sentence_pieces import encode_pieces
+from propensa.llm.token_store import read_token_store, write_token_store
 from propensa.sources.files import read_parquet
 from propensa.sources.scratch import scratch_folder
 
@@ -21,6 +31,36 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return read_parquet(spark, f"{data_dir}/{table}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a token store, and check each one's ids by reading them back."""
+    folder = scratch_folder(spark, "tokens")
+    vocabulary = tokenizer_file("byte_bpe_50k.json")
+    write_token_store(read_corpus(spark, data_dir), folder, vocabulary, end_id=0)
+
+    @F.arrow_udf("bigint")
+    def crc32(lists: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4").tobytes() for ids in lists)
+        return pa.array(map(zlib.crc32, packed), pa.int64())
+
+    checksum = crc32("token_ids").alias("ids_crc32")
+    return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", checksum)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document states, with the evidence for each."""
+    return scan_licenses(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        F.array_join(F.sort_array(F.array_distinct("licenses.license")), ",").alias("license_ids"),
+        F.size("licenses").cast("long").alias("n_findings"),
+        F.col("licenses").alias("findings"),
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the boilerplate lines of its source."""
     cleaned = remove_boilerplate(read_corpus(spark, data_dir), count_col="n_lines_removed")
@@ -56,6 +96,18 @@ def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
 
 
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids, and of the text decoded from them."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return encode_pieces(read_corpus(spark, data_dir), model, decode=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document, found by the first run on a new ledger."""
     found = scan_secrets(read_corpus(spark, data_dir), scratch_folder(spark, "ledger"))
@@ -76,6 +128,12 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long passages that an earlier one already has."""
+    cleaned = remove_repeated_passages(read_corpus(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words_removed", "n_paragraphs_removed", "text")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document are quoted from the benchmark, and from which items."""
     found = find_contamination(
@@ -119,3 +177,14 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit,
     count(word) > 0 AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 """
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and the visible text of every web page."""
+    pages = extract_text(read_corpus(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "title", "text")
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, going by its pairs of neighbouring words."""
+    return find_near_duplicates(read_corpus(spark, data_dir), near_copies(shingle_words=2))
