@@ -5,13 +5,12 @@ from __future__ import annotations
 import io
 import math
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from propensa.sources.schemas import BY_TABLE
-
 SPARK_TYPES = {
     "integer": "int",
     "varchar": "string",
@@ -23,8 +22,8 @@ SPARK_TYPES = {
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, under Spark's type names, and the rows of a statement over the tables."""
     with duckdb.connect() as connection:
-        for name in BY_TABLE:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(statement)
         kinds = [str(kind).lower() for kind in result.types]
         columns = list(zip(result.columns, (SPARK_TYPES.get(kind, kind) for kind in kinds)))
