@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from propensa.llm.frames import row_key, stored, text_of, without_rows
 from propensa.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 
-WORD = r"[^\x20\x09-\x0D]+"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -26,7 +25,8 @@ STOP_WORDS = """
 
 _PLAIN_WORD = r"""["'(«“„¿¡]?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+["')»”]?[.,;:!?]?["')»”]?(?!\S)"""
 
-# Each signal is the number of matches of its pattern.
+# Each signal is the number of matches of its pattern in the text's shape: the text with every run
+# of lower-case letters cut to one, which leaves a third of the characters to search.
 _COUNTED = {
     "n_symbols": r"[#*$%&|<>]",
     "n_non_letters": r"[^\p{L}\p{M}\s]",
@@ -140,8 +140,9 @@ def _signals(texts: DataFrame) -> DataFrame:
     """Count everything within the row, so the texts are read once and never shuffled."""
     split = texts.withColumns(
         {
-            "words": F.regexp_extract_all("text", F.lit(WORD), 0),
-            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+            "words": _words(F.col("text")),
+            "shape": F.regexp_replace("text", r"\p{Ll}+", "a"),
+            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")),
         }
     ).withColumn("phrases", _sorted_phrases(F.col("words")))
     counts = {
@@ -152,11 +153,18 @@ def _signals(texts: DataFrame) -> DataFrame:
         "n_repeat_words": _words_in_repeats(F.col("phrases")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        **{name: F.regexp_count("text", F.lit(pattern)) for name, pattern in _COUNTED.items()},
+        **{name: F.regexp_count("shape", F.lit(pattern)) for name, pattern in _COUNTED.items()},
     }
     return split.select("key", *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
+def _words(text: Column) -> Column:
+    """The runs between ASCII white space. Splitting on one character needs no pattern matching."""
+    for blank in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def _sorted_phrases(words: Column) -> Column:
     """Every three-word window as "first second third position". Sorting brings twins together."""
     n_windows = F.greatest(F.size(words) - 2, F.lit(0))
