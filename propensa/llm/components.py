@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from propensa.llm.batches import Batches
 from propensa.llm.frames import Store
 
-# A task merges this many Arrow batches of edges at a time: a million edges by default.
-BATCHES_AT_ONCE = 100
+# About how many edges one task holds in memory.
+TASK_EDGES = 1_000_000
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
@@ -22,20 +22,22 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 
     A root is the least number of its component and has no row itself. Each round moves every edge
     up to the least neighbours of its ends, which halves all paths (Liu and Tarjan 2019). Edges
-    never multiply, and the edges of one node are never gathered in one task.
+    never multiply, and however many one node has, no task gets more than its share.
     """
-    edges = store(_merged_within_tasks(links))
-    while not _are_stars(edges):
+    while True:
+        links = store(links)
+        n_tasks = max(1, math.ceil(links.count() / TASK_EDGES))
+        edges = store(_merged_within_tasks(links, n_tasks))
+        if n_tasks == 1 or _are_stars(edges):
+            return edges
         parents = store(edges.groupBy("node").agg(F.min("root").alias("parent")))
         above = parents.select(F.col("node").alias("root"), F.col("parent").alias("above"))
         joined = edges.join(parents, "node").join(above, "root", "left")
         to_parent = F.col("root") == F.col("parent")
-        moved = joined.select(
+        links = joined.select(
             F.when(to_parent, F.col("node")).otherwise(F.col("parent")).alias("a"),
             F.coalesce("above", "root").alias("b"),
         )
-        edges = store(_merged_within_tasks(moved))
-    return edges
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -45,23 +47,23 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("points") == 1) & (F.col("edges") > 1)).count() == 0
 
 
-def _merged_within_tasks(links: DataFrame) -> DataFrame:
-    """Let each task replace its share of the edges by stars, which saves most of the rounds."""
+def _merged_within_tasks(links: DataFrame, n_tasks: int) -> DataFrame:
+    """Let each task replace an even share of the edges by stars, which saves most of the rounds."""
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    return edges.hint("rebalance", "root").mapInArrow(_stars, "node bigint, root bigint")
+    return edges.repartition(n_tasks).mapInArrow(_stars, "node bigint, root bigint")
 
 
 def _stars(batches: Batches) -> Iterator[pa.RecordBatch]:
-    batches = iter(batches)
-    while some := list(islice(batches, BATCHES_AT_ONCE)):
-        edges = pa.Table.from_batches(some)
-        nodes, ends = np.unique(np.r_[edges["node"], edges["root"]], return_inverse=True)
-        left, right = np.split(ends, 2)
-        roots = np.arange(len(nodes))
-        while (roots[left] != roots[right]).any():
-            one, other = roots[left], roots[right]
-            np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-        below = nodes != nodes[roots]
-        yield pa.record_batch({"node": nodes[below], "root": nodes[roots][below]})
+    if not (share := list(batches)):
+        return
+    edges = pa.Table.from_batches(share)
+    nodes, ends = np.unique(np.r_[edges["node"], edges["root"]], return_inverse=True)
+    left, right = np.split(ends, 2)
+    roots = np.arange(len(nodes))
+    while (roots[left] != roots[right]).any():
+        one, other = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    below = nodes != nodes[roots]
+    yield pa.record_batch({"node": nodes[below], "root": nodes[roots][below]})

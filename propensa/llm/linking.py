@@ -5,12 +5,12 @@ are never all listed, because it may hold a third of the corpus:
 
 1. Copies become one item.
 2. Every item is compared with its bucket's leader. That connects most of a family of near copies.
-3. What is left are strays: items outside their bucket's largest group. Those with too many
-   shingles that nobody else has cannot link, and are set aside. The others are compared, tile by
-   tile, with the members of other groups.
+3. What is left are strays: items outside their bucket's largest group. They are compared with the
+   members of other groups, unless they have too many shingles that nobody else has.
 
-Joins on a bucket, item or fingerprint are with stored tables, so a hot key is split by adaptive
-execution; aggregations on them combine within each task first.
+Comparisons happen in tiles of bounded size, to which a text is sent once. Aggregations on a bucket
+or fingerprint combine within each task first. Joins on them are with stored tables, so beyond the
+broadcast limit a hot key is split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +33,13 @@ from propensa.llm.frames import MIB, Store, broadcast_if_small, stored, workspac
 from propensa.llm.sketches import Banding, shingle_hashes, shingle_set, words_of
 from propensa.session import shuffle_width
 
-# About how many shingles one side of a tile has. A task holds one side in memory.
-TILE_SHINGLES = 50_000
+# About how many shingles each of the two sides of a tile has. A task holds one tile in memory.
+TILE_SHINGLES = 500_000
 
-# From this many members on, counting a bucket's shingles costs less than comparing its strays.
-CROWDED = 16
+# An item's number leaves the bits from here on free, for ranking leaders.
+ITEM_BITS = 56
 
+LINKS_PER_BATCH = 10_000
 BATCH_BYTES = 4 * MIB
 
 
@@ -83,16 +86,16 @@ def group_similar(units: DataFrame, similarity: Similarity, min_words: int = 1)
             )
             .withColumn("item", F.monotonically_increasing_id())
         )
-        linked = store(items.drop("buckets").join(_groups(items, units, similarity, store), "item"))
-        firsts = store(linked.groupBy("group").agg(F.min("place").alias("first")))
-        only_copied = items.where(F.col("copies") > 1).join(linked, "item", "left_anti")
-        shared = store(
-            linked.join(firsts, "group")
-            .select("fingerprint", "first")
-            .union(only_copied.select("fingerprint", "place"))
+        roots = _roots(items, units, similarity, store)
+        grouped = _with_group(items.select("item", "fingerprint", "place", "copies"), roots)
+        firsts = store(
+            grouped.groupBy("group")
+            .agg(F.min("place").alias("first"), F.sum("copies").alias("n"))
+            .where(F.col("n") > 1)
         )
+        shared = store(grouped.join(broadcast_if_small(firsts), "group")["fingerprint", "first"])
         return stored(
-            sketched.join(shared, "fingerprint", "left").select(
+            sketched.join(broadcast_if_small(shared), "fingerprint", "left").select(
                 "place",
                 "n_words",
                 F.col("size").alias("n_shingles"),
@@ -101,134 +104,126 @@ def group_similar(units: DataFrame, similarity: Similarity, min_words: int = 1)
         )
 
 
-def _groups(items: DataFrame, units: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """(item, group) for the items that collide with another."""
-    banded = items.select("item", "size", "copies", F.explode("buckets").alias("bucket"))
-    collisions = store(banded.groupBy("bucket").count().where(F.col("count") > 1).drop("count"))
-    members = store(banded.join(collisions, "bucket", "left_semi"))
-    places = store(items.join(members.select("item").distinct(), "item").select("item", "place"))
-    texts = store(
-        units.join(broadcast_if_small(places), "place").drop("place").dropDuplicates(["item"])
-    )
+def _roots(items: DataFrame, units: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """The components of the items that are linked with another."""
+    followers = _followers(items, store)
+    texts = _texts_with_tiles(followers, items, units, store)
+    with_leaders = texts.select("item", F.col("item").alias("group"), F.inline("tiles"), "text")
+    roots = connected_components(_links(with_leaders, similarity), store)
+
+    members = _with_group(followers.select("bucket", "item", "size"), roots)
+    mixed = store(_mixed_buckets(members))
+    heaviest = mixed.agg(F.max("weight")).first()[0]
+    if heaviest is None:
+        return roots
+    if heaviest > TILE_SHINGLES:
+        members = store(_able_to_link(store(members.join(mixed, "bucket")), texts, similarity))
+        mixed = store(_mixed_buckets(members))
+    tiles = _stray_tiles(members.join(broadcast_if_small(mixed), "bucket"))
+    links = _links(tiles.join(texts.select("item", "text"), "item"), similarity)
+    return connected_components(links.union(roots), store)
 
-    # The most copied text is likeliest to be the one from which the others were made.
-    rank = F.struct("copies", F.col("item").alias("leader"), F.col("size").alias("leader_size"))
+
+def _followers(items: DataFrame, store: Store) -> DataFrame:
+    """Each item in each bucket that another leads, with that ``leader`` and the bucket's weight.
+
+    The most copied text leads, as it is likeliest to be the one from which the others were made.
+    """
+    banded = items.select("item", "size", "copies", F.explode("buckets").alias("bucket"))
+    rank = F.shiftleft(F.least("copies", F.lit(127)), ITEM_BITS) + F.col("item")
     leaders = store(
-        members.groupBy("bucket")
-        .agg(F.max(rank).alias("best"), F.sum("size").alias("weight"))
-        .select("bucket", "weight", "best.leader", "best.leader_size")
-    )
-    followers = store(members.join(leaders, "bucket").where(F.col("item") != F.col("leader")))
-    size, leader_size = F.col("size"), F.col("leader_size")
-    to_leaders = followers.where(similarity.holds(F.least(size, leader_size), size, leader_size))
-    pairs = to_leaders.select(
-        F.xxhash64("leader", _share(F.col("weight"))).alias("tile"),
-        F.col("leader").alias("a"),
-        F.col("item").alias("b"),
+        banded.groupBy("bucket")
+        .agg(F.count("*").alias("n"), F.max(rank).alias("rank"), F.sum("size").alias("weight"))
+        .where(F.col("n") > 1)
+        .select("bucket", (F.col("rank") % 2**ITEM_BITS).alias("leader"), "weight")
     )
-    roots = connected_components(_verified(pairs, texts, similarity), store)
+    members = banded.drop("copies").join(broadcast_if_small(leaders), "bucket")
+    return store(members.where(F.col("item") != F.col("leader")))
+
 
-    unsettled = _in_mixed_buckets(store(_with_group(followers, roots)), store)
-    if not unsettled.isEmpty():
-        hopeful = _in_mixed_buckets(_able_to_link(unsettled, texts, similarity, store), store)
-        links = store(_verified(_stray_pairs(hopeful, similarity), texts, similarity))
-        if not links.isEmpty():
-            roots = connected_components(links.union(roots), store)
-    return _with_group(places, roots).select("item", "group")
+def _texts_with_tiles(
+    followers: DataFrame, items: DataFrame, units: DataFrame, store: Store
+) -> DataFrame:
+    """The text of each item that collides, and the tiles in which it leads or follows."""
+    tile = F.xxhash64("leader", _share(F.col("weight"))).alias("tile")
+    both = followers.select(tile, F.posexplode(F.array("item", "leader")).alias("leads", "item"))
+    tiles = F.collect_set(F.struct("tile", (F.col("leads") == 1).alias("asks"))).alias("tiles")
+    wanted = store(both.groupBy("item").agg(tiles).join(items.select("item", "place"), "item"))
+    fetched = units.join(broadcast_if_small(wanted, 32 * F.size("tiles")), "place")
+    return store(fetched.drop("place").dropDuplicates(["item"]))
 
 
 def _with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.withColumnRenamed("node", "item"), "item", "left")
+    joined = rows.join(broadcast_if_small(roots).withColumnRenamed("node", "item"), "item", "left")
     return joined.withColumn("group", F.coalesce("root", "item")).drop("root")
 
 
-def _in_mixed_buckets(members: DataFrame, store: Store) -> DataFrame:
-    """The members of buckets that hold several groups, each with its bucket's figures."""
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that hold several groups, with their shingles and their ``main`` group."""
     groups = members.groupBy("bucket", "group").agg(
-        F.count("*").alias("n"), F.sum("size").alias("weight"), F.min("size").alias("smallest")
+        F.sum("size").alias("weight"), F.min("size").alias("smallest")
     )
     buckets = groups.groupBy("bucket").agg(
-        F.sum("n").alias("n_members"),
         F.sum("weight").alias("weight"),
         F.min("smallest").alias("smallest"),
         F.max(F.struct("weight", "group")).alias("main"),
     )
-    mixed = store(buckets.where(F.col("main.weight") < F.col("weight")))
-    return store(members.drop(*mixed.columns[1:]).join(mixed, "bucket"))
+    return buckets.where(F.col("main.weight") < F.col("weight"))
 
 
-def _able_to_link(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
-) -> DataFrame:
-    """Add ``common``, a bound on any overlap within the bucket, and drop who cannot reach enough.
+def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Thin the buckets that would take many tiles, by counting all their shingles once.
 
     A shingle that only one text has is in no overlap. Near copies that fall just short of each
     other mostly do so by such shingles, so this settles them without a single comparison.
     """
-    is_crowded = F.col("n_members") >= CROWDED
-    counted = texts.join(members.where(is_crowded).select("item").distinct(), "item")
+    is_heavy = F.col("weight") > TILE_SHINGLES
+    counted = texts.join(members.where(is_heavy).select("item").distinct(), "item")["item", "text"]
     shingles = counted.mapInArrow(partial(_shingles, similarity), "item bigint, shingle bigint")
     owners = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("item").alias("item"))
     private = owners.where(F.col("n") == 1).groupBy("item").agg(F.count("*").alias("n_private"))
 
-    size, common = F.col("size"), F.col("common")
-    n_private = F.coalesce(F.when(is_crowded, F.col("n_private")), F.lit(0))
-    bounded_members = members.join(private, "item", "left").withColumn("common", size - n_private)
-    at_best = similarity.holds(common, size, F.greatest(common, F.col("smallest")))
-    return store(bounded_members.where(at_best))
+    common = F.col("size") - F.zeroifnull("n_private")
+    at_best = similarity.holds(common, F.col("size"), F.greatest(common, F.col("smallest")))
+    hopeful = members.join(private, "item", "left").where(~is_heavy | at_best)
+    return hopeful.select("bucket", "item", "size", "group")
+
 
+def _stray_tiles(members: DataFrame) -> DataFrame:
+    """Cut a bucket's strays into rows and all its members into columns; where they cross is a tile.
 
-def _stray_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each stray with the members of other groups that it might still be similar to."""
+    Each member goes to every tile of its column, and each stray asks in every tile of its row.
+    """
     everyone, strays = F.col("weight"), F.col("weight") - F.col("main.weight")
-    own = F.struct("item", "group", "size", "common")
-    held = members.where(F.col("group") != F.col("main.group")).select(
-        "bucket",
-        _share(strays).alias("row"),
-        _every_share(everyone).alias("column"),
-        own.alias("a"),
-    )
-    passing = members.select(
-        "bucket",
-        _every_share(strays).alias("row"),
-        _share(everyone).alias("column"),
-        own.alias("b"),
-        (F.col("group") == F.col("main.group")).alias("is_main"),
-    )
-    common = F.least("a.common", "b.common")
-    return (
-        held.join(passing.hint("merge"), ["bucket", "row", "column"])
-        .where(F.col("is_main") | (F.col("a.group") < F.col("b.group")))
-        .where(similarity.holds(common, F.col("a.size"), F.col("b.size")))
-        .select(
-            F.xxhash64("bucket", "row", "column").alias("tile"),
-            F.col("a.item").alias("a"),
-            F.col("b.item").alias("b"),
-        )
-    )
 
+    def tiles(weight: Column, crossing: Callable[[Column], tuple], asks: bool) -> Column:
+        def tile(share: Column) -> Column:
+            number = F.xxhash64("bucket", *crossing(share))
+            return F.struct(number.alias("tile"), F.lit(asks).alias("asks"))
+
+        return F.transform(F.sequence(F.lit(0), _n_shares(weight) - 1), tile)
+
+    column = tiles(strays, lambda row: (row, _share(everyone)), asks=False)
+    row = tiles(everyone, lambda column: (_share(strays), column), asks=True)
+    visited = F.when(F.col("group") == F.col("main.group"), column).otherwise(F.concat(column, row))
+    return members.select("item", "group", F.inline(visited))
 
-def _share(weight: Column) -> Column:
-    """Into which part an item falls when so many shingles are cut to the size of a tile."""
-    return F.pmod(F.xxhash64("item"), F.ceil(weight / TILE_SHINGLES))
 
+def _n_shares(weight: Column) -> Column:
+    return F.ceil(weight / TILE_SHINGLES)
 
-def _every_share(weight: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(weight / TILE_SHINGLES) - 1))
+
+def _share(weight: Column) -> Column:
+    """Into which part an item falls when so many shingles are cut to the side of a tile."""
+    return F.pmod(F.xxhash64("item"), _n_shares(weight))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (tile, a, b) whose full sets are similar. A text is sent once per tile."""
-    once = pairs.groupBy("a", "b").agg(F.min("tile").alias("tile"))
-    ends = once.select("tile", "a", F.posexplode(F.array("a", "b")).alias("side", "item"))
-    partners = F.collect_list(F.when(F.col("side") == 1, F.col("a"))).alias("partners")
+def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links (a, b) to join each asking text with all similar ones in its tile."""
     return (
-        ends.groupBy("tile", "side", "item")
-        .agg(partners)
-        .join(texts, "item")
-        .repartition(shuffle_width(texts.sparkSession), "tile")
-        .sortWithinPartitions("tile", "side")
-        .select("tile", "item", "partners", F.col("text").cast("binary").alias("text"))
+        tiles.select("tile", "item", "group", "asks", F.col("text").cast("binary"))
+        .repartition(shuffle_width(tiles.sparkSession), "tile")
+        .sortWithinPartitions("tile", "asks")
         .mapInArrow(partial(_compare, similarity), "a bigint, b bigint")
     )
 
@@ -265,21 +260,43 @@ def _shingles(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBat
 
 
 def _compare(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Within a tile, the rows without partners come first and are held for the others."""
-    tile, held = None, {}
-    for batch in bounded(batches, BATCH_BYTES):
-        links = []
-        for row in batch.to_pylist():
-            if row["tile"] != tile:
-                tile, held = row["tile"], {}
-            own = shingle_set(words_of(row["text"]), similarity.shingle_words)
-            if not row["partners"]:
-                held[row["item"]] = own
-            for partner in row["partners"]:
-                if similarity.holds(len(own & held[partner]), len(own), len(held[partner])):
-                    links.append((partner, row["item"]))
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"a": a, "b": b})
+    rows = chain.from_iterable(batch.to_pylist() for batch in bounded(batches, BATCH_BYTES))
+    # A text that was sent to a tile twice keeps its last row, which is the one that asks.
+    tiles = ({row["item"]: row for row in tile} for _, tile in groupby(rows, itemgetter("tile")))
+    links = chain.from_iterable(_tile_links([*tile.values()], similarity) for tile in tiles)
+    while some := list(islice(links, LINKS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), names=["a", "b"])
+
+
+def _tile_links(rows: list[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:
+    """Three sieves: the shingles that any other text has, the hashed overlap, and the full sets."""
+    length = similarity.shingle_words
+    hashed = [shingle_hashes(words_of(row["text"]), length) for row in rows]
+    sizes, groups = np.array([*map(len, hashed)]), np.array([row["group"] for row in rows])
+    _, numbered, counts = np.unique(np.concatenate(hashed), return_inverse=True, return_counts=True)
+    shingles = np.split(numbered, np.cumsum(sizes)[:-1])
+    n_shared = _sums(counts[numbered] > 1, sizes)
+
+    for one in (at for at, row in enumerate(rows) if row["asks"]):
+        at_best = similarity.holds(np.minimum(n_shared, n_shared[one]), sizes, sizes[one])
+        others = np.flatnonzero(at_best & (groups != groups[one]))
+        if len(others) == 0:
+            continue
+        is_own = np.zeros(len(counts), bool)
+        is_own[shingles[one]] = True
+        overlaps = _sums(is_own[np.concatenate([shingles[at] for at in others])], sizes[others])
+        own = shingle_set(words_of(rows[one]["text"]), length)
+        for other in others[similarity.holds(overlaps, sizes[others], sizes[one])]:
+            if groups[other] != groups[one]:
+                theirs = shingle_set(words_of(rows[other]["text"]), length)
+                if similarity.holds(len(own & theirs), len(own), len(theirs)):
+                    groups[groups == groups[other]] = groups[one]
+                    yield rows[one]["item"], rows[other]["item"]
+
+
+def _sums(flags: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many flags are set in each of the consecutive runs of these sizes."""
+    return np.add.reduceat(flags, np.cumsum(sizes) - sizes, dtype=np.int64)
 
 
 def _as_bytes(texts: pa.Array) -> list[bytes]:

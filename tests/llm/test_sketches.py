@@ -12,7 +12,6 @@ from propensa.sources.files import entries
 from propensa.sources.scratch import shared_folder
 from tests.builders import frame
 from tests.llm.texts import ODD_TEXTS, shingles
-from tests.running import setting
 
 
 @pytest.mark.parametrize("sketch", [fast_sketch, minhash])
@@ -47,13 +46,13 @@ def test_bands_are_the_longest_that_reach_the_recall():
         Banding.tuned(0.1, 0.99999, 8)
 
 
-def test_long_chains_and_stars_are_connected_across_tasks(spark, no_broadcast):
+def test_long_chains_and_stars_are_connected_across_tasks(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(components, "TASK_EDGES", 100)
     nodes = random.Random(0).sample(range(10_000), 600)
     chain, star = nodes[:60], nodes[60:]
     links = [*zip(chain, chain[1:]), *((max(star), leaf) for leaf in star)]
     before = entries(spark, shared_folder(spark))
-    apart = setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
-    with apart, workspace(spark) as store:
+    with workspace(spark) as store:
         found = components.connected_components(frame(spark, links, "a bigint, b bigint"), store)
         roots = sorted(map(tuple, found.collect()))
     expected = [(node, min(group)) for group in (chain, star) for node in group]
