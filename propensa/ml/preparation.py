@@ -28,8 +28,8 @@ from propensa.sources.scratch import materialize
 
 MISSING_CATEGORY = "missing"
 
-# Trees read a category with more values than this as a number: its rank by frequency.
-MAX_UNORDERED = 4096
+# The number of thresholds that trees try on a numeric feature.
+MIN_BINS = 32
 
 
 class ApplyRoles(Stage, Transformer):
@@ -233,18 +233,23 @@ def column_maxima(frame: DataFrame, columns: Sequence[str]) -> dict[str, float |
     return frame.agg(*(F.max(nan_to_null(F.col(c))).alias(c) for c in columns)).first().asDict()
 
 
-def bins_needed(frame: DataFrame, least: int = 32) -> int:
+def bins_needed(frame: DataFrame, n_rows: int) -> int:
     """The ``maxBins`` with which MLlib's trees can tell all values of every category apart."""
     described = frame.schema[FEATURES].metadata.get("ml_attr", {}).get("attrs", {})
-    return max([least, *(feature["num_vals"] for feature in described.get("nominal", []))])
+    sizes = {feature["name"]: feature["num_vals"] for feature in described.get("nominal", [])}
+    for name, n_values in sizes.items():
+        if n_values > n_rows:
+            raise ValueError(f"Trees cannot learn {n_values} values of {name} from {n_rows} rows.")
+    return max([MIN_BINS, *sizes.values()])
 
 
 def _column_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     values = frame.unpivot([], list(columns), "column", "value")
-    return {**dict.fromkeys(columns), **dict(exact_medians(values, "value", ["column"]).collect())}
+    medians = exact_medians(values, "value", ["column"], n_groups=len(columns))
+    return {**dict.fromkeys(columns), **dict(medians.collect())}
 
 
 def _categorical(code: Column, name: str, n_values: int) -> Column:
-    """Mark codes as unordered for MLlib, unless a split over so many values would be too costly."""
+    """Mark codes as unordered for MLlib."""
     nominal = {"ml_attr": {"type": "nominal", "num_vals": n_values}}
-    return code.cast("double").alias(name, metadata=nominal if n_values <= MAX_UNORDERED else {})
+    return code.cast("double").alias(name, metadata=nominal)

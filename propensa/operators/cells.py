@@ -115,28 +115,29 @@ def list_column(rows: np.ndarray) -> pa.Array:
 def visit_cells(
     visitors: DataFrame,
     residents: DataFrame,
-    on: Sequence[str],
+    cells: Cells,
     meet: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
     party_size: int,
 ) -> DataFrame:
-    """Call ``meet(visitors, residents)`` for each visited value of ``on``, usually a cell.
+    """Call ``meet(visitors, residents)`` for each visited cell.
 
     The residents of a cell are bounded, but any number of rows may visit it. Visitors, which must
     be distinct rows, are therefore split into parties, and each party meets all the residents.
     """
     n_parties = F.ceil(F.count("*") / party_size).alias("_parties")
-    parties = Lookup.measure(visitors.groupBy(*on).agg(n_parties))
+    parties = Lookup.of_at_most(visitors.groupBy(CELL).agg(n_parties), cells.n_cells)
     party_of_visitor = F.pmod(F.xxhash64(*visitors.columns), F.col("_parties"))
     every_party = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parties") - 1))
 
     def grouped(frame: DataFrame, party: Column) -> GroupedData:
         # Fresh aliases let both sides stem from the same frame.
         columns = (F.col(name).alias(name) for name in frame.columns)
-        placed = join_lookup(frame, parties, on, "inner").select(*columns, party.alias("_party"))
+        placed = join_lookup(frame, parties, [CELL], "inner")
+        placed = placed.select(*columns, party.alias("_party"))
         # An explicit count keeps Spark from merging groups that are small in bytes but not in work.
-        spread = placed.repartition(shuffle_width(frame.sparkSession), *on, "_party")
-        return spread.groupBy(*on, "_party")
+        spread = placed.repartition(shuffle_width(frame.sparkSession), CELL, "_party")
+        return spread.groupBy(CELL, "_party")
 
     meetings = grouped(visitors, party_of_visitor).cogroup(grouped(residents, every_party))
     return meetings.applyInArrow(meet, schema)
@@ -153,14 +154,14 @@ def _choose_wall(points: np.ndarray) -> tuple[int, float] | None:
         step = steps[np.abs(steps - len(values) / 2).argmin()]
         balance = min(step, len(values) - step) / len(values)
         if balance > best_balance:
-            wall = float(midway(values[step - 1], values[step]))
+            wall = _midway(float(values[step - 1]), float(values[step]))
             best, best_balance = (int(feature), wall), balance
         if balance >= MIN_BALANCE:
             break
     return best
 
 
-def midway(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+def _midway(lower: float, upper: float) -> float:
     """A value from ``lower`` up to but not including ``upper``, even if they are adjacent."""
     middle = lower / 2 + upper / 2
-    return np.where((lower <= middle) & (middle < upper), middle, lower)
+    return middle if lower <= middle < upper else lower

@@ -16,7 +16,10 @@ from propensa.sources.scratch import materialize
 
 # A key is hot from this share of the rows on, so there are at most a thousand hot keys.
 HOT_SHARE = 0.001
-MAX_SALTS = 1024
+
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 8
+MAX_SALTS = 4096
 
 # A table measured to be this small is broadcast even where Spark's own guessing is switched off.
 ALWAYS_BROADCAST_BYTES = 1024 * 1024
@@ -26,7 +29,7 @@ SIZE_UNITS = "bkmgtp"
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with a known upper bound on its size."""
+    """A table with a known upper bound on its size."""
 
     entries: DataFrame
     size_bytes: int
@@ -37,6 +40,11 @@ class Lookup:
         stored = materialize(entries)
         return cls(stored, stored.agg(total(row_bytes(stored))).first()[0])
 
+    @classmethod
+    def of_at_most(cls, entries: DataFrame, n_rows: int) -> Lookup:
+        """A table of numbers whose rows are bounded by construction, and so need no weighing."""
+        return cls(entries, n_rows * FIELD_BYTES * len(entries.columns))
+
 
 def row_bytes(frame: DataFrame) -> Column:
     """The size of a row, counting text and arrays at their real length."""
@@ -62,14 +70,12 @@ def join_lookup(
     The table is measured first. Within the session's broadcast threshold it is broadcast, and the
     rows are not shuffled at all. Beyond it, the rows of hot keys are spread over many tasks and
     only those keys' entries are repeated. Finding them takes a pass over the rows, or over ``like``
-    if a cheaper frame has the same keys. Null equals null.
+    if a cheaper frame has the same keys. Null equals null. Join a stream batch by batch.
     """
     if isinstance(lookup, DataFrame):
         lookup = Lookup.measure(lookup)
     if lookup.size_bytes <= broadcast_limit(rows.sparkSession):
         return join_on(rows, F.broadcast(lookup.entries), on, how)
-    if rows.isStreaming:
-        return join_on(rows, lookup.entries, on, how)
     return _salted_join(rows, lookup.entries, on, how, rows if like is None else like)
 
 
@@ -108,9 +114,12 @@ def _salted_join(
     hashes = for_sketching(like.selectExpr(f"xxhash64({parts}) AS key"))
     hot = hashes.freqItems(["key"], HOT_SHARE).first()[0]
     is_hot = F.expr(f"xxhash64({parts}) IN ({', '.join(map(str, hot))})" if hot else "false")
-    spread = F.when(is_hot, min(shuffle_width(rows.sparkSession), MAX_SALTS)).otherwise(1)
-    # The input partition separates even identical rows, and a retried task salts them alike.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % spread)
+    n_salts = min(SALTS_PER_TASK * shuffle_width(rows.sparkSession), MAX_SALTS)
+    spread = F.when(is_hot, n_salts).otherwise(1).cast("long")
+    # The contents separate the rows of one input partition, and the partition separates identical
+    # rows. Both are the same when a task is retried. Maps cannot be hashed.
+    contents = (f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *contents), spread))
     repeated = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return join_on(salted, repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

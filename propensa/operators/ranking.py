@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensa.functions.numbers import double_array
-from propensa.operators.joins import join_lookup
+from propensa.operators.joins import Lookup, join_lookup
 from propensa.session import for_sketching, shuffle_width
 from propensa.sources.scratch import materialize
 
@@ -68,13 +68,14 @@ def values_at_ranks(
     order: Sequence[str],
     ranks: Callable[[Column], Column],
     by: Sequence[str] = (),
+    n_groups: int | None = None,
 ) -> DataFrame:
     """The values that stand at chosen ascending ranks within each ``by`` group.
 
     ``ranged`` has a ``RANGE`` column that follows ``order``. ``ranks`` turns a group's size into
     an array of ranks, counted from 1. The result has ``by``, the size ``n``, ``rank`` and the
     ``order`` columns. Only the ranges that hold a wanted rank are shuffled, and equal values are
-    merged beforehand.
+    merged beforehand. Saying that there are at most ``n_groups`` saves measuring those ranges.
     """
     group = Window.partitionBy(*by)
     through = F.sum("count").over(group.orderBy(RANGE))
@@ -89,6 +90,8 @@ def values_at_ranks(
 
     wanted = F.array_distinct(F.filter(ranks(F.col("n")), holds))
     needed = spans.withColumn("_ranks", wanted).where(F.size("_ranks") > 0).drop("count")
+    if n_groups or not by:
+        needed = Lookup.of_at_most(needed, (n_groups or 1) * range_count(ranged.sparkSession))
     through = F.sum("count").over(Window.partitionBy(*by, RANGE).orderBy(*order))
     return (
         join_lookup(ranged.select(*by, RANGE, *order), needed, [*by, RANGE], "inner")
@@ -101,7 +104,9 @@ def values_at_ranks(
     )
 
 
-def exact_medians(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def exact_medians(
+    frame: DataFrame, column: str, by: Sequence[str] = (), n_groups: int | None = None
+) -> DataFrame:
     """The interpolated ``median`` of each ``by`` group that has a value, skipping null and NaN."""
     values = frame.select(*by, F.col(column).cast("double").alias("_value")).dropna(subset="_value")
     middle = values_at_ranks(
@@ -109,10 +114,22 @@ def exact_medians(frame: DataFrame, column: str, by: Sequence[str] = ()) -> Data
         ["_value"],
         lambda n: F.array(F.floor((n + 1) / 2), F.floor(n / 2) + 1),
         by,
+        n_groups,
     )
     return middle.groupBy(*by).agg((F.min("_value") / 2 + F.max("_value") / 2).alias("median"))
 
 
+def mid_ranks(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each distinct number's ``rank`` from 1 in its group. Equal ones share their mean rank."""
+    counts = materialize(frame.groupBy(*by, value).count())
+    ranged, count = with_value_ranges(counts, value), F.col("count")
+    spans = ranged.groupBy(*by, RANGE).agg(F.sum(count).alias("count"))
+    before = F.sum(count).over(Window.partitionBy(*by).orderBy(RANGE)) - count
+    placed = join_lookup(ranged, spans.select(*by, RANGE, before.alias("_before")), [*by, RANGE])
+    last = F.col("_before") + F.sum(count).over(Window.partitionBy(*by, RANGE).orderBy(value))
+    return placed.select(*by, value, (last - (count - 1) / 2).alias("rank"))
+
+
 def number_rows(
     frame: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -128,5 +145,7 @@ def number_rows(
     spans = ranged.groupBy(*by, RANGE).agg(F.count("*").alias("size"), F.min(name).alias("first"))
     before = F.sum("size").over(Window.partitionBy(*by).orderBy(RANGE)) - F.col("size")
     shifts = spans.select(*by, RANGE, (before - F.col("first")).alias("_shift"))
+    if not by:
+        shifts = Lookup.of_at_most(shifts, shuffle_width(frame.sparkSession))
     shifted = join_lookup(ranged, shifts, [*by, RANGE], "inner")
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(RANGE, "_shift")

@@ -18,9 +18,13 @@ from propensa.functions.classes import binary_label
 from propensa.functions.draws import uniform
 from propensa.functions.numbers import double_array
 from propensa.operators.ranking import RANGE, range_count, values_at_ranks, with_cuts_passed
+from propensa.session import shuffle_width
 
 COPIES = "copies"
 
+# One task makes at most this many copies of a row.
+MAX_RUN = 10_000
+
 # Further than this many standard deviations from its mean, a Poisson count is too rare to draw.
 POISSON_REACH = 12
 
@@ -62,18 +66,45 @@ def sample_with_replacement(
     frame: DataFrame, keys: Sequence[str], fraction: float, seed: int = 42
 ) -> DataFrame:
     """A sample of about ``fraction`` times the rows; the fraction may exceed 1."""
-    return repeat_rows(_with_poisson_copies(frame, keys, fraction, seed))
+    return repeat_rows(_with_poisson_copies(frame, keys, fraction, seed), keys).drop("copy_no")
 
 
-def repeat_rows(frame: DataFrame) -> DataFrame:
-    """Repeat every row ``copies`` times, and drop that column."""
-    copy = F.explode(F.array_repeat(F.lit(True), F.col(COPIES).cast("int")))
-    return frame.withColumn(COPIES, copy).drop(COPIES)
+def repeat_rows(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repeat every row ``copies`` times, with a ``copy_no`` from 0 in place of that column."""
+    copies, first = F.col(COPIES), F.col("copy_no")
+    starts = F.when(copies > 0, F.sequence(F.lit(0), copies - 1, F.lit(MAX_RUN).cast("long")))
+    runs = frame.withColumn("copy_no", F.explode(starts))
+    if (frame.agg(F.max(copies)).first()[0] or 0) > MAX_RUN:
+        runs = runs.repartition(shuffle_width(frame.sparkSession), *keys, "copy_no")
+    numbers = F.sequence(first, F.least(first + MAX_RUN, copies) - 1)
+    return runs.withColumn("copy_no", F.explode(numbers)).drop(COPIES)
 
 
 def oversample(frame: DataFrame, keys: Sequence[str], label: str, seed: int = 42) -> DataFrame:
     """The rebalanced set itself, with all of the frame's columns."""
-    return repeat_rows(with_copies(frame, keys, label, seed))
+    return repeat_rows(with_copies(frame, keys, label, seed), keys).drop("copy_no")
+
+
+def stratified_sample(
+    frame: DataFrame, keys: Sequence[str], label: str, max_rows: int | None, seed: int
+) -> tuple[DataFrame, int]:
+    """At most ``max_rows`` random rows with the frame's class shares, and their exact number.
+
+    None keeps all rows. A class never vanishes from the sample, however rare it is.
+    """
+    if max_rows is not None and max_rows < 2:
+        raise ValueError(f"A sample of both classes needs two rows or more, not {max_rows}.")
+    counts = class_counts(frame, label)
+    if max_rows is None or sum(counts) <= max_rows:
+        return frame, sum(counts)
+    share = round(max_rows * counts.positives / sum(counts))
+    positives = min(max(share, min(counts.positives, 1)), max_rows - min(counts.negatives, 1))
+
+    def quota(_: Column) -> Column:
+        return F.array(F.when(F.col("_stratum") == 1, positives).otherwise(max_rows - positives))
+
+    dealt = _deal(frame, "_pile", keys, uniform(keys, seed, "sample"), binary_label(label), quota)
+    return dealt.where(F.col("_pile") == 0).drop("_pile"), max_rows
 
 
 def with_split(
@@ -124,7 +155,7 @@ def _deal(
     drawn = frame.withColumns({"_draw": draw, "_stratum": stratum})
     ranged = drawn.withColumn(RANGE, F.floor(F.col("_draw") * range_count(frame.sparkSession)))
     pile = F.lit(0)
-    for end in values_at_ranks(ranged, order, pile_ends, ["_stratum"]).collect():
+    for end in values_at_ranks(ranged, order, pile_ends, ["_stratum"], n_groups=2).collect():
         last = F.struct(*(F.lit(end[c]).cast(drawn.schema[c].dataType).alias(c) for c in order))
         pile += ((F.col("_stratum") == end["_stratum"]) & (F.struct(*order) > last)).cast("int")
     return drawn.withColumn(name, pile).drop("_draw", "_stratum")

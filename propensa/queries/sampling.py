@@ -55,7 +55,8 @@ def oversample_positives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training extract with its buyers resampled, and return each account's copies."""
     training = read_named(spark, data_dir, "model_train").withColumn(LABEL, binary_label(LABEL))
     drawn = sampling.with_copies(training, ACCOUNT, LABEL)
-    write_parquet(sampling.repeat_rows(drawn), scratch_folder(spark, "rebalanced"))
+    repeated = sampling.repeat_rows(drawn, ACCOUNT).drop("copy_no")
+    write_parquet(repeated, scratch_folder(spark, "rebalanced"))
     return drawn.select(*ACCOUNT, LABEL, sampling.COPIES)
 
 

@@ -65,9 +65,13 @@ LEFT JOIN ({RECENCY_FREQUENCY_FEATURES_SQL}) USING (cust_id, acct_num)
 def join_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and revenue by the account's home area, which is null if it is unknown."""
     areas = dedupe_accounts(spark, data_dir).select(*ACCOUNT, "home_area_cd")
-    located = joins.join_lookup(read_named(spark, data_dir, "equip_txn"), areas, ACCOUNT)
-    return located.groupBy("home_area_cd", "rpt_mth").agg(
-        F.count("*").alias("n_rows"), money_total("item_price_amt").alias("revenue")
+    # Summed first, even the busiest account has only a row per month to look up.
+    monthly = read_named(spark, data_dir, "equip_txn").groupBy(*ACCOUNT, "rpt_mth")
+    totals = monthly.agg(F.count("*").alias("n_rows"), F.sum("item_price_amt").alias("revenue"))
+    return (
+        totals.join(areas, list(ACCOUNT), "left")
+        .groupBy("home_area_cd", "rpt_mth")
+        .agg(F.sum("n_rows").alias("n_rows"), money_total("revenue").alias("revenue"))
     )
 
 

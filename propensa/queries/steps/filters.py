@@ -11,11 +11,11 @@ from propensa.queries import sql_parts as sql
 from propensa.queries.inputs import RUN_DATE
 from propensa.sources.warehouse import read_named
 
-_TRANSACTIONS_WHERE = "SELECT * EXCLUDE (item_desc, load_ts) FROM equip_txn WHERE"
+_TRANSACTIONS_WHERE = "SELECT * FROM equip_txn WHERE"
 
 
 def _transactions_where(spark: SparkSession, data_dir: str, rule: Column) -> DataFrame:
-    return read_named(spark, data_dir, "equip_txn").where(rule).drop("item_desc", "load_ts")
+    return read_named(spark, data_dir, "equip_txn").where(rule)
 
 
 def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:

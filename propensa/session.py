@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs repeat their stages for every fold and month, so compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column was written takes several JVM calls per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -49,6 +49,15 @@ def test_a_large_lookup_spreads_the_hot_key_over_tasks(spark, skewed, lookup):
     assert (joined.count(), wrong_values(joined)) == (60_000, 0)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_hot_key_is_spread_even_if_it_arrives_in_one_partition(spark, lookup):
+    gathered = spark.range(0, 60_000, 1, 3).selectExpr("id", "if(id < 20000, 0, id) AS key")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        tasks = join_lookup(gathered, lookup, ["key"]).groupBy(F.spark_partition_id())
+        sizes = [n for _, n, _ in tasks.agg(F.count("*"), F.max("value")).collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 2 * 60_000 / 8
+
+
 def test_a_lookup_is_weighed_by_its_contents(spark):
     entries = frame(spark, [("x" * 5000, [1.0] * 1000), (None, None)], "k string, v array<double>")
     assert Lookup.measure(entries).size_bytes >= 13_000

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -74,6 +76,21 @@ def test_cells_smaller_than_k_and_no_broadcasts_change_nothing(spark):
     assert_same_rows(rows(found), brute_force(points))
 
 
+def test_distances_stay_finite_where_their_squares_do_not(spark):
+    points = points_frame(spark, np.array([[0.0, 0.0], [3e200, 4e200]]))
+    assert_same_rows(rows(nearest_neighbours(points, "id")), [(0, 1, 1, 5e200), (1, 1, 0, 5e200)])
+
+
+def test_approximate_neighbours_do_not_depend_on_the_number_of_cores(spark):
+    points = points_frame(spark, np.random.default_rng(3).random((13_000, 2)))
+
+    def found_on(n_cores):
+        with patch.object(type(spark.sparkContext), "defaultParallelism", n_cores):
+            return sorted(nearest_neighbours(points, "id", min_recall=0.9).collect())
+
+    assert found_on(2) == found_on(8)
+
+
 @pytest.mark.parametrize(("dimensions", "stops_early"), [(1, True), (6, False)])
 def test_the_promised_recall_holds_whether_or_not_the_search_stops_early(
     spark, dimensions, stops_early
@@ -124,6 +141,13 @@ def test_smote_balances_visits_with_rows_between_near_neighbours(spark, any_dir)
     assert (distances[base, other] <= np.sort(distances)[base, 4] + 1e-12).all()
 
 
+def test_smote_stores_few_intermediate_results(spark, data_dir):
+    kind = type(spark.range(0))
+    with patch.object(kind, "checkpoint", autospec=True, side_effect=kind.checkpoint) as checkpoint:
+        queries.smote_rebalance(spark, data_dir)
+    assert checkpoint.call_count <= 6
+
+
 def test_smote_is_repeatable_and_also_grows_a_negative_minority(spark):
     table = points_frame(spark, shapes()["cloud"][:26], [0] * 6 + [1] * 20)
     result = smote(table, ["id"], "y")

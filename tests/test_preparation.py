@@ -5,7 +5,6 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml import PipelineModel
 
-from propensa.ml import preparation
 from propensa.ml.bundle import load_model, save_model, spec_of
 from propensa.ml.preparation import (
     AssembleFeatures,
@@ -81,12 +80,12 @@ def test_a_feature_without_a_value_is_named(spark):
         assembled.collect()
 
 
-def test_trees_get_a_bin_per_category_until_there_are_too_many(spark, monkeypatch):
+def test_trees_get_a_bin_per_category_or_an_error_that_names_it(spark):
     table, spec = texts(spark, map(str, range(50))), FeatureSpec([], "y", ["c"])
-    fitted = binned_features(spec).fit(table)
-    assert bins_needed(fitted.transform(table)) == 51
-    monkeypatch.setattr(preparation, "MAX_UNORDERED", 40)
-    assert bins_needed(fitted.transform(table)) == 32
+    prepared = binned_features(spec).fit(table).transform(table)
+    assert bins_needed(prepared, n_rows=51) == 51
+    with pytest.raises(ValueError, match="51 values of c_index from 50 rows"):
+        bins_needed(prepared, n_rows=50)
 
 
 def test_a_saved_preparation_replaces_the_last_and_works_on_unlabelled_rows(

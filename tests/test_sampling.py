@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from propensa.operators import sampling
 from propensa.operators.sampling import oversample, with_copies, with_folds, with_split
 from propensa.queries import sampling as queries
 from propensa.queries.steps import combining
@@ -116,3 +117,17 @@ def test_only_the_seed_decides(spark, draw):
     first = rows(draw(table, 1))
     assert rows(draw(table.orderBy(F.desc("id")).repartition(5), 1)) == first
     assert rows(draw(table, 2)) != first
+
+
+@pytest.mark.parametrize(("positives", "kept"), [(300, 30), (1, 1), (0, 0), (1000, 100)])
+def test_a_bounded_sample_keeps_the_class_shares_and_every_class(spark, positives, kept):
+    table = labelled(spark, 1000 - positives, positives)
+    sample, n_rows = sampling.stratified_sample(table, ["id"], "y", 100, seed=1)
+    assert n_rows == 100 and sampling.class_counts(sample, "y") == (100 - kept, kept)
+
+
+def test_the_copies_of_a_very_rare_positive_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "MAX_RUN", 100)
+    copies = oversample(labelled(spark, 5000, 1), ["id"], "y").where("y = 1")
+    sizes = [n for _, n in copies.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == pytest.approx(5000, rel=0.1) and max(sizes) < 5000 / 3
