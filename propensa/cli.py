@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from datetime import date
 from typing import get_type_hints
 
@@ -13,16 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from propensa.jobs import (
     boosted_model,
+    calibration,
     feature_table,
     forest_model,
     training_set,
     upkeep,
     validation,
 )
+from propensa.jobs.forest_model import Tuning
 from propensa.jobs.monthly_cycle import MonthlyCycle
 from propensa.jobs.quality_reports import PREDICTION
-from propensa.ml.bundle import PROBABILITY
-from propensa.ml.spec import VISITS
+from propensa.ml.bundle import PROBABILITY, load_model, spec_of
+from propensa.ml.forest import Seeds
+from propensa.ml.relevance import feature_importance
+from propensa.ml.spec import ACCOUNT_EXTRACT, VISITS, FeatureSpec
+from propensa.ml.tuning import Grid
+from propensa.plans.rules import Campaign
+from propensa.reporting import Reports
 from propensa.session import build_session
 from propensa.sources import schemas
 from propensa.sources.catalog import Table, read_table
@@ -40,14 +48,15 @@ def build_training_set(
     snapshots: Table,
     run_date: date,
     output: str,
+    campaign: Campaign = Campaign(),
 ) -> None:
     """Write one month's labelled training set to a new Parquet folder."""
     warehouse = Warehouse.from_tables(spark, transactions, accounts, snapshots)
-    training_set.build_training_set(warehouse, run_date, output)
+    training_set.build_training_set(warehouse, run_date, output, campaign=campaign)
 
 
 def backfill_training_sets(spark: SparkSession, source_database: str, output: str) -> None:
-    """Write the training set of every month that the output folder still lacks."""
+    """Write the training set of every month that is missing or whose input has changed."""
     training_set.backfill_training_sets(Warehouse.in_database(spark, source_database), output)
 
 
@@ -67,30 +76,81 @@ def backfill_features(
     feature_table.backfill_feature_table(warehouse, first, last, output)
 
 
-def train_boosted(spark: SparkSession, training: str, model_path: str) -> None:
-    """Train the boosted model on a labelled Parquet extract, and save it."""
-    boosted_model.train_boosted_model(_extract(spark, training), model_path)
+def train_boosted(
+    spark: SparkSession,
+    training: str,
+    model_path: str,
+    categorical: Sequence[str] = (),
+    numeric: Sequence[str] = (),
+    binned: Sequence[str] = (),
+    label: str = ACCOUNT_EXTRACT.label,
+    keys: Sequence[str] = ACCOUNT_EXTRACT.keys,
+) -> None:
+    """Train the boosted model on labelled Parquet rows, and save it with its column roles.
+
+    A binned column is given with its edges, as COLUMN=0,1,2. Without any role, those of the
+    standard account extract apply.
+    """
+    spec = _spec(ACCOUNT_EXTRACT, keys, label, categorical, numeric, binned)
+    declared = schemas.LABELLED_EXTRACT if spec == ACCOUNT_EXTRACT else None
+    boosted_model.train_boosted_model(read_parquet(spark, training, declared), model_path, spec)
 
 
 def evaluate_boosted(spark: SparkSession, test: str, model_path: str, training: str = "") -> None:
-    """Report a saved boosted model's quality on a held-out extract, and on its training extract."""
-    unsampled = _extract(spark, training) if training else None
-    boosted_model.evaluate_boosted_model(_extract(spark, test), model_path, unsampled)
+    """Report a saved boosted model's quality on held-out rows, and on its training rows."""
+    unsampled = read_parquet(spark, training) if training else None
+    boosted_model.evaluate_boosted_model(read_parquet(spark, test), model_path, unsampled)
+
+
+def explain_boosted(spark: SparkSession, test: str, model_path: str, seed: int = 1) -> None:
+    """Report how much a saved boosted model relies on each feature."""
+    found = feature_importance(load_model(spark, model_path), read_parquet(spark, test), seed)
+    Reports().add_summary("importance", found.orderBy("auc_drop", ascending=False))
 
 
 def train_forest(
-    spark: SparkSession, visits: str, model_path: str, folds: int = 5, encode_once: bool = False
+    spark: SparkSession,
+    visits: str,
+    model_path: str,
+    categorical: Sequence[str] = (),
+    numeric: Sequence[str] = (),
+    label: str = VISITS.label,
+    keys: Sequence[str] = VISITS.keys,
+    max_depth: Sequence[int] = Grid.max_depth,
+    min_leaf: Sequence[int] = Grid.min_leaf,
+    min_split: Sequence[int] = Grid.min_split,
+    n_trees: Sequence[int] = Grid.n_trees,
+    folds: int = Tuning.n_folds,
+    split_seed: int = Seeds.split,
+    smote_seed: int = Seeds.smote,
+    fold_seed: int = Seeds.folds,
+    forest_seed: int = Seeds.forest,
+    search_rows: int = Tuning.search_rows,
+    refit_rows: int = Tuning.refit_rows,
+    encode_once: bool = False,
 ) -> None:
-    """Tune, train, evaluate and save the random forest on Parquet visits."""
-    tuning = forest_model.Tuning(n_folds=folds, leakage_safe=not encode_once)
-    rows = read_parquet(spark, visits, schemas.VISITS)
-    forest_model.train_forest_model(rows, model_path, VISITS, tuning)
+    """Tune, train, evaluate and save the random forest on Parquet visits.
+
+    For a depth, and for the rows that candidates and winner are fitted on, 0 means no limit.
+    """
+    tuning = Tuning(
+        Grid([depth or None for depth in max_depth], min_leaf, min_split, n_trees),
+        folds,
+        Seeds(split_seed, smote_seed, fold_seed, forest_seed),
+        leakage_safe=not encode_once,
+        search_rows=search_rows or None,
+        refit_rows=refit_rows or None,
+    )
+    spec = _spec(VISITS, keys, label, categorical, numeric)
+    rows = read_parquet(spark, visits, schemas.VISITS if spec == VISITS else None)
+    forest_model.train_forest_model(rows, model_path, spec, tuning)
 
 
 def score_visits(spark: SparkSession, visits: str, model_path: str, output: str) -> None:
     """Score raw Parquet visits with a saved forest, into a new Parquet folder."""
-    scored = forest_model.score_with_saved_forest(read_parquet(spark, visits), model_path).data
-    write_parquet(scored.select(*VISITS.keys, PROBABILITY, PREDICTION), output)
+    model = load_model(spark, model_path)
+    scored = forest_model.predict(model, read_parquet(spark, visits))
+    write_parquet(scored.select(*spec_of(model).keys, PROBABILITY, PREDICTION), output)
 
 
 def update_history(spark: SparkSession, scores: Table, transactions: Table, history: Table) -> None:
@@ -106,9 +166,12 @@ def monthly_cycle(
     source_database: str,
     output_database: str,
     folder: str,
+    restart: bool = False,
+    campaign: Campaign = Campaign(),
 ) -> None:
-    """Run the whole month, from the first stage that is not finished yet."""
-    MonthlyCycle(run_date, model_id, source_database, output_database, folder).run(spark)
+    """Run the whole month. An unfinished run is resumed, unless it is told to restart."""
+    places = source_database, output_database, folder
+    MonthlyCycle(run_date, model_id, *places, campaign=campaign).run(spark, restart=restart)
 
 
 def screen_transactions(
@@ -178,7 +241,9 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "feature-table": feature_table.build_feature_table,
     "train-boosted": train_boosted,
     "evaluate-boosted": evaluate_boosted,
+    "explain-boosted": explain_boosted,
     "publish-scores": boosted_model.publish_scores,
+    "calibrate-scores": calibration.calibrate_scores,
     "attach-outcomes": validation.attach_outcomes,
     "validate": validation.validate_last_month,
     "train-forest": train_forest,
@@ -198,17 +263,19 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "stream-scores": stream_scores,
 }
 
-# Without this, Spark prefers a partition per core, and so writes a small file per core.
-FULL_SIZED_FILES = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
-
 OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-01"},
     Table: {"type": Table.parse, "metavar": "DATABASE.TABLE"},
     bool: {"action": "store_true"},
     int: {"type": int},
     str: {},
+    Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[str]: {"type": str.lower, "nargs": "+", "metavar": "COLUMN"},
 }
 
+# A campaign is given as one option per rule.
+RULES = [field.name for field in fields(Campaign)]
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
@@ -219,6 +286,10 @@ def build_parser() -> argparse.ArgumentParser:
         options = subcommands.add_parser(name, help=about.splitlines()[0], description=about)
         kinds = get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            if kinds[parameter.name] is Campaign:
+                for rule in RULES:
+                    options.add_argument(f"--{rule}", metavar="SQL_CONDITION")
+                continue
             is_required = parameter.default is parameter.empty
             options.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
@@ -233,16 +304,33 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job named on the command line, logging its reports."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
+    if RULES[0] in options:
+        options["campaign"] = Campaign(*map(options.pop, RULES))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = build_session(f"propensa {command}", settings=FULL_SIZED_FILES)
+    spark = build_session(f"propensa {command}")
     COMMANDS[command](spark, **options)
     for query in spark.streams.active:
         query.awaitTermination()
 
 
-def _extract(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path, schemas.LABELLED_EXTRACT)
+def _spec(
+    standard: FeatureSpec,
+    keys: Sequence[str],
+    label: str,
+    categorical: Sequence[str],
+    numeric: Sequence[str],
+    binned: Sequence[str] = (),
+) -> FeatureSpec:
+    edges = {}
+    for name, _, numbers in (option.partition("=") for option in binned):
+        if not numbers:
+            raise ValueError(f"The binned column {name} needs edges, as in {name}=0,1,2.")
+        edges[name] = sorted(map(float, numbers.split(",")))
+    spec = replace(standard, keys=tuple(keys), label=label.lower())
+    if categorical or numeric or binned:
+        return replace(spec, categorical=categorical, binned=edges, numeric=numeric)
+    return spec
 
 
 def _transactions(spark: SparkSession, table: Table) -> DataFrame:

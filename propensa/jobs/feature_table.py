@@ -11,7 +11,7 @@ from propensa.functions.months import month_end, require_month_start, run_dates
 from propensa.operators.dedupe import require_unique
 from propensa.operators.joins import join_feature_sets
 from propensa.plans import cohorts, features
-from propensa.plans.rules import ACCOUNT
+from propensa.plans.rules import ACCOUNT, Campaign
 from propensa.reporting import JobResult, Reports
 from propensa.sources.catalog import ORC, Table, replace_partitions, replace_table
 from propensa.sources.scratch import materialize
@@ -19,13 +19,18 @@ from propensa.sources.warehouse import Warehouse
 
 
 def build_feature_table(
-    spark: SparkSession, source_database: str, output: Table, run_date: date, model_id: str
+    spark: SparkSession,
+    source_database: str,
+    output: Table,
+    run_date: date,
+    model_id: str,
+    campaign: Campaign = Campaign(),
 ) -> JobResult:
     """Replace ``output`` with one row of features for every account to score.
 
     The steps stay beside it for inspection, as ``<model_id>_population``, ``_snapshot``,
     ``_lookback`` and ``_combined``. Every run replaces all five tables, so it ends the same
-    wherever an earlier one stopped.
+    wherever an earlier one stopped. The keys are checked before ``output`` is published.
     """
     require_month_start(run_date)
     warehouse = Warehouse.in_database(spark, source_database)
@@ -33,16 +38,19 @@ def build_feature_table(
     def stage(name: str, frame: DataFrame) -> DataFrame:
         return replace_table(frame, Table(output.database, f"{model_id}_{name}"), ORC)
 
-    population = stage("population", cohorts.scoring_population(warehouse.accounts, run_date))
+    eligible = cohorts.scoring_population(warehouse.accounts, run_date, campaign)
+    population = stage("population", eligible)
     keys = population.select(*ACCOUNT).distinct()
     snapshot = stage("snapshot", features.snapshot_features(keys, warehouse.snapshots, run_date))
     lookback = stage("lookback", features.lookback_features(keys, warehouse.transactions, run_date))
     combined = stage("combined", join_feature_sets(population, [snapshot, lookback], ACCOUNT))
-    final = replace_table(features.stamp_for_scoring(combined, run_date, model_id), output, ORC)
-
     reports = Reports()
-    reports.add("feature table", accounts=require_unique(final, ACCOUNT))
-    return JobResult(final, reports)
+
+    def check(rows: DataFrame) -> None:
+        reports.add("feature table", accounts=require_unique(rows, ACCOUNT))
+
+    stamped = features.stamp_for_scoring(combined, run_date, model_id)
+    return JobResult(replace_table(stamped, output, ORC, check), reports)
 
 
 def backfill_feature_table(

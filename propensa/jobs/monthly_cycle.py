@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -16,7 +17,8 @@ from propensa.jobs.feature_table import build_feature_table
 from propensa.jobs.training_set import build_training_set
 from propensa.jobs.validation import validate_last_month
 from propensa.ml.boosting import Boosting
-from propensa.ml.spec import MONTHLY_FEATURES
+from propensa.ml.spec import MONTHLY_FEATURES, FeatureSpec
+from propensa.plans.rules import Campaign
 from propensa.reporting import JobResult, Reports
 from propensa.sources import files
 from propensa.sources.catalog import Table, get_property, set_property
@@ -47,6 +49,8 @@ class MonthlyCycle:
     output_database: str
     folder: str
     settings: Boosting = Boosting()
+    campaign: Campaign = Campaign()
+    spec: FeatureSpec = MONTHLY_FEATURES
 
     def path(self, name: str) -> str:
         """Where this cycle keeps its 'training_set' or its 'model'."""
@@ -56,53 +60,63 @@ class MonthlyCycle:
         """This model's 'features', 'scores' or 'validation' table."""
         return Table(self.output_database, f"{self.model_id}_{name}")
 
-    def run(self, spark: SparkSession, today: date | None = None) -> Reports:
-        """Run from the first unfinished stage on.
+    def run(self, spark: SparkSession, today: date | None = None, restart: bool = False) -> Reports:
+        """Resume an unfinished cycle. Rebuild a finished one, or any with ``restart``.
 
         The last thing a stage does is to mark its output, by extending the mark of the stage
-        before. So an output that is half written, or was made from other inputs, is redone.
-        While the month is open the cycle ends with the scores; run it again later to validate.
+        before, and the first mark holds the sources and all settings. So an output that is half
+        written, or was made otherwise, is redone. While the month is open the cycle ends with the
+        scores, and the first run after it validates those very scores.
         """
         require_month_start(self.run_date)
         stages = self._stages(spark)
         if (today or date.today()) < shift_month(self.run_date, 1):
             stages.pop()
 
-        reports, earlier = Reports(), f"{self.model_id}/{self.run_date}"
+        marks = [hashlib.sha256(repr(self).encode()).hexdigest()]
         for stage in stages:
             mark = _read_mark(spark, stage.output) or ""
-            is_finished = mark.rpartition("/")[0] == earlier
-            if not is_finished:
-                reports.update(stage.run().reports)
-                mark = f"{earlier}/{uuid.uuid4().hex}"
-                _write_mark(spark, stage.output, mark)
-            reports.add("stages", stage=stage.name, action="kept" if is_finished else "ran")
-            earlier = mark
+            if mark.rpartition("/")[0] != marks[-1]:
+                break
+            marks.append(mark)
+        n_kept = 0 if restart or len(marks) > len(stages) else len(marks) - 1
+
+        reports, mark = Reports(), marks[n_kept]
+        for stage in stages[:n_kept]:
+            reports.add("stages", stage=stage.name, action="kept")
+        for stage in stages[n_kept:]:
+            reports.update(stage.run().reports)
+            mark = f"{mark}/{uuid.uuid4().hex}"
+            _write_mark(spark, stage.output, mark)
+            reports.add("stages", stage=stage.name, action="ran")
         return reports
 
     def _stages(self, spark: SparkSession) -> list[_Stage]:
         training_set, model = self.path("training_set"), self.path("model")
         features, scores, validation = map(self.table, ("features", "scores", "validation"))
-        source, run_date = self.source_database, self.run_date
+        source, run_date, campaign = self.source_database, self.run_date, self.campaign
 
         def build() -> JobResult:
             warehouse = Warehouse.in_database(spark, source)
             month_before = shift_month(run_date, -1)
-            return build_training_set(warehouse, month_before, training_set, overwrite=True)
+            return build_training_set(
+                warehouse, month_before, training_set, overwrite=True, campaign=campaign
+            )
 
         def train() -> JobResult:
             rows = files.read_parquet(spark, training_set)
-            return train_boosted_model(rows, model, MONTHLY_FEATURES, self.settings)
+            return train_boosted_model(rows, model, self.spec, self.settings)
 
         def describe() -> JobResult:
-            return build_feature_table(spark, source, features, run_date, self.model_id)
+            return build_feature_table(spark, source, features, run_date, self.model_id, campaign)
 
         def publish() -> JobResult:
             return publish_scores(spark, features, scores, model)
 
         def validate() -> JobResult:
             tables = scores, Table(source, "equip_txn"), validation
-            return validate_last_month(spark, *tables, shift_month(run_date, 1), self.model_id)
+            run = shift_month(run_date, 1), self.model_id
+            return validate_last_month(spark, *tables, *run, campaign=campaign)
 
         return [
             _Stage("training set", training_set, build),

@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensa.functions.months import require_month_start
+from propensa.functions.months import month_of, require_month_start, shift_month
 from propensa.plans import cohorts, features
-from propensa.plans.rules import ACCOUNT, LABEL
+from propensa.plans.rules import ACCOUNT, LABEL, Campaign
 from propensa.reporting import JobResult, Reports
-from propensa.sources import files
+from propensa.sources import files, schemas
 from propensa.sources.catalog import Table, read_table, replace_table
 from propensa.sources.scratch import materialize
 from propensa.sources.warehouse import Warehouse
 
 COHORT_COLUMNS = (*ACCOUNT, "pymnt_dt", LABEL)
 
+# In a backfilled month's folder: a checksum of the source rows that it was built from.
+INPUT_FILE = "_INPUT"
+
 
 def build_training_set(
-    warehouse: Warehouse, run_date: date, output: str, overwrite: bool = False
+    warehouse: Warehouse,
+    run_date: date,
+    output: str,
+    overwrite: bool = False,
+    campaign: Campaign = Campaign(),
 ) -> JobResult:
     """Write one month's training set to a Parquet folder, which by default must be new."""
     require_month_start(run_date)
     if not overwrite and files.exists(warehouse.accounts.sparkSession, output):
         raise FileExistsError(f"The training set {output} already exists.")
     mode = "overwrite" if overwrite else "errorifexists"
-    stored = files.write_parquet(features.training_set(warehouse, run_date), output, mode)
+    stored = files.write_parquet(features.training_set(warehouse, run_date, campaign), output, mode)
 
     n_accounts, n_rows = stored.agg(F.count_distinct(*ACCOUNT), F.count("*")).first()
     reports = Reports()
@@ -38,21 +46,39 @@ def build_training_set(
 def backfill_training_sets(warehouse: Warehouse, output: str) -> JobResult:
     """Write the training set of every month to ``<output>/run_date=<month>``.
 
-    Months that an earlier run finished are left alone. Any other is built and replaces whatever
-    a stopped run left of it.
+    A month that an earlier run finished from the same input is left alone. Any other is built, so
+    after late rows or a stop the result is that of a fresh run.
     """
     spark = warehouse.accounts.sparkSession
-    finished = files.complete_partitions(spark, output, "run_date")
-    missing = ~F.col("rpt_mth").isin([date.fromisoformat(month) for month in finished])
-    sets = features.training_sets(warehouse, missing)
-    writer = files.compacted(sets, ["run_date"]).write.partitionBy("run_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(output)
-
-    months = files.partition_values(spark, output, "run_date")
-    for month in months:
-        files.mark_complete(spark, f"{output}/run_date={month}")
+
+    def folder(month: date) -> str:
+        return f"{output}/run_date={month}"
+
+    def stored_months() -> list[date]:
+        return [*map(date.fromisoformat, files.partition_values(spark, output, "run_date"))]
+
+    inputs = _SourceChecksums(warehouse)
+    before = {month: files.entries(spark, folder(month)) for month in stored_months()}
+    kept = [
+        month
+        for month, names in before.items()
+        if files.SUCCESS in names
+        and files.read_text(spark, f"{folder(month)}/{INPUT_FILE}") == inputs.behind(month)
+    ]
+    sets = features.training_sets(warehouse, ~F.col("rpt_mth").isin(kept))
+    with files.full_sized_files(spark):
+        writer = files.compacted(sets, ["run_date"]).write.partitionBy("run_date")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(output)
+
+    built = [month for month in stored_months() if month not in kept]
+    for month in built:
+        has_no_rows_now = files.entries(spark, folder(month)) == before.get(month)
+        if has_no_rows_now:
+            files.write_parquet(sets.drop("run_date").limit(0), folder(month), "overwrite")
+        files.write_text(spark, f"{folder(month)}/{INPUT_FILE}", inputs.behind(month))
+        files.mark_complete(spark, folder(month))
     reports = Reports()
-    reports.add("backfill", months_built=len(months) - len(finished), months_kept=len(finished))
+    reports.add("backfill", months_built=len(built), months_kept=len(kept))
     stored = spark.read.schema(sets.schema).parquet(output)
     return JobResult(stored.select(*sets.columns), reports)
 
@@ -88,3 +114,31 @@ def rerun_cohort(
     reports = Reports()
     reports.add_summary("changes", compared.groupBy("change_kind").count())
     return JobResult(compared, reports)
+
+
+class _SourceChecksums:
+    """Sums of row hashes by month: one scan of each source, which shuffles only those sums."""
+
+    def __init__(self, warehouse: Warehouse):
+        sold = warehouse.transactions.select(*schemas.TRANSACTIONS.names)
+        self.transactions = self._by_month(sold.drop("item_desc", "load_ts"), F.col("rpt_mth"))
+        self.snapshots = self._by_month(warehouse.snapshots, F.col("rpt_mth"))
+        open_until = F.coalesce("acct_term_dt", F.lit(date.max))
+        records = warehouse.accounts.select(*ACCOUNT, "acct_term_dt")
+        self.accounts = self._by_month(records, open_until)
+
+    def behind(self, run_date: date) -> str:
+        """A digest of all the rows that can reach the run date's training set."""
+        reaching = (
+            sum(checksum for month, checksum in self.transactions.items() if month <= run_date),
+            self.snapshots.get(shift_month(run_date, -1)),
+            sum(checksum for month, checksum in self.accounts.items() if month >= run_date),
+        )
+        return hashlib.sha256(repr(reaching).encode()).hexdigest()
+
+    @staticmethod
+    def _by_month(rows: DataFrame, day: Column) -> dict[date, int]:
+        # The hash skips nulls, so it must also be told where they are.
+        content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        sums = rows.groupBy(month_of(day)).agg(F.sum(content.cast("decimal(28,0)")))
+        return {month: int(checksum) for month, checksum in sums.collect() if month}

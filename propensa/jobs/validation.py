@@ -9,19 +9,24 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from propensa.functions.months import require_month_start
 from propensa.plans import outcomes
+from propensa.plans.rules import Campaign
 from propensa.reporting import JobResult
 from propensa.sources import schemas
 from propensa.sources.catalog import Table, read_table, replace_partitions, replace_table
 
 
 def attach_outcomes(
-    spark: SparkSession, scores: Table, transactions: Table, output: Table, run_date: date
+    spark: SparkSession,
+    scores: Table,
+    transactions: Table,
+    output: Table,
+    run_date: date,
+    campaign: Campaign = Campaign(),
 ) -> JobResult:
     """Replace ``output`` with every score row, flagged by whether it bought in the run month."""
     require_month_start(run_date)
-    flagged = outcomes.attach_outcomes(
-        read_table(spark, scores), read_table(spark, transactions, schemas.TRANSACTIONS), run_date
-    )
+    sold = read_table(spark, transactions, schemas.TRANSACTIONS, keep_others=True)
+    flagged = outcomes.attach_outcomes(read_table(spark, scores), sold, run_date, campaign)
     return JobResult(replace_table(flagged, output))
 
 
@@ -33,6 +38,7 @@ def validate_last_month(
     run_date: date,
     model_id: str,
     date_column: str = "rpt_mth",
+    campaign: Campaign = Campaign(),
 ) -> JobResult:
     """Replace ``output`` with one model's scores and outcomes of the month before the run date."""
     require_month_start(run_date)
@@ -40,10 +46,11 @@ def validate_last_month(
     needed = [StructField(dated, DateType()), *(schemas.SCORES[c] for c in outcomes.VALIDATED)]
     rows = outcomes.validation_table(
         read_table(spark, scores, StructType(needed)),
-        read_table(spark, transactions, schemas.TRANSACTIONS),
+        read_table(spark, transactions, schemas.TRANSACTIONS, keep_others=True),
         run_date,
         model_id,
         dated,
+        campaign=campaign,
     )
     return JobResult(replace_table(rows, output))
 

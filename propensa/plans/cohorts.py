@@ -2,46 +2,48 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propensa.operators.dedupe import latest_per_key
 from propensa.plans import rules
-from propensa.plans.rules import ACCOUNT, LABEL
+from propensa.plans.rules import ACCOUNT, LABEL, Campaign
 
 ACCOUNT_MONTH = ("rpt_mth", *ACCOUNT)
 
 
-def account_activity(transactions: DataFrame, purchase: Column | None = None) -> DataFrame:
+def account_activity(transactions: DataFrame, campaign: Campaign = Campaign()) -> DataFrame:
     """Each account's latest ``upgrade_dt`` and ``purchase_dt`` in every month it has either.
 
     Cohort and label both follow from this one aggregation, so the transactions are read once and
     the busiest account shrinks to a row per task before the shuffle. ``purchase_days`` has a bit
-    for each day of the month with a purchase. Pass ``purchase`` to predict another outcome.
+    for each day of the month with a purchase. A ``campaign`` may redefine both events.
     """
-    purchase = rules.is_purchase() if purchase is None else purchase
+    upgrade, purchase = campaign.is_cohort(), campaign.is_target()
     paid = F.col("pymnt_dt")
     return (
-        transactions.where(rules.booked_when_paid() & (rules.is_upgrade() | purchase))
+        transactions.where(rules.booked_when_paid() & (upgrade | purchase))
         .groupBy(*ACCOUNT_MONTH)
         .agg(
-            F.max(F.when(rules.is_upgrade(), paid)).alias("upgrade_dt"),
+            F.max(F.when(upgrade, paid)).alias("upgrade_dt"),
             F.max(F.when(purchase, paid)).alias("purchase_dt"),
             F.bit_or(F.when(purchase, F.expr("1L << day(pymnt_dt)"))).alias("purchase_days"),
         )
     )
 
 
-def while_open(activity: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Keep the activity of accounts that any record shows as not closed before its month."""
-    open_until = accounts.groupBy(*ACCOUNT).agg(
-        F.max(F.coalesce("acct_term_dt", F.lit(date.max))).alias("open_until")
-    )
-    joined = activity.join(open_until, list(ACCOUNT))
+def open_until(accounts: DataFrame) -> DataFrame:
+    """Each account with the last day on which any of its records shows it as not closed."""
+    last_day = F.max(F.coalesce("acct_term_dt", F.lit(date.max)))
+    return accounts.groupBy(*ACCOUNT).agg(last_day.alias("open_until"))
+
+
+def while_open(activity: DataFrame, lifetimes: DataFrame) -> DataFrame:
+    """Keep the activity of accounts that were, by ``open_until``, not closed before its month."""
+    joined = activity.join(lifetimes, list(ACCOUNT))
     return joined.where(F.col("open_until") >= F.col("rpt_mth")).drop("open_until")
 
 
@@ -69,34 +71,37 @@ def label_activity(activity: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def labelled_cohort(
-    transactions: DataFrame, accounts: DataFrame, run_date: date, purchase: Column | None = None
+    transactions: DataFrame, accounts: DataFrame, run_date: date, campaign: Campaign = Campaign()
 ) -> DataFrame:
     """One month's upgrading accounts with both labels."""
     month = transactions.where(rules.paid_and_booked_in(run_date))
-    return label_activity(account_activity(month, purchase), accounts)
+    return label_activity(account_activity(month, campaign), accounts)
 
 
-def training_cohort(transactions: DataFrame, accounts: DataFrame, run_date: date) -> DataFrame:
+def training_cohort(
+    transactions: DataFrame, accounts: DataFrame, run_date: date, campaign: Campaign = Campaign()
+) -> DataFrame:
     """The open accounts that took a financed upgrade in the month, with its latest date."""
-    upgrades = transactions.where(rules.is_upgrade())
-    return labelled_cohort(upgrades, accounts, run_date).select(*ACCOUNT, "pymnt_dt", "rpt_mth")
+    cohort = labelled_cohort(transactions.where(campaign.is_cohort()), accounts, run_date, campaign)
+    return cohort.select(*ACCOUNT, "pymnt_dt", "rpt_mth")
 
 
-def monthly_buyers(transactions: DataFrame, purchase: Column | None = None) -> DataFrame:
+def monthly_buyers(transactions: DataFrame, campaign: Campaign = Campaign()) -> DataFrame:
     """One row per month and buying account, with its latest purchase date."""
-    purchase = rules.is_purchase() if purchase is None else purchase
     return (
-        transactions.where(rules.booked_when_paid() & purchase)
+        transactions.where(rules.booked_when_paid() & campaign.is_target())
         .groupBy(*ACCOUNT_MONTH)
         .agg(F.max("pymnt_dt").alias("pymnt_dt"), F.lit(1).alias("accessory"))
     )
 
 
-def monthly_target(transactions: DataFrame, run_date: date) -> DataFrame:
-    """The accounts that bought an accessory online in one month, known to billing or not."""
-    buyers = monthly_buyers(transactions.where(rules.paid_and_booked_in(run_date)))
-    item_class = F.lit(rules.ACCESSORY_CLASS).alias("eqp_class_desc")
-    return buyers.select(*ACCOUNT, item_class, "pymnt_dt", "accessory")
+def monthly_target(
+    transactions: DataFrame, run_date: date, campaign: Campaign = Campaign()
+) -> DataFrame:
+    """The accounts that bought in one month, known to billing or not, with their last purchase."""
+    purchases = transactions.where(rules.paid_and_booked_in(run_date) & campaign.is_target())
+    described = purchases.select(*ACCOUNT, "eqp_class_desc", "pymnt_dt")
+    return latest_per_key(described, ACCOUNT, "pymnt_dt").withColumn("accessory", F.lit(1))
 
 
 def label_rates(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -116,26 +121,25 @@ def label_rates(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def scoring_population(accounts: DataFrame, run_date: date) -> DataFrame:
+def scoring_population(
+    accounts: DataFrame, run_date: date, campaign: Campaign = Campaign()
+) -> DataFrame:
     """The accounts to score. One whose records differ in system or area appears for each."""
-    eligible = accounts.where(_eligible(run_date))
+    eligible = accounts.where(campaign.is_scored(run_date))
     return eligible.select(*ACCOUNT, "sor_id", F.col("home_area_cd").alias("area_cd")).distinct()
 
 
 def scoring_accounts(accounts: DataFrame, run_date: date) -> DataFrame:
     """The keys of the accounts to score, each once."""
-    return accounts.where(_eligible(run_date)).select(*ACCOUNT).distinct()
+    return accounts.where(Campaign().is_scored(run_date)).select(*ACCOUNT).distinct()
 
 
 def scoring_accounts_by_month(accounts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """One row per ``run_date`` and account to score then, from a single pass."""
-    eligible_in = F.array_compact(F.array(*(F.when(_eligible(day), day) for day in run_dates)))
+    days = (F.when(Campaign().is_scored(day), day) for day in run_dates)
+    eligible_in = F.array_compact(F.array(*days))
     return accounts.select(F.explode(eligible_in).alias("run_date"), *ACCOUNT).distinct()
 
 
-def _eligible(run_date: date) -> Column:
-    return reduce(operator.and_, rules.population_rules(run_date))
-
-
 def _upgraders(activity: DataFrame, accounts: DataFrame) -> DataFrame:
-    return while_open(activity.where(F.col("upgrade_dt").isNotNull()), accounts)
+    return while_open(activity.where(F.col("upgrade_dt").isNotNull()), open_until(accounts))

@@ -18,7 +18,7 @@ from propensa.functions.numbers import money_total, total
 from propensa.operators.dedupe import one_per_key
 from propensa.operators.joins import join_feature_sets, join_lookup, zero_filled
 from propensa.plans import cohorts, rules
-from propensa.plans.rules import ACCOUNT, CHANNEL, LABEL, LOOKBACK_MONTHS
+from propensa.plans.rules import ACCOUNT, CHANNEL, LABEL, LOOKBACK_MONTHS, Campaign
 from propensa.sources.scratch import materialize
 from propensa.sources.warehouse import Warehouse
 
@@ -206,9 +206,11 @@ def account_features_by_month(
     return join_feature_sets(filled, [spending], keys).drop("n_channels")
 
 
-def training_set(warehouse: Warehouse, run_date: date) -> DataFrame:
+def training_set(
+    warehouse: Warehouse, run_date: date, campaign: Campaign = Campaign()
+) -> DataFrame:
     """One month's cohort with its training label and the five features."""
-    cohort = cohorts.labelled_cohort(warehouse.transactions, warehouse.accounts, run_date)
+    cohort = cohorts.labelled_cohort(warehouse.transactions, warehouse.accounts, run_date, campaign)
     return account_features(cohort.select(*ACCOUNT, LABEL), warehouse, run_date)
 
 
@@ -223,9 +225,11 @@ def training_sets(warehouse: Warehouse, months: Column | None = None) -> DataFra
     return account_features_by_month(base, warehouse, first, last)
 
 
-def scoring_features(warehouse: Warehouse, run_date: date, model_id: str) -> DataFrame:
+def scoring_features(
+    warehouse: Warehouse, run_date: date, model_id: str, campaign: Campaign = Campaign()
+) -> DataFrame:
     """The month's feature table for every account to score, without storing any stage."""
-    population = cohorts.scoring_population(warehouse.accounts, run_date)
+    population = cohorts.scoring_population(warehouse.accounts, run_date, campaign)
     return stamp_for_scoring(account_features(population, warehouse, run_date), run_date, model_id)
 
 

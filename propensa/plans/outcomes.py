@@ -10,21 +10,25 @@ from pyspark.sql import functions as F
 from propensa.functions.months import month_end, month_of, shift_month
 from propensa.operators.joins import join_feature_sets, join_lookup, zero_filled
 from propensa.plans import cohorts, rules
-from propensa.plans.rules import ACCOUNT, LABEL
+from propensa.plans.rules import ACCOUNT, LABEL, Campaign
 
 VALIDATED = ("score_model_id", "sor_id", *ACCOUNT, "score_value", "score_decile", "score_centile")
 
 
-def attach_outcomes(scores: DataFrame, transactions: DataFrame, run_date: date) -> DataFrame:
+def attach_outcomes(
+    scores: DataFrame, transactions: DataFrame, run_date: date, campaign: Campaign = Campaign()
+) -> DataFrame:
     """Every score row as it is, plus ``acc_flag``: whether the account bought in the run month."""
-    buyers = cohorts.monthly_target(transactions, run_date)
+    buyers = cohorts.monthly_target(transactions, run_date, campaign)
     flags = buyers.select(*ACCOUNT, F.col("accessory").alias(LABEL))
     return zero_filled(join_lookup(scores, flags, ACCOUNT), [LABEL])
 
 
-def with_target_value(scores: DataFrame, transactions: DataFrame, dated: str) -> DataFrame:
+def with_target_value(
+    scores: DataFrame, transactions: DataFrame, dated: str, campaign: Campaign = Campaign()
+) -> DataFrame:
     """Add ``target_value``: whether the account bought in the month of the ``dated`` column."""
-    buyers = cohorts.monthly_buyers(transactions).select(
+    buyers = cohorts.monthly_buyers(transactions, campaign).select(
         F.col("rpt_mth").alias("_month"), *ACCOUNT, F.col("accessory").alias("target_value")
     )
     monthly = scores.withColumn("_month", month_of(dated))
@@ -45,11 +49,14 @@ def known_at_month_end(transactions: DataFrame) -> DataFrame:
 
 
 def validation_rows(
-    scores: DataFrame, transactions: DataFrame, dated: str = "rpt_mth"
+    scores: DataFrame,
+    transactions: DataFrame,
+    dated: str = "rpt_mth",
+    campaign: Campaign = Campaign(),
 ) -> DataFrame:
     """The distinct scores, dated ``validation_dt``, each with the outcome of its own month."""
     distinct = scores.select(F.col(dated).alias("validation_dt"), *VALIDATED).distinct()
-    return with_target_value(distinct, transactions, "validation_dt")
+    return with_target_value(distinct, transactions, "validation_dt", campaign)
 
 
 def validation_table(
@@ -59,9 +66,11 @@ def validation_table(
     model_id: str,
     dated: str = "rpt_mth",
     now: datetime | None = None,
+    campaign: Campaign = Campaign(),
 ) -> DataFrame:
     """One model's scores of the month *before* the run date, with outcomes and an audit time."""
     month = shift_month(run_date, -1)
     run = scores.where((F.col(dated) == month_end(month)) & (F.col("score_model_id") == model_id))
-    rows = validation_rows(run, transactions.where(rules.paid_and_booked_in(month)), dated)
+    sold = transactions.where(rules.paid_and_booked_in(month))
+    rows = validation_rows(run, sold, dated, campaign)
     return rows.withColumn("insert_dt", F.current_timestamp() if now is None else F.lit(now))

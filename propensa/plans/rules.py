@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
@@ -67,3 +68,31 @@ def population_rules(run_date: date) -> list[Column]:
         not_ended_before("acct_term_dt", run_date),
         F.upper("sor_id") == MAIN_BILLING_SYSTEM,
     ]
+
+
+@dataclass(frozen=True)
+class Campaign:
+    """Whom to learn from, what to predict and whom to score, where that is not the standard.
+
+    ``cohort`` and ``target`` are SQL conditions on a transaction, and ``population`` is one on an
+    account record. They may use any column of their table, and null fails. The conditions on dates
+    always apply as well, and the features stay the same.
+    """
+
+    cohort: str | None = None
+    target: str | None = None
+    population: str | None = None
+
+    def is_cohort(self) -> Column:
+        """The transaction puts its account into the month's cohort."""
+        return F.expr(self.cohort) if self.cohort else is_upgrade()
+
+    def is_target(self) -> Column:
+        """The transaction is the outcome being predicted."""
+        return F.expr(self.target) if self.target else is_purchase()
+
+    def is_scored(self, run_date: date) -> Column:
+        """The record makes its account part of the run date's population."""
+        is_active, is_opened, is_not_closed, is_main_system = population_rules(run_date)
+        is_chosen = F.expr(self.population) if self.population else is_active & is_main_system
+        return is_chosen & is_opened & is_not_closed

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from propensa.ml import profile
 from propensa.ml.bundle import load_model, save_model
 from propensa.ml.preparation import binned_features, binned_preparation
+from propensa.ml.relevance import correlations
 from propensa.ml.spec import ACCOUNT_EXTRACT as SPEC
 from propensa.operators.cells import FEATURES
 from propensa.queries.inputs import per_table
@@ -79,6 +80,29 @@ FROM model_train
 """
 
 
+_CORRELATED = [*SPEC.numeric, *(f"{name}_bkt" for name in SPEC.binned), SPEC.label]
+
+
+def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the prepared numbers and the label go together, to spot redundant or leaking features."""
+    training = read_named(spark, data_dir, "model_train")
+    return correlations(binned_preparation(SPEC).fit(training).transform(training), _CORRELATED)
+
+
+FEATURE_CORRELATION_SQL = f"""
+WITH ranked AS (
+    SELECT cust_id, acct_num, name, v,
+           rank() OVER (PARTITION BY name ORDER BY v)
+               + (count(*) OVER (PARTITION BY name, v) - 1) / 2 AS r
+    FROM ({PREPARE_BINNED_SQL}) UNPIVOT (v FOR name IN ({", ".join(_CORRELATED)}))
+), finite AS (SELECT *, if(isfinite(v), v, NULL) AS f FROM ranked)
+SELECT a.name AS column_a, b.name AS column_b, count(*) AS n_rows,
+       if(count(a.f + b.f) = count(*), nullif(corr(a.f, b.f), 'NaN'::DOUBLE), NULL) AS pearson,
+       nullif(corr(a.r, b.r), 'NaN'::DOUBLE) AS spearman
+FROM finite a JOIN finite b USING (cust_id, acct_num) WHERE a.name < b.name GROUP BY ALL
+"""
+
+
 def prepare_scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts to score, filled and binned by a saved and reloaded training preparation."""
     training, scoring = _training_and_scoring(spark, data_dir)

@@ -9,7 +9,7 @@ from propensa.functions.months import shift_month
 from propensa.jobs.training_set import rerun_cohort, store_cohort
 from propensa.plans import cohorts, quality
 from propensa.queries import sql_parts as sql
-from propensa.queries.inputs import RUN_DATE, scratch_database
+from propensa.queries.inputs import RUN_DATE, in_scratch_database
 from propensa.sources.catalog import Table
 from propensa.sources.warehouse import read_named
 
@@ -78,10 +78,14 @@ GROUP BY rpt_mth
 def late_rows_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cohort as known when the month closed, redo it with late rows, and compare."""
     transactions, accounts = _transactions_and_accounts(spark, data_dir)
-    table = Table(scratch_database(spark, data_dir), "cohort")
     on_time = transactions.where(F.col("load_ts") < shift_month(RUN_DATE, 1))
-    store_cohort(on_time, accounts, RUN_DATE, table)
-    return rerun_cohort(transactions, accounts, RUN_DATE, table).data
+
+    def run(database: str) -> DataFrame:
+        table = Table(database, "cohort")
+        store_cohort(on_time, accounts, RUN_DATE, table)
+        return rerun_cohort(transactions, accounts, RUN_DATE, table).data
+
+    return in_scratch_database(spark, data_dir, [], run)
 
 
 LATE_ROWS_RERUN_SQL = f"""

@@ -9,7 +9,7 @@ from propensa.jobs.training_set import backfill_training_sets, build_training_se
 from propensa.jobs.upkeep import roll_channel_totals
 from propensa.plans import cohorts, features
 from propensa.queries import sql_parts as sql
-from propensa.queries.inputs import FIRST_RUN_DATE, MODEL_ID, RUN_DATE, scratch_database
+from propensa.queries.inputs import FIRST_RUN_DATE, MODEL_ID, RUN_DATE, in_scratch_database
 from propensa.sources.catalog import Table
 from propensa.sources.scratch import scratch_folder
 from propensa.sources.warehouse import USUAL_NAMES, Warehouse, read_named
@@ -127,9 +127,12 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows, built from catalog tables through four stored ORC stages."""
-    database = scratch_database(spark, data_dir, *USUAL_NAMES)
-    output = Table(database, "features")
-    return build_feature_table(spark, database, output, RUN_DATE, MODEL_ID).data
+
+    def run(database: str) -> DataFrame:
+        output = Table(database, "features")
+        return build_feature_table(spark, database, output, RUN_DATE, MODEL_ID).data
+
+    return in_scratch_database(spark, data_dir, USUAL_NAMES, run)
 
 
 SCORING_FEATURES_SQL = SCORING_FEATURES_JOB_SQL = f"""
@@ -146,9 +149,13 @@ FROM {sql.BASE_WITH_FEATURES}
 
 def scoring_features_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population and features of six past months in one table, to try new models on."""
-    output = Table(scratch_database(spark, data_dir), "feature_history")
     warehouse = Warehouse.in_folder(spark, data_dir)
-    return backfill_feature_table(warehouse, FIRST_RUN_DATE, RUN_DATE, output).data
+
+    def run(database: str) -> DataFrame:
+        output = Table(database, "feature_history")
+        return backfill_feature_table(warehouse, FIRST_RUN_DATE, RUN_DATE, output).data
+
+    return in_scratch_database(spark, data_dir, [], run)
 
 
 SCORING_FEATURES_BACKFILL_SQL = f"""

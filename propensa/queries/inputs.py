@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from propensa.operators.joins import stacked
 from propensa.sources.catalog import Table
 from propensa.sources.files import qualified
-from propensa.sources.scratch import scratch_folder
+from propensa.sources.scratch import materialize, scratch_folder
 from propensa.sources.warehouse import read_named
 
 RUN_DATE = date(2021, 5, 1)
@@ -22,15 +22,25 @@ BASE_MODEL_ID = "acc_base_v1"
 TRIAL_MODEL_ID = "acc_trial_v2"
 
 
-def scratch_database(spark: SparkSession, data_dir: str, *tables: str) -> str:
-    """A new database in the shared folder, with the named tables attached where they lie."""
-    database = f"propensa_{uuid.uuid4().hex}"
-    location = scratch_folder(spark, "database")
-    spark.sql(f"CREATE DATABASE {database} LOCATION :location", {"location": location})
+def attach_tables(spark: SparkSession, database: str, data_dir: str, tables: Sequence[str]) -> None:
+    """Enter tables of a folder in a database. They stay where they lie, also if it is dropped."""
     for name in tables:
         path = qualified(spark, f"{data_dir}/{name}.parquet")
         spark.catalog.createTable(str(Table(database, name)), path, "parquet")
-    return database
+
+
+def in_scratch_database(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], job: Callable[[str], DataFrame]
+) -> DataFrame:
+    """Run a job in a new database with the named tables, and keep nothing but its result."""
+    database = f"propensa_{uuid.uuid4().hex}"
+    location = scratch_folder(spark, "database")
+    spark.sql(f"CREATE DATABASE {database} LOCATION :location", {"location": location})
+    try:
+        attach_tables(spark, database, data_dir, tables)
+        return materialize(job(database))
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
 def per_table(

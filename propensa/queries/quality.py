@@ -9,7 +9,7 @@ from propensa.operators.dedupe import latest_per_key, one_per_key
 from propensa.plans import quality
 from propensa.plans.rules import ACCOUNT
 from propensa.queries import sql_parts as sql
-from propensa.queries.inputs import RUN_DATE, per_table, scratch_database
+from propensa.queries.inputs import RUN_DATE, in_scratch_database, per_table
 from propensa.sources.catalog import Table
 from propensa.sources.scratch import scratch_folder
 from propensa.sources.warehouse import Warehouse, read_named
@@ -39,8 +39,12 @@ SELECT DISTINCT ON (cust_id, acct_num) * FROM cust_account ORDER BY ALL DESC NUL
 
 def compact_orc_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the transactions as an ORC table, and return monthly control totals read from it."""
-    archive = Table(scratch_database(spark, data_dir), "transaction_archive")
-    return upkeep.archive_transactions(read_named(spark, data_dir, "equip_txn"), archive).data
+
+    def run(database: str) -> DataFrame:
+        archive = Table(database, "transaction_archive")
+        return upkeep.archive_transactions(read_named(spark, data_dir, "equip_txn"), archive).data
+
+    return in_scratch_database(spark, data_dir, [], run)
 
 
 COMPACT_ORC_TABLE_SQL = f"""

@@ -8,7 +8,7 @@ from propensa.functions.months import month_end, shift_month
 from propensa.plans import cohorts
 from propensa.queries import sql_parts as sql
 from propensa.queries.cohorts import labelled_cohort
-from propensa.queries.inputs import BASE_MODEL_ID, RUN_DATE, scratch_database
+from propensa.queries.inputs import BASE_MODEL_ID, RUN_DATE, in_scratch_database
 from propensa.sources import catalog, files, schemas
 from propensa.sources.catalog import Table
 from propensa.sources.scratch import scratch_folder
@@ -33,8 +33,11 @@ SCAN_PARQUET_SQL = "SELECT * FROM model_train"
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account records, read through a database whose name is known only at run time."""
-    table = Table(scratch_database(spark, data_dir, "cust_account"), "cust_account")
-    return catalog.read_table(spark, table, schemas.ACCOUNTS)
+
+    def read(database: str) -> DataFrame:
+        return catalog.read_table(spark, Table(database, "cust_account"), schemas.ACCOUNTS)
+
+    return in_scratch_database(spark, data_dir, ["cust_account"], read)
 
 
 SCAN_TABLE_SQL = "SELECT * FROM cust_account"
@@ -57,9 +60,12 @@ FROM {sql.COHORTS} WHERE rpt_mth = '2021-05-01' GROUP BY ALL
 
 def parameterized_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """This month's base run by decile. Names and values are bound, never pasted into the text."""
-    scores = Table(scratch_database(spark, data_dir, "score_history"), "score_history")
-    run = {"month_end": month_end(RUN_DATE), "model_id": BASE_MODEL_ID}
-    return spark.sql(RUN_BY_DECILE, {"scores": str(scores), "date_column": "rpt_mth", **run})
+    run = {"month_end": month_end(RUN_DATE), "model_id": BASE_MODEL_ID, "date_column": "rpt_mth"}
+
+    def ask(database: str) -> DataFrame:
+        return spark.sql(RUN_BY_DECILE, {"scores": str(Table(database, "score_history")), **run})
+
+    return in_scratch_database(spark, data_dir, ["score_history"], ask)
 
 
 PARAMETERIZED_QUERY_SQL = """
@@ -80,9 +86,13 @@ WRITE_PARQUET_SQL = f"SELECT * FROM {sql.BUYERS}"
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A population table after two monthly runs: nothing of the first is left."""
     accounts = read_named(spark, data_dir, "cust_account")
-    table = Table(scratch_database(spark, data_dir), "population")
-    catalog.replace_table(cohorts.scoring_population(accounts, shift_month(RUN_DATE, -1)), table)
-    return catalog.replace_table(cohorts.scoring_population(accounts, RUN_DATE), table)
+
+    def run_twice(database: str) -> DataFrame:
+        table, last_month = Table(database, "population"), shift_month(RUN_DATE, -1)
+        catalog.replace_table(cohorts.scoring_population(accounts, last_month), table)
+        return catalog.replace_table(cohorts.scoring_population(accounts, RUN_DATE), table)
+
+    return in_scratch_database(spark, data_dir, [], run_twice)
 
 
 REPLACE_TABLE_SQL = f"SELECT * FROM {sql.POPULATION}"

@@ -18,7 +18,7 @@ from propensa.streaming.scoring import append_scores
 
 def _transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_named(spark, data_dir, "equip_txn").drop("item_desc")
-    return replay(history, scratch_folder(spark, "landing"), ["load_ts", *ACCOUNT])
+    return replay(history, scratch_folder(spark, "landing"))
 
 
 def stream_monthly_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +77,6 @@ def stream_account_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts to score, passed through the saved boosted model in several batches."""
     model_path = saved_boosted_model(spark, data_dir)
     accounts = read_named(spark, data_dir, "score_input")
-    stream = replay(accounts, scratch_folder(spark, "landing"), ACCOUNT)
+    stream = replay(accounts, scratch_folder(spark, "landing"))
     scores = append_scores(stream, model_path, scratch_folder(spark, "scores"))
     return scores.select(*ACCOUNT, "rpt_mth", "score_model_id", "score_value", SCORE)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.functions.months import month_end, shift_month
 from propensa.jobs import validation
+from propensa.jobs.calibration import calibrate_scores
 from propensa.plans import monitoring, outcomes
 from propensa.queries import sql_parts as sql
-from propensa.queries.inputs import BASE_MODEL_ID, RUN_DATE, TRIAL_MODEL_ID, scratch_database
+from propensa.queries.inputs import BASE_MODEL_ID, RUN_DATE, TRIAL_MODEL_ID, in_scratch_database
+from propensa.reporting import JobResult
 from propensa.sources.catalog import Table
 from propensa.sources.warehouse import read_named
 
@@ -18,15 +22,27 @@ def _scores_and_transactions(spark: SparkSession, data_dir: str) -> tuple[DataFr
     return read_named(spark, data_dir, "score_history"), read_named(spark, data_dir, "equip_txn")
 
 
-def _job_tables(spark: SparkSession, data_dir: str, output: str) -> list[Table]:
-    database = scratch_database(spark, data_dir, "score_history", "equip_txn")
-    return [Table(database, name) for name in ("score_history", "equip_txn", output)]
+def _on_tables(
+    spark: SparkSession, data_dir: str, job: Callable[..., JobResult], *arguments: object
+) -> DataFrame:
+    """Run a job that takes a score, a transaction and an output table."""
+    sources = ["score_history", "equip_txn"]
+
+    def run(database: str) -> DataFrame:
+        tables = (Table(database, name) for name in (*sources, "output"))
+        return job(spark, *tables, *arguments).data
+
+    return in_scratch_database(spark, data_dir, sources, run)
+
+
+def score_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This month's scores as buying probabilities, going by how last month's turned out."""
+    return _on_tables(spark, data_dir, calibrate_scores, RUN_DATE)
 
 
 def attach_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all published score rows, each marked with whether its account bought this month."""
-    tables = _job_tables(spark, data_dir, "scores_with_outcomes")
-    return validation.attach_outcomes(spark, *tables, RUN_DATE).data
+    return _on_tables(spark, data_dir, validation.attach_outcomes, RUN_DATE)
 
 
 ATTACH_OUTCOMES_JOB_SQL = f"""
@@ -40,9 +56,8 @@ FROM score_history s
 
 def validation_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Once the month is over, store the base model's scores for it beside the outcomes."""
-    tables = _job_tables(spark, data_dir, "validation")
     month_after = shift_month(RUN_DATE, 1)
-    return validation.validate_last_month(spark, *tables, month_after, BASE_MODEL_ID).data
+    return _on_tables(spark, data_dir, validation.validate_last_month, month_after, BASE_MODEL_ID)
 
 
 # Everything but insert_dt, which is the time of the run.
@@ -59,12 +74,16 @@ def validation_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Those two months thereby gain their late purchases, and the older ones stay as they were.
     """
     scores, transactions = _scores_and_transactions(spark, data_dir)
-    history = Table(scratch_database(spark, data_dir), "validation_history")
     last_month = month_end(shift_month(RUN_DATE, -1))
     closed = scores.where(F.col("rpt_mth") <= last_month)
-    validation.update_validation_history(closed, outcomes.known_at_month_end(transactions), history)
     recent = scores.where(F.col("rpt_mth") >= last_month)
-    return validation.update_validation_history(recent, transactions, history).data
+
+    def run(database: str) -> DataFrame:
+        history, on_time = Table(database, "history"), outcomes.known_at_month_end(transactions)
+        validation.update_validation_history(closed, on_time, history)
+        return validation.update_validation_history(recent, transactions, history).data
+
+    return in_scratch_database(spark, data_dir, [], run)
 
 
 VALIDATION_HISTORY_UPSERT_SQL = f"""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from propensa.sources.conform import conform
-from propensa.sources.files import compacted
+from propensa.sources.files import compacted, exists, full_sized_files
 
 MIB = 1024 * 1024
 
@@ -64,23 +66,46 @@ class Table:
         return f"`{self.database}`.`{self.name}`"
 
 
-def read_table(spark: SparkSession, table: Table, schema: StructType | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, table: Table, schema: StructType | None = None, keep_others: bool = False
+) -> DataFrame:
     """Read a table, checked against ``schema`` if one is declared."""
     if not spark.catalog.tableExists(str(table)):
         raise LookupError(f"The table {table} does not exist.")
     frame = spark.table(str(table))
-    return frame if schema is None else conform(frame, schema, str(table))
+    return frame if schema is None else conform(frame, schema, str(table), keep_others)
 
 
-def replace_table(frame: DataFrame, table: Table, storage: Storage = PARQUET) -> DataFrame:
+def replace_table(
+    frame: DataFrame,
+    table: Table,
+    storage: Storage = PARQUET,
+    check: Callable[[DataFrame], object] | None = None,
+) -> DataFrame:
     """Create the table or replace it, and return its contents.
 
-    The table is absent from the catalog until its files are complete, so it is never seen half
-    written. Its usual place in the database is spelled out, because Spark otherwise refuses to
-    write where a stopped run left files behind.
+    The rows are written under another name first, and ``check`` may reject them by raising. Only
+    then do they take the old table's place, so a failed write leaves that table as it was.
     """
     spark = frame.sparkSession
-    _writer(frame, storage).option("path", _usual_folder(spark, table)).saveAsTable(str(table))
+    staged = Table(table.database, f"{table.name}_staged_{uuid.uuid4().hex[:12]}")
+    try:
+        with _writer(frame, storage) as writer:
+            writer.saveAsTable(str(staged))
+        if check:
+            check(spark.table(str(staged)))
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {staged}")
+        raise
+
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if exists(spark, folder := _usual_folder(spark, table)):
+        # Spark will not rename a table into a folder that an external table or a stop has left.
+        with _writer(spark.table(str(staged)), storage) as writer:
+            writer.option("path", folder).saveAsTable(str(table))
+        spark.sql(f"DROP TABLE {staged}")
+    else:
+        spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
     return spark.table(str(table))
 
 
@@ -105,11 +130,11 @@ def replace_partitions(
         raise ValueError(f"{table} is not a {storage.format} table partitioned by {partition_by}.")
 
     rows = conform(frame, spark.table(str(table)).schema, f"New rows for {table}")
-    writer = _writer(rows, storage, partition_by)
-    writer.option("partitionOverwriteMode", "dynamic").save(details["location"])
+    with _writer(rows, storage, partition_by) as writer:
+        writer.option("partitionOverwriteMode", "dynamic").save(details["location"])
     for value in emptied:
-        nothing = _writer(rows.drop(partition_by).limit(0), storage)
-        nothing.save(f"{details['location']}/{partition_by}={value}")
+        with _writer(rows.drop(partition_by).limit(0), storage) as nothing:
+            nothing.save(f"{details['location']}/{partition_by}={value}")
     spark.catalog.recoverPartitions(str(table))
     return spark.table(str(table)).select(*frame.columns)
 
@@ -132,11 +157,12 @@ def _usual_folder(spark: SparkSession, table: Table) -> str:
     return f"{spark.catalog.getDatabase(table.database).locationUri}/{table.name.lower()}"
 
 
-def _writer(frame: DataFrame, storage: Storage, *partitions: str) -> DataFrameWriter:
-    if storage.compact:
-        frame = compacted(frame, partitions)
-    writer = frame.write.mode("overwrite").partitionBy(*partitions)
-    return writer.format(storage.format).options(**storage.options)
+@contextmanager
+def _writer(frame: DataFrame, storage: Storage, *partitions: str) -> Iterator[DataFrameWriter]:
+    rows = compacted(frame, partitions) if storage.compact else frame
+    writer = rows.write.mode("overwrite").partitionBy(*partitions)
+    with full_sized_files(frame.sparkSession) if storage.compact else nullcontext():
+        yield writer.format(storage.format).options(**storage.options)
 
 
 def _create_partitioned(

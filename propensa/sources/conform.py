@@ -19,8 +19,10 @@ class SchemaError(ValueError):
     """A source lacks a needed column or stores it with the wrong type."""
 
 
-def conform(frame: DataFrame, schema: StructType, source: str) -> DataFrame:
-    """Select the declared columns under their declared names and types.
+def conform(
+    frame: DataFrame, schema: StructType, source: str, keep_others: bool = False
+) -> DataFrame:
+    """Select the declared columns under their declared names and types, and the others if asked.
 
     Handing the schema to the reader instead would turn an absent column into nulls, and the jobs
     would then succeed with empty results.
@@ -38,9 +40,9 @@ def conform(frame: DataFrame, schema: StructType, source: str) -> DataFrame:
         raise SchemaError(f"{source}: {'; '.join(problems)}.")
     if frame.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
         return frame
-    return frame.select(
-        *(F.col(stored[field.name].name).cast(field.dataType).alias(field.name) for field in schema)
-    )
+    declared = (F.col(stored[one.name].name).cast(one.dataType).alias(one.name) for one in schema)
+    others = [f"`{name}`" for name in stored if keep_others and name not in schema.names]
+    return frame.select(*declared, *others)
 
 
 def lower_case_names(frame: DataFrame) -> DataFrame:

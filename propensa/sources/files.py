@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import closing
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ SUCCESS = "_SUCCESS"
 # Adaptive execution merges these where a partition is small, and splits them where it is large.
 WRITERS_PER_PARTITION = 16
 
+# While this is on, as it is by default, Spark keeps a partition per core however small they get.
+PARALLELISM_FIRST = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+
+# Per session: the setting's earlier value, once for each compact write that is under way.
+_earlier_values: dict[SparkSession, list[str]] = {}
+_changing_setting = threading.Lock()
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder, checked against ``schema`` if one is declared."""
@@ -24,6 +32,26 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return frame if schema is None else conform(frame, schema, path)
 
 
+@contextmanager
+def full_sized_files(spark: SparkSession) -> Iterator[None]:
+    """Let ``compacted`` frames that are written in this block reach the advisory partition size.
+
+    Spark has only a session setting for this, so it is put back when the last such write ends.
+    """
+    with _changing_setting:
+        earlier = _earlier_values.setdefault(spark, [])
+        earlier.append(earlier[0] if earlier else spark.conf.get(PARALLELISM_FIRST))
+        spark.conf.set(PARALLELISM_FIRST, "false")
+    try:
+        yield
+    finally:
+        with _changing_setting:
+            value = earlier.pop()
+            if not earlier:
+                del _earlier_values[spark]
+                spark.conf.set(PARALLELISM_FIRST, value)
+
+
 def compacted(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Have Spark merge small partitions and split large ones, so files come out evenly sized.
 
@@ -37,7 +65,8 @@ def compacted(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 def write_parquet(frame: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write a compact Parquet folder and return its contents. By default it must be new."""
-    compacted(frame).write.mode(mode).parquet(path)
+    with full_sized_files(frame.sparkSession):
+        compacted(frame).write.mode(mode).parquet(path)
     mark_complete(frame.sparkSession, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -48,6 +77,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the folder was written to its end."""
     return exists(spark, f"{folder}/{SUCCESS}")

@@ -30,10 +30,10 @@ class Warehouse:
     def from_tables(
         cls, spark: SparkSession, transactions: Table, accounts: Table, snapshots: Table
     ) -> Warehouse:
-        """Read three catalog tables of any name."""
+        """Read three catalog tables of any name. A campaign's rules may use undeclared columns."""
         return cls(
-            read_table(spark, transactions, schemas.TRANSACTIONS),
-            read_table(spark, accounts, schemas.ACCOUNTS),
+            read_table(spark, transactions, schemas.TRANSACTIONS, keep_others=True),
+            read_table(spark, accounts, schemas.ACCOUNTS, keep_others=True),
             read_table(spark, snapshots, schemas.SNAPSHOTS),
         )
 

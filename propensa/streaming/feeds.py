@@ -3,35 +3,38 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from propensa.session import shuffle_width
+from propensa.sources import files
+
+# However much is waiting, one batch reads about this much at most.
+BATCH_BYTES = 8 * 1024**3
+MAX_FILE_ROWS = 5_000_000
 
 
 def arriving_files(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The rows of the Parquet files that land in a folder, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def replay(history: DataFrame, folder: str, order: Sequence[str], n_batches: int = 3) -> DataFrame:
-    """Start a landing folder from a stored table, and stream it in about ``n_batches`` batches.
+def replay(
+    history: DataFrame, folder: str, min_batches: int = 3, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Start a landing folder from a stored table, and stream it in ``min_batches`` or more.
 
-    A new stream thereby catches up on history, however that is filed. Each file holds a range of
-    ``order``, so that a batch touches few months. Later files may be added to the same folder.
+    A new stream thereby catches up on history, however that is filed. The rows are copied without
+    a shuffle, since no job minds their order. Later files may be added to the same folder.
     """
     spark = history.sparkSession
-    n_files = max(n_batches, shuffle_width(spark))
-    history.repartitionByRange(n_files, *order).write.parquet(folder)
-    return arriving_files(spark, folder, history.schema, math.ceil(n_files / n_batches))
+    file_rows = min(math.ceil(history.count() / min_batches), MAX_FILE_ROWS)
+    history.write.option("maxRecordsPerFile", file_rows).parquet(folder)
+    share = math.ceil(files.size_in_bytes(spark, folder) / min_batches)
+    return arriving_files(spark, folder, history.schema, min(share, batch_bytes))
 
 
 def run_stream(writer: DataStreamWriter, output: str, every: str | None = None) -> StreamingQuery:

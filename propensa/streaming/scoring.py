@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from propensa.jobs.boosted_model import raw_scores
 from propensa.ml.bundle import load_model
+from propensa.sources import files
 from propensa.streaming.feeds import run_stream
 
 
@@ -14,10 +15,20 @@ def append_scores(
 ) -> DataFrame:
     """Append the saved model's scores to a Parquet folder, and return what it holds so far.
 
-    Spark's file sink logs the files of each batch, so after a stop no score is lost or repeated.
-    There are no bands, because those depend on the whole population.
+    Each batch has a sub-folder of its own, so after a stop no score is lost or repeated. It is
+    scored like any table, which also spreads its hot categories if their lookup is large. There
+    are no bands, because those depend on the whole population.
     """
     spark = stream.sparkSession
-    scores = raw_scores(load_model(spark, model_path), stream)
-    run_stream(scores.writeStream.format("parquet").option("path", output), output, every)
-    return spark.read.schema(scores.schema).parquet(output)
+    model = load_model(spark, model_path)
+    schema = raw_scores(model, spark.read.schema(stream.schema).parquet()).schema
+
+    def append(batch: DataFrame, number: int) -> None:
+        folder = f"{output}/batch={number}"
+        if not files.is_complete(spark, folder):
+            raw_scores(model, batch).write.mode("overwrite").parquet(folder)
+            files.mark_complete(spark, folder)
+
+    run_stream(stream.writeStream.foreachBatch(append), output, every)
+    finished = files.complete_partitions(spark, output, "batch")
+    return spark.read.schema(schema).parquet(*(f"{output}/batch={number}" for number in finished))

@@ -1,7 +1,7 @@
 """Tables that follow the transaction stream.
 
 Transactions arrive up to months late and must still count, so there is no watermark. The stored
-table is the only state, and a batch rewrites just the months it touches. Every job works off what
+table is the only state, and a batch writes just the keys that it touches. Every job works off what
 has arrived and returns its table; with ``every`` it keeps running at that interval instead.
 """
 
@@ -19,19 +19,19 @@ from propensa.plans.cohorts import ACCOUNT_MONTH
 from propensa.plans.rules import ACCOUNT, LABEL
 from propensa.sources.scratch import materialize
 from propensa.streaming.feeds import run_stream
-from propensa.streaming.monthly_table import MonthlyTable
+from propensa.streaming.tables import RefreshedTable, UpsertedTable
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def maintain_buyers(stream: DataFrame, output: str, every: str | None = None) -> MonthlyTable:
+def maintain_buyers(stream: DataFrame, output: str, every: str | None = None) -> UpsertedTable:
     """Every month's online accessory buyers, each with the latest date of purchase."""
     return _maintain(stream, output, cohorts.monthly_buyers, _latest_purchase, every)
 
 
 def maintain_channel_totals(
     stream: DataFrame, output: str, every: str | None = None
-) -> MonthlyTable:
+) -> UpsertedTable:
     """Accessory rows, revenue and units per account, channel, paid month and booked month."""
 
     def combine(totals: DataFrame) -> DataFrame:
@@ -42,17 +42,18 @@ def maintain_channel_totals(
 
 def maintain_labels(
     stream: DataFrame, accounts: DataFrame, output: str, every: str | None = None
-) -> MonthlyTable:
+) -> UpsertedTable:
     """Every open account's latest upgrade and purchase per month, with the label they give.
 
     An account that has only bought so far is kept too, since its upgrade may still arrive.
     ``cohort_of`` leaves such accounts out.
     """
     dates = ("upgrade_dt", "purchase_dt")
+    lifetimes = materialize(cohorts.open_until(accounts))
 
     def summarize(batch: DataFrame) -> DataFrame:
         activity = cohorts.account_activity(batch).select(*ACCOUNT_MONTH, *dates)
-        return cohorts.while_open(activity, accounts)
+        return cohorts.while_open(activity, lifetimes)
 
     def combine(activity: DataFrame) -> DataFrame:
         latest = activity.groupBy(*ACCOUNT_MONTH).agg(*(F.max(name).alias(name) for name in dates))
@@ -69,7 +70,7 @@ def cohort_of(labels: DataFrame) -> DataFrame:
 
 def maintain_decile_outcomes(
     stream: DataFrame, scores: DataFrame, run_date: date, output: str, every: str | None = None
-) -> MonthlyTable:
+) -> RefreshedTable:
     """Accounts and buyers so far, per model and decile of the run month's published scores.
 
     The month's buyers are stored as well, so an account that buys again is not counted again.
@@ -85,12 +86,13 @@ def maintain_decile_outcomes(
             .agg(F.count("*").alias("decile_count"), F.count("accessory").alias("buyer"))
         )
 
-    buyers = MonthlyTable(spark, f"{output}/buyers", cohorts.monthly_buyers(stream).schema)
-    counts = MonthlyTable(spark, f"{output}/counts", tally(buyers.read()).schema)
+    schema = cohorts.monthly_buyers(stream).schema
+    buyers = UpsertedTable(spark, f"{output}/buyers", schema, _latest_purchase)
+    counts = RefreshedTable(spark, f"{output}/counts", tally(buyers.read()).schema)
 
     def refresh(batch: DataFrame, number: int) -> None:
-        buyers.merge(number, cohorts.monthly_buyers(batch), _latest_purchase)
-        counts.replace_months(number, tally(buyers.read()))
+        buyers.store(number, cohorts.monthly_buyers(batch))
+        counts.store(number, tally(buyers.read()))
 
     purchases = stream.where(rules.paid_and_booked_in(run_date) & rules.is_purchase())
     run_stream(_without_text(purchases).writeStream.foreachBatch(refresh), output, every)
@@ -99,11 +101,11 @@ def maintain_decile_outcomes(
 
 def _maintain(
     stream: DataFrame, output: str, summarize: Step, combine: Step, every: str | None
-) -> MonthlyTable:
-    table = MonthlyTable(stream.sparkSession, output, combine(summarize(stream)).schema)
+) -> UpsertedTable:
+    table = UpsertedTable(stream.sparkSession, output, combine(summarize(stream)).schema, combine)
 
     def upsert(batch: DataFrame, number: int) -> None:
-        table.merge(number, summarize(batch), combine)
+        table.store(number, summarize(batch))
 
     run_stream(_without_text(stream).writeStream.foreachBatch(upsert), output, every)
     return table

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +28,14 @@ def frame(spark: SparkSession, rows, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """Store records as ``<table>.parquet`` under each table's declared schema."""
+    for name, records in tables.items():
+        table = pa.Table.from_pylist(records, to_arrow_schema(schemas.BY_TABLE[name]))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def item(cust_id: int, paid: str | None, price: float | None = 10, **other) -> dict:
     """An online accessory sale, booked in the month it was paid."""
     day = date.fromisoformat(paid) if paid else None

@@ -5,7 +5,9 @@ import uuid
 
 import pytest
 
+from propensa.queries.inputs import attach_tables
 from propensa.session import build_session
+from propensa.sources.warehouse import USUAL_NAMES
 from tests.odd_tables import write_odd_tables
 from tests.running import nothing_broadcast
 
@@ -58,6 +60,14 @@ def database(spark, tmp_path):
     return name
 
 
+@pytest.fixture(scope="session")
+def source(spark, tiny_dir):
+    """A database with the smallest sample tables."""
+    spark.sql("CREATE DATABASE tiny")
+    attach_tables(spark, "tiny", tiny_dir, [*USUAL_NAMES, "score_history"])
+    return "tiny"
+
+
 @pytest.fixture
 def no_broadcast(spark):
     with nothing_broadcast(spark):

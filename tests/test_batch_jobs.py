@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from propensa.jobs import feature_table, training_set, upkeep, validation
-from propensa.plans import features
-from propensa.queries.inputs import scratch_database
+from propensa.operators.dedupe import DuplicateKeyError
+from propensa.plans import cohorts, features
+from propensa.plans.rules import Campaign
 from propensa.queries.validation import VALIDATED_SCORES_SQL, validation_table_job
 from propensa.sources import schemas
 from propensa.sources.catalog import Table, replace_table
 from propensa.sources.conform import SchemaError
-from propensa.sources.warehouse import USUAL_NAMES, read_named
+from propensa.sources.warehouse import USUAL_NAMES, Warehouse, read_named
 from tests.builders import APRIL, JUNE, MAY, account, frame, item, published, upgrade, warehouse
 from tests.compare import assert_matches_sql, rows
 
@@ -63,8 +64,51 @@ def test_a_backfill_keeps_finished_months_and_redoes_the_unfinished(two_months,
     assert rows(training_set.backfill_training_sets(two_months, str(output)).data) == complete
 
 
-def test_the_feature_job_ends_with_the_same_five_orc_tables_after_a_stop(spark, tiny_dir, database):
-    source, output = scratch_database(spark, tiny_dir, *USUAL_NAMES), Table(database, "features")
+def test_a_backfill_redoes_the_months_whose_input_has_changed(spark, two_months, tmp_path):
+    training_set.backfill_training_sets(two_months, str(tmp_path))
+    april = [upgrade(1, "2021-04-02"), item(1, "2021-04-02")]
+    late_purchase = [upgrade(1, "2021-05-02"), item(1, "2021-05-02")]
+    for may in (late_purchase, []):
+        sources = warehouse(spark, april + may, [account(1)])
+        rerun = training_set.backfill_training_sets(sources, str(tmp_path))
+        assert rows(rerun.data) == rows(features.training_sets(sources))
+        assert rerun.reports["backfill"] == [{"months_built": 1, "months_kept": 1}]
+
+
+def test_a_feature_table_with_repeated_accounts_is_not_published(
+    spark, source, database, monkeypatch
+):
+    output = Table(database, "features")
+    replace_table(spark.range(1), output)
+    monkeypatch.setattr(features, "stamp_for_scoring", lambda table, *_: table.union(table))
+    with pytest.raises(DuplicateKeyError):
+        feature_table.build_feature_table(spark, source, output, MAY, "m1")
+    assert rows(spark.table(str(output))) == [(0,)]
+
+
+def test_a_campaign_may_use_any_column_and_keeps_the_rules_it_does_not_give(spark, database):
+    sold = [upgrade(1, "2021-05-02"), item(1, "2021-05-02"), upgrade(2, "2021-05-03", net_sales=7)]
+    given = warehouse(spark, sold, [account(1), account(2)])
+    insured = given.transactions.withColumn("Insured", F.col("net_sales") == 7)
+    for name, table in zip(USUAL_NAMES, (insured, given.accounts, given.snapshots)):
+        replace_table(table, Table(database, name))
+    sources, campaign = Warehouse.in_database(spark, database), Campaign(target="insured")
+
+    labelled = features.training_set(sources, MAY, campaign)
+    assert rows(labelled.select("cust_id", "acc_flag")) == [(1, None), (2, 1)]
+    target = cohorts.monthly_target(sources.transactions, MAY, campaign)
+    assert rows(target) == [(2, 1, "Device", date(2021, 5, 3), 1)]
+
+    tables = [Table(database, name) for name in ("scores", "equip_txn", "outcomes")]
+    replace_table(frame(spark, [published(1), published(2)], schemas.SCORES), tables[0])
+    attached = validation.attach_outcomes(spark, *tables, MAY, campaign).data
+    assert rows(attached.select("cust_id", "acc_flag")) == [(1, 0), (2, 1)]
+    run = validation.validate_last_month(spark, *tables, JUNE, "acc_base_v1", campaign=campaign)
+    assert rows(run.data.select("cust_id", "target_value")) == [(1, 0), (2, 1)]
+
+
+def test_the_feature_job_ends_with_the_same_five_orc_tables_after_a_stop(spark, source, database):
+    output = Table(database, "features")
 
     def build() -> dict:
         feature_table.build_feature_table(spark, source, output, MAY, "m1")

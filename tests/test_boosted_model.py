@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from datetime import date
 from unittest.mock import Mock
 
@@ -14,14 +15,15 @@ from propensa.ml import boosting
 from propensa.ml.boosting import Boosting, MissingClassError
 from propensa.ml.bundle import load_model, score
 from propensa.ml.spec import ACCOUNT_EXTRACT as SPEC
+from propensa.ml.spec import FeatureSpec
 from propensa.queries import boosted as queries
 from propensa.queries.account_extracts import PREPARE_BINNED_SQL
+from propensa.queries.campaigns import own_roles_job
 from propensa.queries.features import SCORING_FEATURES_SQL, TRAINING_DATASET_BACKFILL_SQL
-from propensa.queries.inputs import scratch_database
 from propensa.queries.streams import stream_account_scoring
 from propensa.sources import schemas
 from propensa.sources.catalog import read_table
-from propensa.sources.warehouse import USUAL_NAMES, read_named
+from propensa.sources.warehouse import read_named
 from tests.builders import APRIL, JUNE, MAY, account, upgrade, warehouse
 from tests.compare import as_pandas, assert_same_rows, auc, best_single_auc, rows, sql_as_pandas
 from tests.running import in_background
@@ -44,6 +46,8 @@ def result_of(spark, data_dir):
         queries.model_family_comparison,
         queries.rolling_backtest,
         queries.monthly_cycle_job,
+        queries.feature_importance_job,
+        own_roles_job,
     ]
     with in_background(lambda query: query(spark, data_dir), slow) as started:
         yield lambda query: started[query].result()
@@ -108,6 +112,15 @@ def test_evaluation_holds_up_on_held_out_accounts(spark, data_dir, model_path, h
     assert reports["training shape"] == [{"rows": training.count(), "columns": 10}]
 
 
+def test_the_test_labels_never_change_the_probabilities(spark, data_dir, model_path, held_out):
+    test = read_named(spark, data_dir, "model_test")
+    flipped = test.withColumn("acc_flag", 1 - F.coalesce("acc_flag", F.lit(0)))
+    result = as_pandas(boosted_model.evaluate_boosted_model(flipped, model_path).data)
+    joined = result.merge(held_out, on=KEYS, validate="1:1")
+    assert (joined.acc_flag_x != joined.acc_flag_y).all()
+    assert (joined.probability_x == joined.probability_y).all()
+
+
 def test_evaluating_from_scratch_finds_the_same_model(result_of, held_out):
     result = as_pandas(result_of(queries.gbt_evaluation_job))
     joined = result.merge(held_out, on=[*KEYS, "acc_flag"], validate="1:1")
@@ -219,9 +232,8 @@ def test_the_monthly_cycle_validates_every_account_it_scored(result_of, data_dir
 
 
 def test_the_monthly_cycle_resumes_at_its_first_unfinished_stage(
-    spark, tiny_dir, database, tmp_path, monkeypatch
+    spark, source, database, tmp_path, monkeypatch
 ):
-    source = scratch_database(spark, tiny_dir, *USUAL_NAMES)
     cycle = MonthlyCycle(MAY, "m1", source, database, str(tmp_path / "cycle"), FEW_TREES)
 
     def actions(today):
@@ -238,3 +250,39 @@ def test_the_monthly_cycle_resumes_at_its_first_unfinished_stage(
         cycle.run(spark, JUNE)
     assert actions(JUNE) == ["kept"] * 3 + ["ran"] * 2
     assert rows(read_table(spark, cycle.table("scores"))) == scores
+
+    # A finished cycle is rebuilt. That run stops short of validating, but other settings do not
+    # resume it.
+    assert actions(date(2021, 5, 31)) == ["ran"] * 4
+    cycle = replace(cycle, settings=Boosting(n_trees=1))
+    assert actions(JUNE) == ["ran"] * 5
+    assert rows(read_table(spark, cycle.table("scores"))) != scores
+
+
+def test_importance_starts_from_the_held_out_auc(result_of, held_out):
+    result = as_pandas(result_of(queries.feature_importance_job)).set_index("feature")
+    assert set(result.index) == {*SPEC.categorical, *SPEC.binned, *SPEC.numeric}
+    assert result.gain_share.min() >= 0 and result.gain_share.sum() == pytest.approx(1)
+    assert set(result.n_test) == {len(held_out)}
+    np.testing.assert_allclose(result.base_auc, auc(held_out.acc_flag, held_out.probability))
+    assert result.auc_drop.max() > 0.02 and result.auc_drop.min() > -2 / len(held_out) ** 0.5
+
+
+def test_a_column_without_a_role_is_no_feature(result_of, data_dir):
+    result = as_pandas(result_of(own_roles_job))
+    features = sql_as_pandas(data_dir, SCORING_FEATURES_SQL)
+    joined = result.merge(features, validate="1:1")
+    assert len(joined) == len(features) == len(result)
+    assert (joined.tot_accssry_purchase_bkt == joined.tot_accssry_purchase.clip(-1, 3) + 1).all()
+    alike = joined.groupby(list(result.columns[2:6]))
+    assert alike.rev_last_2yr_purchase.nunique().max() > 1
+    assert alike.orig_score_value.nunique().max() == 1 < result.orig_score_value.nunique()
+
+
+@pytest.mark.parametrize("n_values", [4095, 5000])
+def test_a_category_is_learned_however_many_values_it_has(spark, n_values):
+    kind = (F.col("id") % n_values).cast("string")
+    table = spark.range(20 * n_values).withColumns({"c": kind, "y": F.pmod(F.hash(kind), F.lit(2))})
+    model = boosting.fit_boosted(table, FeatureSpec(["id"], "y", ["c"]), Boosting(n_trees=1))
+    result = as_pandas(score(model, table).select("y", "probability"))
+    assert auc(result.y, result.probability) == 1

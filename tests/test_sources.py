@@ -9,6 +9,7 @@ from pyarrow import orc
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import DecimalType, LongType, StructType
 
+from propensa.queries.inputs import in_scratch_database
 from propensa.sources import files
 from propensa.sources.catalog import (
     ORC,
@@ -21,6 +22,7 @@ from propensa.sources.catalog import (
 )
 from propensa.sources.conform import SchemaError, conform
 from propensa.sources.scratch import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from propensa.sources.warehouse import read_named
 from tests.builders import APRIL, JUNE, MAY, frame
 from tests.compare import rows
 
@@ -72,6 +74,36 @@ def test_an_orc_table_has_the_warehouse_layout(spark, database):
     assert (layout.compression, layout.row_index_stride, layout.nrows) == ("ZLIB", 100_000, 1000)
 
 
+def test_files_are_full_sized_on_a_default_session(spark, data_dir, database):
+    transactions = read_named(spark, str(Path(data_dir).with_name("sf0.1")), "equip_txn")
+    assert len(local_files(replace_table(transactions, Table(database, "t"), ORC))) == 1
+    assert spark.conf.get(files.PARALLELISM_FIRST) == "true"
+
+
+def test_a_failed_write_leaves_the_old_table_and_nothing_else(spark, database):
+    table = Table(database, "t")
+    replace_table(spark.range(2), table)
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) id"), table)
+    assert rows(read_table(spark, table)) == [(0,), (1,)]
+    assert spark.sql(f"SHOW TABLES IN {database}").count() == 1
+
+
+def test_a_table_can_be_replaced_by_a_query_of_itself(spark, database):
+    table = Table(database, "t")
+    earlier = replace_table(spark.range(3), table)
+    assert rows(replace_table(earlier.where("id > 1"), table)) == [(2,)]
+
+
+def test_a_scratch_database_leaves_only_its_result(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "t.parquet"))
+    result = in_scratch_database(
+        spark, str(tmp_path), ["t"], lambda name: spark.sql(f"SELECT '{name}' FROM {name}.t")
+    )
+    assert not spark.catalog.databaseExists(result.first()[0])
+    assert spark.read.parquet(str(tmp_path / "t.parquet")).count() == 1
+
+
 def test_replacing_a_table_drops_its_old_columns_and_notes(spark, database):
     table = Table(database, "t")
     spark.range(5).write.saveAsTable(str(table))

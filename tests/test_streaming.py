@@ -8,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 from propensa.ml.boosting import Boosting, fit_boosted
 from propensa.ml.bundle import save_model
 from propensa.ml.spec import ACCOUNT_EXTRACT
+from propensa.plans.features import monthly_channel_totals
 from propensa.plans.rules import ACCOUNT
 from propensa.sources import schemas
 from propensa.sources.warehouse import read_named
-from propensa.streaming import transactions
+from propensa.streaming import tables, transactions
 from propensa.streaming.feeds import arriving_files, replay
-from propensa.streaming.monthly_table import MonthlyTable
 from propensa.streaming.scoring import append_scores
+from propensa.streaming.tables import UpsertedTable
 from tests.builders import APRIL, MAY, account, frame, item, published, upgrade
 from tests.compare import rows
 
@@ -26,7 +27,7 @@ def deliver(spark, tmp_path):
 
     def land(*records):
         frame(spark, records, schemas.TRANSACTIONS).coalesce(1).write.mode("append").parquet(folder)
-        return arriving_files(spark, folder, schemas.TRANSACTIONS, files_per_batch=1)
+        return arriving_files(spark, folder, schemas.TRANSACTIONS, batch_bytes=1)
 
     return land
 
@@ -36,10 +37,27 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
-def test_history_is_replayed_in_several_batches(spark, tiny_dir, tmp_path, output):
-    stream = replay(read_named(spark, tiny_dir, "equip_txn"), str(tmp_path / "in"), ["load_ts"])
-    transactions.maintain_buyers(stream, output)
-    assert len(list((tmp_path / "output").glob("batch=*"))) == 3
+@pytest.mark.parametrize(("batch_bytes", "n_batches"), [(2**30, {3, 4}), (1, {9})])
+def test_history_is_replayed_in_several_batches_of_bounded_size(
+    spark, tiny_dir, tmp_path, output, batch_bytes, n_batches
+):
+    history = read_named(spark, tiny_dir, "equip_txn").drop("item_desc").repartition(9)
+    stream = replay(history, str(tmp_path / "in"), batch_bytes=batch_bytes)
+    totals = transactions.maintain_channel_totals(stream, output)
+    assert len(list((tmp_path / "output").glob("batch=*"))) in n_batches
+    assert rows(totals.read()) == rows(monthly_channel_totals(history))
+
+
+def test_a_batch_writes_only_its_own_keys_until_it_is_time_to_merge(
+    spark, deliver, output, monkeypatch
+):
+    monkeypatch.setattr(tables, "FAN_IN", 3)
+    for customers in (range(100), [7], [7, 100], [8]):
+        stream = deliver(*(item(name, "2021-05-20") for name in customers))
+        table = transactions.maintain_buyers(stream, output)
+    written = [spark.read.parquet(f"{output}/batch={number}").count() for number in range(4)]
+    assert written == [100, 1, 101, 1]
+    assert table.live_batches() == [2, 3] and table.read().count() == 101
 
 
 def test_the_latest_purchase_wins_over_the_last_to_arrive(deliver, output):
@@ -66,14 +84,14 @@ def test_a_batch_that_is_stopped_while_storing_counts_once(
     deliver, output, tmp_path, monkeypatch, write_finished
 ):
     transactions.maintain_channel_totals(deliver(item(1, "2021-05-10", 1)), output)
-    stream, store = deliver(*[item(1, "2021-05-10", 10)] * 2), MonthlyTable.replace_months
+    stream, store = deliver(*[item(1, "2021-05-10", 10)] * 2), UpsertedTable.store
 
     def store_and_stop(table, batch, new_rows):
         store(table, batch, new_rows)
         raise RuntimeError("stopped before Spark could record the batch")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(MonthlyTable, "replace_months", store_and_stop)
+        patch.setattr(UpsertedTable, "store", store_and_stop)
         transactions.maintain_channel_totals(stream, output)
     if not write_finished:
         (tmp_path / "output" / "batch=1" / "_SUCCESS").unlink()
