@@ -210,7 +210,8 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
 
 
 def _n_shares(weight: Column) -> Column:
-    return F.ceil(weight / TILE_SHINGLES)
+    """A power of two, so that the buckets of one large family cut it in the same way."""
+    return F.pow(2, F.ceil(F.log2(F.ceil(weight / TILE_SHINGLES)))).cast("long")
 
 
 def _share(weight: Column) -> Column:
