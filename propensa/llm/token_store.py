@@ -8,14 +8,16 @@ last, so a store without it is unfinished.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -82,13 +84,14 @@ def write_token_store(
     spark = docs.sparkSession
     texts = docs.select(named(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     (
         # The hash lets a shard end inside a long run of equal ids.
         texts.withColumn("content", F.xxhash64("text"))
         .repartitionByRange(n_shards or shuffle_width(spark), "doc_id", "content")
         .sortWithinPartitions("doc_id", "content")
         .mapInArrow(
-            partial(_encode_shard, Path(tokenizer_file).read_text("utf-8"), end_id),
+            partial(_encode_shard, shared, end_id),
             f"doc_id {id_type}, offset bigint, n_tokens bigint, token_ids array<int>",
         )
         .select("doc_id", F.spark_partition_id().alias("shard"), "offset", "n_tokens", "token_ids")
@@ -131,14 +134,13 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     )
 
 
-def _encode_shard(definition: str, end_id: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    table, written = None, 0
+def _encode_shard(shared: Broadcast, end_id: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    # A Python worker keeps a broadcast value from task to task, and so the words that it knows.
+    kept, written = shared.value, 0
     for batch in bounded(batches, BATCH_BYTES):
-        if table is None:
-            encoder = _Encoder(definition)
-            table = ChunkTable(encoder.encode)
-        chunks, positions, lengths = distinct_chunks(batch["text"], encoder.cuts)
-        ids = ids_by_position(table.ids(chunks), positions, lengths, end_id)
+        if "encoder" not in kept:
+            kept["encoder"] = _Encoder(Tokenizer.from_str(kept["definition"]))
+        ids = kept["encoder"].encode(batch["text"], end_id)
         offsets = ids.offsets.to_numpy().astype(np.int64)
         yield pa.record_batch(
             [batch["doc_id"], pa.array(written + offsets[:-1]), pa.array(np.diff(offsets)), ids],
@@ -150,12 +152,13 @@ def _encode_shard(definition: str, end_id: int, batches: Batches) -> Iterator[pa
 class _Encoder:
     """A tokenizer, and the places where a text can be cut without changing its ids.
 
-    Plain byte-level BPE starts a token at every space that follows a visible character, so its
-    texts fall into words, most of which repeat. Any other tokenizer gets whole texts.
+    Plain byte-level BPE starts a token at white space after a visible character, and at a comma or
+    full stop after a letter. So its texts fall into words, most of which repeat. Any other
+    tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
         tokenizer.no_truncation()
         tokenizer.no_padding()
         splitter, model = tokenizer.pre_tokenizer, tokenizer.model
@@ -167,23 +170,34 @@ class _Encoder:
             and not splitter.add_prefix_space
             and isinstance(model, models.BPE)
             and not (model.continuing_subword_prefix or model.end_of_word_suffix)
-            and all(token.content.isascii() and " " not in token.content for token in added)
-            and not any(token.lstrip or token.rstrip for token in added)
+            and not any(re.search(r"[^!-~]|[,.]", token.content) for token in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         )
         # In a byte-level vocabulary each character stands for one byte.
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def cuts(self, data: np.ndarray) -> np.ndarray:
+    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        chunks, positions, lengths = distinct_chunks(texts, self._cuts)
+        return ids_by_position(self._table.ids(chunks), positions, lengths, end_id)
+
+    @cached_property
+    def _table(self) -> ChunkTable:
+        return ChunkTable(self._encode_chunks)
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
         if not self._by_word:
             return np.empty(0, np.int64)
-        spaces = np.flatnonzero(data[2:] == 0x20) + 2
-        last, lead = data[spaces - 1], data[spaces - 2]
+        at = np.flatnonzero(data[2:] <= ord(".")) + 2
+        byte, last, lead = data[at], data[at - 1], data[at - 2]
         # Printable ASCII, or a two-byte character from U+00C0 on: neither is ever white space.
-        return spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+        after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+        after_letter = (last >= ord("a")) & (last <= ord("z"))
+        is_blank, is_stop = np.isin(byte, list(b" \n")), np.isin(byte, list(b",."))
+        return at[(is_blank & after_visible) | (is_stop & after_letter)]
 
-    def encode(self, chunks: list[bytes]) -> list[bytes]:
+    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         texts = [chunk.decode() for chunk in chunks]
         if not self._by_word:
             return [np.array(self._ids([text]), TOKEN).tobytes() for text in texts]
@@ -195,4 +209,5 @@ class _Encoder:
         return [packed[start:stop] for start, stop in pairwise(bounds)]
 
     def _ids(self, texts: list[str]) -> list[int]:
-        return self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False).ids
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        return self._tokenizer.encode_batch_fast([texts], **options)[0].ids

@@ -33,7 +33,7 @@ def test_the_query_reads_back_what_the_library_encodes(spark, tiny_dir, sample_t
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_odd_rows_round_trip_in_id_order(spark, tmp_path, name):
     draw = random.Random(0)
-    bits = [*" \n\ta1.é\xa0\x85\u3000漢😀", " ", "  ", "'s", "<|endoftext|>"]
+    bits = [*" \n\ta1.,é\xa0\x85\u3000漢😀", " ", "  ", "'s", "<|endoftext|>"]
     noise = ["".join(draw.choices(bits, k=draw.randint(1, 30))) for _ in range(1500)]
     given = [*enumerate([*ODD_TEXTS, *noise, prose(1, 50_000)]), (None, "x"), (4, "y"), (4, "y")]
     draw.shuffle(given)
