@@ -48,7 +48,8 @@ def distinct_chunks(
     buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
     chunks = pa.Array.from_buffers(texts.type, len(starts) - 1, buffers).dictionary_encode()
     lengths = np.diff(np.searchsorted(starts, offsets))
-    return chunks.dictionary.to_pylist(), chunks.indices.to_numpy(), lengths
+    distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return distinct, chunks.indices.to_numpy(), lengths
 
 
 def ids_by_position(
