@@ -22,8 +22,8 @@ def screen_transactions(transactions: DataFrame, accounts: DataFrame, quarantine
     transactions = conform(transactions, schemas.TRANSACTIONS, "Transactions")
     accounts = conform(accounts, schemas.ACCOUNTS, "Accounts")
     checked = quality.with_transaction_status(transactions, accounts)
-    files.write_parquet(checked.where(F.col("status") != "ok"), quarantine)
-    return JobResult(quality.status_summary(checked))
+    doubtful = files.write_parquet(checked.where(F.col("status") != "ok"), quarantine)
+    return JobResult(quality.status_summary(transactions, doubtful))
 
 
 def screen_prices(visits: DataFrame, quarantine: str, strict: bool = False) -> JobResult:

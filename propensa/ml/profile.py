@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensa.functions.numbers import double_array, nan_to_null, percentage
+from propensa.functions.numbers import double_array, nan_to_null, percentage, total
 from propensa.ml.preparation import bin_of, column_maxima
 from propensa.ml.spec import FeatureSpec
 from propensa.operators.categories import FEATURE_CATEGORY, category_rows, number_by_frequency
@@ -18,21 +18,36 @@ QUANTILE_RANK_ERROR = 0.00001
 
 
 def column_profile(frame: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """Each column's role, and its exact numbers of missing and of distinct values."""
+    """Each column's role, and its exact numbers of missing and of distinct values.
+
+    Several distinct counts in one aggregation would copy the whole row once for each. Instead, rows
+    are cut into cells with a slot per data type, and equal cells are counted within each task.
+    """
     roles = FeatureSpec.infer(frame.schema, keys, label).roles()
+    kinds = sorted({kind for _, kind in frame.dtypes})
 
-    def line(name: str, kind: str) -> Column:
+    def cell(name: str, kind: str) -> Column:
         value = nan_to_null(F.col(name)) if kind in ("float", "double") else F.col(name)
+        slots = (value if other == kind else F.lit(None).cast(other) for other in kinds)
+        return F.struct(
+            F.lit(name).alias("name"),
+            value.isNull().alias("missing"),
+            *(slot.alias(f"slot_{number}") for number, slot in enumerate(slots)),
+        )
+
+    def line(name: str) -> Column:
+        own, missing, count = F.col("name") == name, F.col("missing"), F.col("count")
         return F.struct(
             F.lit(name.lower()).alias("column_name"),
             F.lit(roles[name.lower()]).alias("role"),
-            F.count("*").alias("n_rows"),
-            F.count_if(value.isNull()).alias("n_missing"),
-            F.count_distinct(value).alias("n_distinct"),
+            total(F.when(own, count)).alias("n_rows"),
+            total(F.when(own & missing, count)).alias("n_missing"),
+            F.count_if(own & ~missing).alias("n_distinct"),
         )
 
-    lines = F.array(*(line(name, kind) for name, kind in frame.dtypes))
-    return frame.agg(lines.alias("lines")).select(F.inline("lines"))
+    cells = frame.select(F.inline(F.array(*(cell(name, kind) for name, kind in frame.dtypes))))
+    lines = F.array(*map(line, frame.columns))
+    return cells.groupBy(*cells.columns).count().agg(lines.alias("lines")).select(F.inline("lines"))
 
 
 def quantiles(

@@ -6,7 +6,7 @@ import operator
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensa.functions.classes import likelier_class
@@ -50,10 +50,28 @@ def with_transaction_status(transactions: DataFrame, accounts: DataFrame) -> Dat
     return join_lookup(transactions, unknown, ACCOUNT).withColumn("status", status).drop("_unknown")
 
 
-def status_summary(checked: DataFrame) -> DataFrame:
-    """Rows and revenue per booked month and status."""
-    return checked.groupBy("rpt_mth", "status").agg(
-        F.count("*").alias("n_rows"), money_total("item_price_amt").alias("revenue")
+def status_summary(transactions: DataFrame, doubtful: DataFrame) -> DataFrame:
+    """Rows and revenue per booked month and status.
+
+    What is 'ok' is all transactions less the ``doubtful`` ones, so no status is worked out again.
+    """
+
+    def booked(rows: DataFrame, status: Column, sign: int) -> DataFrame:
+        amount = F.col("item_price_amt") * sign
+        return rows.select(
+            "rpt_mth", status.alias("status"), F.lit(sign).alias("sign"), amount.alias("amount")
+        )
+
+    entries = [
+        booked(transactions, F.lit("ok"), 1),
+        booked(doubtful, F.lit("ok"), -1),
+        booked(doubtful, F.col("status"), 1),
+    ]
+    return (
+        stacked(entries)
+        .groupBy("rpt_mth", "status")
+        .agg(total("sign").alias("n_rows"), money_total("amount").alias("revenue"))
+        .where(F.col("n_rows") > 0)
     )
 
 

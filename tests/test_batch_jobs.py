@@ -163,6 +163,12 @@ def test_doubtful_transactions_are_quarantined_whole(spark, tmp_path):
         upkeep.screen_transactions(tables.transactions.drop("net_sales"), tables.accounts, "unused")
 
 
+def test_a_month_with_only_doubtful_transactions_has_no_ok_line(spark, tmp_path):
+    tables = warehouse(spark, [item(9, "2021-05-02")] * 2, [account(1)])
+    result = upkeep.screen_transactions(tables.transactions, tables.accounts, str(tmp_path / "q"))
+    assert rows(result.data.select("status", "n_rows")) == [("unknown_account", 2)]
+
+
 def test_strict_price_screening_fails_but_still_shows_the_text(spark, tmp_path):
     prices = [(1, " 2 "), (2, " $2"), (3, None)]
     visits = frame(spark, prices, "visit_id long, item_price_amt string")
