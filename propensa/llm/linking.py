@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import chain, compress, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -30,7 +30,8 @@ from xxhash import xxh3_128_digest
 from propensa.llm.batches import Batches, bounded
 from propensa.llm.components import connected_components
 from propensa.llm.frames import MIB, Store, broadcast_if_small, stored, workspace
-from propensa.llm.sketches import Banding, shingle_hashes, shingle_set, words_of
+from propensa.llm.sketches import Banding, shingle_set, words_of
+from propensa.llm.word_hashes import CACHED_BYTES, HashLists, shingle_hashes, word_hashes
 from propensa.session import shuffle_width
 
 # About how many shingles each of the two sides of a tile has. A task holds one tile in memory.
@@ -231,33 +232,29 @@ def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _sketch(similarity: Similarity, min_words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     banding = similarity.banding
-
-    def describe(text: bytes) -> tuple:
-        words = words_of(text)
-        shingles = shingle_hashes(words, similarity.shingle_words)
-        is_banded = len(words) >= max(min_words, 1)
-        buckets = banding.buckets(similarity.sketch(shingles, banding.size)) if is_banded else None
-        return len(words), len(shingles), xxh3_128_digest(b" ".join(words)), buckets
-
-    for batch in bounded(batches, BATCH_BYTES):
-        n_words, sizes, fingerprints, buckets = zip(*map(describe, _as_bytes(batch["text"])))
+    for batch in bounded(batches, CACHED_BYTES):
+        words = word_hashes(_as_bytes(batch["text"]))
+        sets = shingle_hashes(words, similarity.shingle_words)
+        is_banded = words.sizes >= max(min_words, 1)
+        sketches = [similarity.sketch(one, banding.size) for one in compress(sets, is_banded)]
+        keys = banding.buckets(np.array(sketches, np.uint64))
+        buckets = HashLists(keys, banding.bands * np.r_[0, np.cumsum(is_banded)])
         yield pa.record_batch(
             {
                 "place": batch["place"],
-                "n_words": n_words,
-                "size": sizes,
-                "fingerprint": fingerprints,
-                "buckets": pa.array(buckets, pa.list_(pa.int64())),
+                "n_words": words.sizes,
+                "size": sets.sizes,
+                "fingerprint": pa.array(map(xxh3_128_digest, words), pa.binary()),
+                "buckets": buckets.to_arrow(),
             }
         )
 
 
 def _shingles(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, BATCH_BYTES):
-        texts = _as_bytes(batch["text"])
-        sets = [shingle_hashes(words_of(text), similarity.shingle_words) for text in texts]
-        items = np.repeat(batch["item"].to_numpy(), list(map(len, sets)))
-        yield pa.record_batch({"item": items, "shingle": np.concatenate(sets).view(np.int64)})
+    for batch in bounded(batches, CACHED_BYTES):
+        sets = shingle_hashes(word_hashes(_as_bytes(batch["text"])), similarity.shingle_words)
+        items = np.repeat(batch["item"].to_numpy(), sets.sizes)
+        yield pa.record_batch({"item": items, "shingle": sets.values.view(np.int64)})
 
 
 def _compare(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -272,9 +269,9 @@ def _compare(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatc
 def _tile_links(rows: list[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Three sieves: the shingles that any other text has, the hashed overlap, and the full sets."""
     length = similarity.shingle_words
-    hashed = [shingle_hashes(words_of(row["text"]), length) for row in rows]
-    sizes, groups = np.array([*map(len, hashed)]), np.array([row["group"] for row in rows])
-    _, numbered, counts = np.unique(np.concatenate(hashed), return_inverse=True, return_counts=True)
+    hashed = shingle_hashes(word_hashes([row["text"] for row in rows]), length)
+    sizes, groups = hashed.sizes, np.array([row["group"] for row in rows])
+    _, numbered, counts = np.unique(hashed.values, return_inverse=True, return_counts=True)
     shingles = np.split(numbered, np.cumsum(sizes)[:-1])
     n_shared = _sums(counts[numbered] > 1, sizes)
 

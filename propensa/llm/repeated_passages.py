@@ -7,13 +7,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensa.llm.batches import Batches, bounded
 from propensa.llm.frames import (
-    MIB,
     annotate,
     broadcast_if_small,
     named,
@@ -25,10 +24,10 @@ from propensa.llm.frames import (
     workspace,
 )
 from propensa.llm.linking import Similarity, group_similar
-from propensa.llm.sketches import Banding, distinct, minhash, run_hashes, word_hashes, words_of
+from propensa.llm.sketches import Banding, minhash
+from propensa.llm.word_hashes import CACHED_BYTES, HashLists, window_hashes, word_hashes
 
 MIN_WORDS = 50
-BATCH_BYTES = 4 * MIB
 
 
 def near_paragraphs(
@@ -177,35 +176,30 @@ def _sized(findings: DataFrame) -> DataFrame:
     return broadcast_if_small(findings, 4 * F.size("positions"))
 
 
-def _window_anchors(hashes: np.ndarray, length: int) -> np.ndarray:
-    if len(hashes) < length:
-        return np.empty(0, np.int64)
-    half = (length + 1) // 2
-    runs = run_hashes(hashes, half).view(np.int64)
-    return sliding_window_view(runs, len(hashes) - length + 1).min(axis=0)
+def _window_anchors(words: HashLists, length: int) -> HashLists:
+    return window_hashes(words, length, run_length=(length + 1) // 2)
 
 
 def _anchors(length: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, BATCH_BYTES):
-        hashed = (word_hashes(words_of(text)) for text in batch["text"].to_pylist())
-        anchors = [distinct(_window_anchors(hashes, length)) for hashes in hashed]
-        yield pa.record_batch(
-            {"place": batch["place"], "anchors": pa.array(anchors, pa.list_(pa.int64()))}
-        )
+    for batch in bounded(batches, CACHED_BYTES):
+        anchors = _window_anchors(word_hashes(batch["text"].to_pylist()), length)
+        yield pa.record_batch({"place": batch["place"], "anchors": anchors.distinct().to_arrow()})
 
 
 def _windows(length: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    def suspects(text: bytes, shared: list[int]) -> tuple[np.ndarray, ...]:
-        hashes = word_hashes(words_of(text))
-        anchors = _window_anchors(hashes, length)
-        starts = np.flatnonzero(np.isin(anchors, shared)).astype(np.int32)
-        return starts, anchors[starts], run_hashes(hashes, length)[starts].view(np.int64)
-
-    for batch in bounded(batches, BATCH_BYTES):
-        found = map(suspects, batch["text"].to_pylist(), batch["anchors"].to_pylist())
-        starts, anchors, hashes = zip(*found)
-        rows = np.repeat(np.arange(batch.num_rows), list(map(len, starts)))
+    for batch in bounded(batches, CACHED_BYTES):
+        words = word_hashes(batch["text"].to_pylist())
+        windows = window_hashes(words, length)
+        anchors = _window_anchors(words, length).values.view(np.int64)
+        # An anchor is shared in every text that has it, so the batch's lists can be pooled.
+        is_shared = pc.is_in(anchors, batch["anchors"].flatten())
+        at = np.flatnonzero(is_shared.to_numpy(zero_copy_only=False))
+        rows = np.searchsorted(windows.bounds, at, side="right") - 1
         yield pa.record_batch(
-            [batch["place"].take(rows), *map(np.concatenate, (starts, anchors, hashes))],
-            names=["place", "start", "anchor", "hash"],
+            {
+                "place": batch["place"].take(rows),
+                "start": (at - windows.bounds[rows]).astype(np.int32),
+                "anchor": anchors[at],
+                "hash": windows.values[at].view(np.int64),
+            }
         )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
 MAX_SKETCH_SIZE = 2048
 _UNFILLED = np.iinfo(np.uint64).max
@@ -33,36 +33,14 @@ def shingle_set(words: list[bytes], length: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[start:] for start in range(min(length, len(words))))))
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
-def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every run of ``length`` words, in order; of all the words, if they are fewer."""
-    if len(hashes) == 0:
-        return hashes
-    return mixed(np.correlate(hashes, _RANDOM[: min(length, len(hashes))]))
-
-
-def shingle_hashes(words: list[bytes], length: int) -> np.ndarray:
-    """``shingle_set`` as distinct 64-bit hashes."""
-    return distinct(run_hashes(word_hashes(words), length))
-
-
-def distinct(values: np.ndarray) -> np.ndarray:
-    """Each value once, in rising order."""
-    ordered = np.sort(values)
-    return np.concatenate((ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]))
-
-
 def minhash(shingles: np.ndarray, size: int) -> np.ndarray:
-    """The least shingle under each of ``size`` hash functions (Broder 1997)."""
-    sketch = np.full(size, _UNFILLED, np.uint64)
-    for start in range(0, len(shingles), 1024):
-        hashed = shingles[start : start + 1024, None] * _RANDOM[:size]
-        np.minimum(sketch, hashed.min(axis=0), out=sketch)
-    return sketch
+    """The least shingle under each of ``size`` hash functions (Broder 1997).
+
+    Sketches only nominate candidates, so 32 bits do, of which a processor multiplies many at once.
+    """
+    shingles, factors = shingles.astype(np.uint32), _RANDOM[:size].astype(np.uint32)
+    blocks = (shingles[start : start + 1024, None] for start in range(0, len(shingles), 1024))
+    return reduce(np.minimum, ((block * factors).min(axis=0) for block in blocks))
 
 
 def fast_sketch(shingles: np.ndarray, size: int) -> np.ndarray:
@@ -112,7 +90,7 @@ class Banding:
     def collision_chance(self, similarity: float) -> float:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
-    def buckets(self, sketch: np.ndarray) -> np.ndarray:
-        """One 64-bit key per band."""
-        weighted = mixed(sketch ^ _RANDOM[: self.size])
-        return weighted.reshape(self.bands, self.rows).sum(axis=1).view(np.int64)
+    def buckets(self, sketches: np.ndarray) -> np.ndarray:
+        """One 64-bit key per band, for a sketch or for several, one after the other."""
+        weighted = mixed(sketches.reshape(-1, self.size) ^ _RANDOM[: self.size])
+        return weighted.reshape(-1, self.rows).sum(axis=1).view(np.int64)

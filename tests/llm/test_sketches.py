@@ -7,7 +7,8 @@ import pytest
 
 from propensa.llm import components
 from propensa.llm.frames import workspace
-from propensa.llm.sketches import Banding, fast_sketch, minhash, shingle_hashes, words_of
+from propensa.llm.sketches import Banding, fast_sketch, minhash
+from propensa.llm.word_hashes import shingle_hashes, word_hashes
 from propensa.sources.files import entries
 from propensa.sources.scratch import shared_folder
 from tests.builders import frame
@@ -36,7 +37,8 @@ def test_even_one_shingle_fills_every_bin():
 @pytest.mark.parametrize("text", [*ODD_TEXTS[1:], "a b a b A B", "a b c d e f"])
 def test_hashed_shingles_are_as_many_as_real_ones(text):
     for length in (1, 2, 5):
-        assert len(shingle_hashes(words_of(text.encode()), length)) == len(shingles(text, length))
+        (hashed,) = shingle_hashes(word_hashes([text.encode()]), length)
+        assert len(hashed) == len(shingles(text, length))
 
 
 def test_bands_are_the_longest_that_reach_the_recall():
