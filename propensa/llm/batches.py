@@ -26,12 +26,18 @@ def bounded(batches: Batches, max_bytes: int, column: str = "text") -> Iterator[
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy() + 1)
-        shares = np.linspace(0, ends[-1], math.ceil(ends[-1] / max_bytes) + 1)
-        for start, stop in pairwise(np.unique(np.searchsorted(ends, shares, side="right"))):
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        for start, stop in even_parts(sizes, max_bytes):
             yield batch.slice(start, stop - start)
 
 
+def even_parts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Where to cut one or more rows into runs whose sizes add up to about ``limit`` at most."""
+    ends = np.cumsum(sizes + 1)
+    shares = np.linspace(0, ends[-1], math.ceil(ends[-1] / limit) + 1)
+    return pairwise(np.unique(np.searchsorted(ends, shares, side="right")))
+
+
 def distinct_chunks(
     texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]
 ) -> tuple[list[bytes], np.ndarray, np.ndarray]:

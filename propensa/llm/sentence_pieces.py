@@ -12,9 +12,10 @@ therefore travel in blocks, each holding its distinct words and the word at ever
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +32,7 @@ from propensa.llm.batches import (
     ChunkTable,
     bounded,
     distinct_chunks,
+    even_parts,
     ids_by_position,
 )
 from propensa.llm.frames import MIB, named, text_of
@@ -39,6 +41,10 @@ from propensa.session import shuffle_width
 MARKER = "▁"
 BLOCK_BYTES = 16 * MIB
 
+# Working arrays take several times the size of their text, so a block is handled in parts.
+PART_BYTES = MIB
+PART_WORDS = 250_000
+
 # Appended to a serialized model, these fields turn its normalisation off: no character map, no
 # marker put in front, no trimming. Words cut from normalised text must not be normalised again.
 _VERBATIM = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
@@ -112,9 +118,7 @@ def _check_model(processor: SentencePieceProcessor) -> None:
 
 def _blocks(model: bytes, block_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for index, batch in enumerate(bounded(batches, block_bytes)):
-        normalize = SentencePieceProcessor(model_proto=model).normalize
-        marked = pa.array([normalize(text.as_py()).encode() for text in batch["text"]])
-        words, positions, lengths = distinct_chunks(marked, _word_starts)
+        words, positions, lengths = _marked_words(model, batch)
         yield pa.record_batch(
             {
                 "block": [TaskContext.get().partitionId() << 32 | index],
@@ -126,6 +130,21 @@ def _blocks(model: bytes, block_bytes: int, batches: Batches) -> Iterator[pa.Rec
         )
 
 
+def _marked_words(
+    model: bytes, block: pa.RecordBatch
+) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """A block's distinct words, the word at each position, and each text's number of words."""
+    normalize = SentencePieceProcessor(model_proto=model).normalize
+    slots: dict[bytes, int] = defaultdict(partial(next, count()))
+    positions, lengths = [], []
+    for part in bounded([block], PART_BYTES):
+        marked = pa.array([normalize(text.as_py()).encode() for text in part["text"]])
+        words, within_part, n_words = distinct_chunks(marked, _word_starts)
+        positions.append(np.array([slots[word] for word in words], np.int32)[within_part])
+        lengths.append(n_words)
+    return list(slots), np.concatenate(positions), np.concatenate(lengths)
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Where a run of markers begins. Runs stay whole, because there are pieces for indentation."""
     first, second, third = MARKER.encode()
@@ -178,10 +197,14 @@ def _assembled(
 
     processor = SentencePieceProcessor(model_proto=model)
     positions, lengths = _unpack_numbers(block["positions"]), _unpack_numbers(block["lengths"])
-    token_ids = ids_by_position(word_ids, positions, lengths, processor.eos_id())
-    columns = {"id": blocks["ids"][0].values, "token_ids": token_ids}
+    starts, end_id = np.r_[0, np.cumsum(lengths)], processor.eos_id()
+    parts = [
+        ids_by_position(word_ids, positions[starts[low] : starts[high]], lengths[low:high], end_id)
+        for low, high in even_parts(lengths, PART_WORDS)
+    ]
+    columns = {"id": blocks["ids"][0].values, "token_ids": pa.chunked_array(parts)}
     if decode:
-        columns["decoded"] = _decoded(processor, token_ids)
+        columns["decoded"] = pa.chunked_array([_decoded(processor, part) for part in parts])
     return pa.table(columns)
 
 

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from propensa.llm import queries
 from propensa.llm.batches import ChunkTable
-from propensa.llm.sentence_pieces import decode_pieces, encode_pieces
+from propensa.llm.sentence_pieces import PART_BYTES, PART_WORDS, decode_pieces, encode_pieces
 from tests.builders import frame
 from tests.compare import assert_same_rows, physical_plan, rows
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -35,6 +35,14 @@ def test_odd_rows_are_encoded_as_the_library_encodes_whole_texts(spark):
     assert "ReusedExchange" in physical_plan(encoded)
 
 
+def test_the_parts_of_one_large_block_share_its_words(spark):
+    texts = [None, *(prose(seed, PART_WORDS // 2) for seed in range(3)), "", *ODD_TEXTS]
+    assert sum(len(text or "") for text in texts) > PART_BYTES
+    given = list(enumerate(texts))
+    encoded = encode_pieces(documents(spark, given).coalesce(1), MODEL, decode=True)
+    assert sorted(map(tuple, encoded.collect())) == [(at, *round_trip(text)) for at, text in given]
+
+
 def test_the_query_digests_ids_and_decoded_text(spark, tiny_dir, sample_texts):
     def digests(text: str) -> tuple:
         ids, decoded = round_trip(text)
