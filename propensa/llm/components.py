@@ -27,7 +27,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     while True:
         links = store(links)
         n_tasks = max(1, math.ceil(links.count() / TASK_EDGES))
-        edges = store(_merged_within_tasks(links, n_tasks))
+        # Several tasks can emit the same edge, and a node that has it twice never ends in a star.
+        edges = store(_merged_within_tasks(links, n_tasks).distinct())
         if n_tasks == 1 or _are_stars(edges):
             return edges
         parents = store(edges.groupBy("node").agg(F.min("root").alias("parent")))
