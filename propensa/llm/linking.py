@@ -62,12 +62,12 @@ class Similarity:
         return 100 * common >= self.min_percent * (size + other_size - common)
 
 
-def group_similar(units: DataFrame, similarity: Similarity, min_words: int = 1) -> DataFrame:
+def group_similar(units: DataFrame, similarity: Similarity) -> DataFrame:
     """Group the rows (place, text) by chains of similar texts.
 
     Returns a stored row for each: place, n_words, n_shingles, and ``first``, the least place in its
-    group. A text of under ``min_words`` words is grouped only with its copies, and one without
-    words with nothing.
+    group. A text shorter than a shingle is similar only to its copies, so it needs no bands. One
+    without words is grouped with nothing.
     """
     place_type = units.schema["place"].dataType.simpleString()
     schema = (
@@ -75,7 +75,7 @@ def group_similar(units: DataFrame, similarity: Similarity, min_words: int = 1)
         "buckets array<bigint>"
     )
     with workspace(units.sparkSession) as store:
-        sketched = store(units.mapInArrow(partial(_sketch, similarity, min_words), schema))
+        sketched = store(units.mapInArrow(partial(_sketch, similarity), schema))
         items = store(
             sketched.where(F.col("size") > 0)
             .groupBy("fingerprint")
@@ -230,12 +230,12 @@ def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _sketch(similarity: Similarity, min_words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _sketch(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
     banding = similarity.banding
     for batch in bounded(batches, CACHED_BYTES):
         words = word_hashes(_as_bytes(batch["text"]))
         sets = shingle_hashes(words, similarity.shingle_words)
-        is_banded = words.sizes >= max(min_words, 1)
+        is_banded = words.sizes >= similarity.shingle_words
         sketches = [similarity.sketch(one, banding.size) for one in compress(sets, is_banded)]
         keys = banding.buckets(np.array(sketches, np.uint64))
         buckets = HashLists(keys, banding.bands * np.r_[0, np.cumsum(is_banded)])

@@ -90,14 +90,14 @@ def remove_repeated_passages(
 def _repeated_paragraphs(texts: DataFrame, similarity: Similarity, min_words: int) -> DataFrame:
     """Per document, the lines whose group begins in an earlier document.
 
-    A line that is too short to be a passage must match exactly, and goes only as part of a long
-    enough run of repeated lines. Headings and stock phrases therefore stay.
+    A line that is too short to be a passage goes only as part of a long enough run of equal or
+    similar lines. Headings and stock phrases therefore stay.
     """
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("position", "text"))
     units = lines.select(place(F.col("key"), F.col("position")).alias("place"), "text")
     is_blank = F.col("n_words") == 0
     repeats = (
-        group_similar(units, similarity, min_words)
+        group_similar(units, similarity)
         .where(is_blank | (F.col("place.key") != F.col("first.key")))
         .select("place.key", "place.position", "n_words")
     )

@@ -43,6 +43,20 @@ def test_only_the_first_document_keeps_a_passage(spark, no_broadcast):
     assert keeps_other_columns(cleaned, docs)
 
 
+def test_an_edited_short_line_goes_with_its_passage_but_not_alone(spark):
+    lines = [prose(seed, 20) for seed in (1, 2, 3)]
+    near = edited(lines[1], 19)
+    original, alone = "\n".join(lines), f"x\n{near}\ny"
+    cases = [
+        (1, original, original, 0, 0),
+        (2, f"before\n{lines[0]}\n{near}\n{lines[2]}\nafter", "before\nafter", 3, 60),
+        (3, alone, alone, 0, 0),
+    ]
+    cleaned = remove_repeated_passages(documents(spark, [case[:2] for case in cases]))
+    found = rows(cleaned.select("doc_id", "text", "n_paragraphs_removed", "n_words_removed"))
+    assert_same_rows(found, [(case[0], *case[2:]) for case in cases])
+
+
 def test_the_query_cuts_every_repeat_and_nothing_else(spark, tiny_dir, sample_texts):
     found = queries.passage_dedup(spark, tiny_dir).collect()
     changed = {row.doc_id for row in found if row.text != sample_texts[row.doc_id]}
