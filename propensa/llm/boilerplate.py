@@ -27,7 +27,7 @@ def url_host(url: Column) -> Column:
 def remove_boilerplate(
     docs: DataFrame,
     max_ratio: float = 0.02,
-    min_pages: int = 5,
+    min_pages: int = 2,
     count_col: str | None = None,
     id_col: str = "doc_id",
     host_col: str = "source",
@@ -35,7 +35,8 @@ def remove_boilerplate(
 ) -> DataFrame:
     """Drop every line that is on more than ``max_ratio`` of its host's pages.
 
-    The line must also be on at least ``min_pages`` pages, or a small site would lose all its text.
+    The line must also be on at least ``min_pages`` pages. By default that only means that it is
+    repeated, or a small site would lose all its text. Repeats of one row do not make it so.
     Lines end at ``\\n`` and are compared without surrounding white space, by a 64-bit hash within
     the host. A line counts once per page, but all its occurrences go.
 
@@ -58,7 +59,7 @@ def remove_boilerplate(
         totals = store(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
         boilerplate = store(
             _pages_per_line(pages)
-            .where(F.col("pages") >= min_pages)
+            .where(F.when(F.col("is_shared"), F.col("pages")).otherwise(1) >= min_pages)
             .join(totals, "host")
             .where(F.col("pages") / F.col("host_pages") > max_ratio)
             .select("host", "line")
@@ -90,8 +91,9 @@ def _line_hashes(text: Column) -> Column:
 
 def _pages_per_line(pages: DataFrame) -> DataFrame:
     """Each task counts its own pages first, so a line on every page costs one row per task."""
+    line = F.explode(F.array_distinct(F.array_compact("lines")))
     return (
-        pages.select("host", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
+        pages.select("host", F.xxhash64("key").alias("page"), line.alias("line"))
         .groupBy("host", "line")
-        .agg(F.count("*").alias("pages"))
+        .agg(F.count("*").alias("pages"), (F.min("page") != F.max("page")).alias("is_shared"))
     )

@@ -81,7 +81,7 @@ counted AS (
     SELECT lines.*, n_pages, count(DISTINCT doc_id) OVER (PARTITION BY lines.source, bare) AS n_with
     FROM lines JOIN sites ON lines.source IS NOT DISTINCT FROM sites.source
 ),
-judged AS (SELECT *, bare <> '' AND n_with >= 5 AND n_with / n_pages > 0.02 AS goes FROM counted)
+judged AS (SELECT *, bare <> '' AND n_with >= 2 AND n_with / n_pages > 0.02 AS goes FROM counted)
 SELECT d.doc_id, d.source, count(*) FILTER (goes) AS n_lines_removed,
     CASE WHEN any_value(d.text) IS NOT NULL
         THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '') END AS text

@@ -41,6 +41,17 @@ def test_a_line_is_judged_by_its_share_of_its_own_site(spark, no_broadcast):
     assert keeps_other_columns(cleaned, docs)
 
 
+def test_a_small_site_loses_its_repeated_lines_and_keeps_the_others(spark):
+    sites = {"two of two": (2, 2), "four of four": (4, 4), "two of fifty": (2, 50)}
+    pages = [
+        (n, f"menu\nbody {n}" if n < n_with else f"body {n}", site)
+        for site, (n_with, n_pages) in sites.items()
+        for n in range(n_pages)
+    ]
+    cleaned = remove_boilerplate(documents(spark, pages)).select("doc_id", "text", "source")
+    assert_same_rows(rows(cleaned), [(n, f"body {n}", site) for n, _, site in pages])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_boilerplate(documents(spark, [])).count() == 0
 
