@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -75,6 +76,7 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("body")
         self.title: Element | None = None
         self._open = [self.root]
+        self._depths: dict[str, list[int]] = defaultdict(list)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body") or (tag in TABLE_PARTS and not self._find({"table"})):
@@ -123,20 +125,25 @@ class _TreeBuilder(HTMLParser):
                 parent.children.append(Element("div" if tag in BLOCKS else "span"))
                 element.children = parent.children
         if tag not in VOID:
+            self._depths[tag].append(len(self._open))
             self._open.append(element)
 
     def _find(self, tags: set[str], bounds: set[str] = frozenset()) -> int:
         """The depth of the innermost open element among ``tags``; 0 if there is none in reach."""
-        for depth in reversed(range(max(1, len(self._open) - MAX_DEPTH), len(self._open))):
-            if self._open[depth].tag in tags:
-                return depth
-            if self._open[depth].tag in bounds:
-                break
-        return 0
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(bounds) else 0
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)
 
     def _end(self, tags: set[str], bounds: set[str]) -> bool:
         if depth := self._find(tags, bounds):
-            del self._open[depth:]
+            while len(self._open) > depth:
+                element = self._open.pop()
+                is_flattened = self._depths[element.tag].pop() >= MAX_DEPTH
+                if is_flattened and element.tag in BLOCKS:
+                    # Its content stands in an ancestor, where the line must still end.
+                    element.children.append(Element("div"))
         return depth > 0
 
 

@@ -46,6 +46,13 @@ LAYOUTS = {
     "stray tags": ("a</div></table><td>b<svg/>c < d", "abc < d"),
     "deep nesting": ("<div>" * 5000 + "a<p hidden>x</p><p>b", "a\nb"),
     "deep tables": ("<table><td>" * 2000 + "a", "a"),
+    "unclosed tags when hidden": ("a<div hidden>" + "<font>" * 5000 + "x</div><p>b", "a\n\nb"),
+    "unclosed tags in noscript": ("<noscript>" + "<b>" * 128 + "x</noscript>a", "a"),
+    "unclosed tags in a cell": (
+        "<table><tr><td>" + "<span>" * 200 + "a<td>b<tr><td>c<td>d</table>",
+        "a  b\nc  d",
+    ),
+    "deep block ends": ("<b>" * 200 + "<div>a</div>b<div hidden>x</div>c", "a\nbc"),
 }
 
 
