@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from propensa.operators import smote as smote_module
 from propensa.operators.cells import Cells
-from propensa.operators.neighbours import nearest_neighbours
+from propensa.operators.neighbours import _Blocks, nearest_neighbours
 from propensa.operators.smote import smote
 from propensa.queries import sampling as queries
 from propensa.queries.visits import PREPARE_ENCODED_SQL
@@ -174,3 +175,18 @@ def test_smote_adds_nothing_to_equal_classes(spark):
 def test_smote_needs_two_minority_rows(spark):
     with pytest.raises(ValueError, match="there are 1"):
         smote(points_frame(spark, shapes()["cloud"][:4], [1, 0, 0, 0]), ["id"], "y")
+
+
+def test_queries_that_reach_every_block_are_searched_in_bounded_memory():
+    points = np.random.default_rng(4).normal(size=(8_000, 10))
+    ids = np.arange(len(points))
+    tracemalloc.start()
+    try:
+        row, neighbour, _ = _Blocks(ids, points).nearest(ids, points, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * 2**20
+    for query in (0, 4_000, 7_999):
+        nearest = np.linalg.norm(points - points[query], axis=1).argsort()[1:6]
+        assert list(neighbour[row == query]) == list(nearest)
