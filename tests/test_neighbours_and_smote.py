@@ -190,3 +190,10 @@ def test_queries_that_reach_every_block_are_searched_in_bounded_memory():
     for query in (0, 4_000, 7_999):
         nearest = np.linalg.norm(points - points[query], axis=1).argsort()[1:6]
         assert list(neighbour[row == query]) == list(nearest)
+
+
+def test_a_visitor_takes_away_only_neighbours_within_its_radius():
+    blocks = _Blocks(np.arange(200), np.arange(200.0)[:, None])
+    visitors, radius = np.array([[-1.0], [-50.0]]), np.array([2.0, 2.0])
+    found = blocks.nearest(np.array([900, 901]), visitors, 5, radius)
+    assert list(zip(*found)) == [(0, 0, 1.0), (0, 1, 2.0)]
