@@ -6,6 +6,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
+from propensa.operators import neighbours
 from propensa.operators import smote as smote_module
 from propensa.operators.cells import Cells
 from propensa.operators.neighbours import _Blocks, nearest_neighbours
@@ -197,3 +198,13 @@ def test_a_visitor_takes_away_only_neighbours_within_its_radius():
     visitors, radius = np.array([[-1.0], [-50.0]]), np.array([2.0, 2.0])
     found = blocks.nearest(np.array([900, 901]), visitors, 5, radius)
     assert list(zip(*found)) == [(0, 0, 1.0), (0, 1, 2.0)]
+
+
+@pytest.mark.parametrize("shape", shapes())
+def test_the_smallest_slices_of_work_still_equal_brute_force(shape, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 7)
+    monkeypatch.setattr(neighbours, "MAX_DIFFERENCES", 1)
+    points = shapes()[shape]
+    ids = np.arange(len(points))
+    expected = [(row, other, distance) for row, _, other, distance in brute_force(points)]
+    assert list(zip(*_Blocks(ids, points).nearest(ids, points, 5))) == expected
