@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from propensa.operators.joins import stacked
 from propensa.sources.catalog import Table
-from propensa.sources.files import qualified
+from propensa.sources.paths import qualified
 from propensa.sources.scratch import materialize, scratch_folder
 from propensa.sources.warehouse import read_named
 

@@ -17,12 +17,16 @@ from propensa.functions.months import month_end
 from propensa.plans import cohorts, features, monitoring, rules
 from propensa.plans.cohorts import ACCOUNT_MONTH
 from propensa.plans.rules import ACCOUNT, LABEL
+from propensa.session import task_count
 from propensa.sources.scratch import materialize
 from propensa.streaming.feeds import run_stream
 from propensa.streaming.tables import RefreshedTable, UpsertedTable
 
 Step = Callable[[DataFrame], DataFrame]
 
+MIN_TASK_ACCOUNTS = 10_000
+MAX_TASK_ACCOUNTS = 100_000
+
 
 def maintain_buyers(stream: DataFrame, output: str, every: str | None = None) -> UpsertedTable:
     """Every month's online accessory buyers, each with the latest date of purchase."""
@@ -50,10 +54,13 @@ def maintain_labels(
     """
     dates = ("upgrade_dt", "purchase_dt")
     lifetimes = materialize(cohorts.open_until(accounts))
+    n_accounts = lifetimes.count()
+    tasks = task_count(stream.sparkSession, n_accounts, MIN_TASK_ACCOUNTS, MAX_TASK_ACCOUNTS)
 
     def summarize(batch: DataFrame) -> DataFrame:
         activity = cohorts.account_activity(batch).select(*ACCOUNT_MONTH, *dates)
-        return cohorts.while_open(activity, lifetimes)
+        # Spark sizes tasks by compressed bytes, of which these narrow rows have very few.
+        return cohorts.while_open(activity.repartition(tasks, *ACCOUNT), lifetimes)
 
     def combine(activity: DataFrame) -> DataFrame:
         latest = activity.groupBy(*ACCOUNT_MONTH).agg(*(F.max(name).alias(name) for name in dates))

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from propensa.operators import joins
 
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+SMALLEST_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 @contextmanager

@@ -18,6 +18,7 @@ from propensa.streaming.scoring import append_scores
 from propensa.streaming.tables import UpsertedTable
 from tests.builders import APRIL, MAY, account, frame, item, published, upgrade
 from tests.compare import rows
+from tests.running import SMALLEST_PARTITION, setting
 
 
 @pytest.fixture
@@ -124,3 +125,16 @@ def test_a_restarted_scorer_appends_only_the_new_accounts(spark, odd_dir, tmp_pa
         stream = arriving_files(spark, landing, schemas.SCORING_EXTRACT)
         scores = append_scores(stream, model_path, output)
     assert rows(scores.select(*ACCOUNT)) == rows(accounts.select(*ACCOUNT))
+
+
+def test_a_batch_is_combined_by_several_tasks_and_stored_as_one_file(spark, tmp_path):
+    def combine(keys):
+        return keys.select("id").distinct().selectExpr("id", "spark_partition_id() AS task")
+
+    batch = spark.range(0, 20_000, 1, 4).selectExpr("id % 10000 AS id")
+    table = UpsertedTable(spark, str(tmp_path), combine(batch).schema, combine)
+    with setting(spark, SMALLEST_PARTITION, "1k"):
+        table.store(0, batch)
+    stored = spark.read.parquet(str(tmp_path / "batch=0"))
+    assert (stored.count(), len(stored.inputFiles())) == (10_000, 1)
+    assert stored.select("task").distinct().count() > 1
