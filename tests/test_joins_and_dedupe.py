@@ -3,7 +3,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from propensa.operators.dedupe import DuplicateKeyError, one_per_key, require_unique, top_per_key
+from propensa.operators.dedupe import (
+    DuplicateKeyError,
+    latest_per_key,
+    one_per_key,
+    require_unique,
+    top_per_key,
+)
 from propensa.operators.joins import Lookup, broadcast_limit, join_feature_sets, join_lookup
 from tests.builders import frame
 from tests.compare import physical_plan, rows
@@ -96,3 +102,14 @@ def test_repeated_keys_are_an_error(spark):
     assert require_unique(spark.range(3), ["id"]) == 3
     with pytest.raises(DuplicateKeyError, match="1 values"):
         require_unique(spark.range(3).union(spark.range(1)), ["id"])
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_only_the_rows_of_the_last_day_are_sorted(spark):
+    records = [(1, 1, "z"), (1, 2, "a"), (1, 2, "b"), (1, 2, "b"), (1, None, "z")]
+    records += [(2, None, "a"), (2, None, None), (None, 3, "a"), (None, 1, "b"), (0, 0, "c")]
+    latest = latest_per_key(frame(spark, records, "k int, day int, item string"), ["k"], "day")
+    _, join, below = physical_plan(latest).partition("ShuffledHashJoin")
+    assert join and "Sort" not in below
+    expected = [(None, 3, "a"), (0, 0, "c"), (1, 2, "b"), (2, None, "a")]
+    assert latest.orderBy("k").collect() == expected
