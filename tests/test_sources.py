@@ -25,6 +25,7 @@ from propensa.sources.scratch import CHECKPOINT_SETTING, scratch_folder, shared_
 from propensa.sources.warehouse import read_named
 from tests.builders import APRIL, JUNE, MAY, frame
 from tests.compare import rows
+from tests.running import SMALLEST_PARTITION, setting
 
 DECLARED = StructType().add("id", LongType()).add("amount", DecimalType(18, 2))
 
@@ -145,3 +146,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_compact_write_leaves_an_aggregation_its_tasks(spark, tmp_path):
+    counts = spark.range(0, 20_000, 1, 4).selectExpr("id % 10000 AS key").groupBy("key").count()
+    marked = counts.selectExpr("*", "spark_partition_id() AS task")
+    with setting(spark, SMALLEST_PARTITION, "1k"):
+        stored = files.write_parquet(marked, str(tmp_path / "out"))
+    assert (stored.where("count = 2").count(), len(stored.inputFiles())) == (10_000, 1)
+    assert stored.select("task").distinct().count() > 1
