@@ -55,6 +55,9 @@ def any_dir(request):
 
 @pytest.fixture
 def database(spark, tmp_path):
+    # Spark lists a session's temporary views in every database, also those of earlier tests.
+    for view in spark.sql("SHOW VIEWS").where("isTemporary").collect():
+        spark.catalog.dropTempView(view.viewName)
     name = f"test_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path / name}'")
     return name
