@@ -52,7 +52,8 @@ def snapshot_features(
     Accounts without one are dropped, or kept with nulls if ``how`` is 'left'.
     """
     month = snapshot_figures(snapshots.where(is_report_month("rpt_mth", run_date, -lag)))
-    return join_lookup(base, one_per_key(month.drop("rpt_mth"), ["cust_id"]), ["cust_id"], how)
+    figures = one_per_key(month.drop("rpt_mth"), ["cust_id"])
+    return join_lookup(base, figures, ["cust_id"], how, costly=True)
 
 
 def accessory_amounts(transactions: DataFrame) -> DataFrame:
